@@ -262,3 +262,39 @@ def poles_per_driver(m) -> DataFrame:
     return (m.results.filter(F.col("grid") == 1).groupBy("driver_ref").agg(F.count("*").alias("poles"))
             .join(m.driver_names, "driver_ref", "left")
             .select("driver_ref", "driver_name", "poles"))
+
+
+@query
+def driver_dashboard(m, as_of=None) -> DataFrame:
+    """Per driver and (season, circuit name): points, wins and races, with career span and latest constructor.
+
+    Drivers are the loaded drivers plus those accepted from uploads; a driver
+    without entries gets one row with null season and circuit.  The latest
+    constructor comes from the driver's entries, else from its latest accepted
+    upload.
+    """
+    from pitwall.plans.uploads import accepted_drivers, constructor_links, upload_decisions
+
+    decisions = upload_decisions(m, as_of)
+    people = (m.drivers.unionByName(accepted_drivers(decisions, m.countries))
+              .select("driver_ref", F.concat(F.col("given_name"), F.lit(" "), F.col("family_name"))
+                      .alias("driver_name")))
+    e = m.entries.join(m.circuit_names, "circuit_ref", "left")
+    cells = (e.groupBy("driver_ref", "season", "circuit_name")
+             .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), _wins().alias("wins"),
+                  F.count("*").alias("races")))
+    span = (cells.groupBy("driver_ref")
+            .agg(F.min("season").alias("first_season"), F.max("season").alias("last_season")))
+    upload_latest = (constructor_links(decisions).join(m.constructor_names, "constructor_ref", "left")
+                     .groupBy("driver_ref")
+                     .agg(F.min(F.struct((-F.col("batch_id")).alias("b"), F.col("constructor_name").alias("n")))
+                          .alias("__u"))
+                     .select("driver_ref", F.col("__u.n").alias("upload_constructor")))
+    latest = latest_constructor_of(m).select("driver_ref", F.col("constructor_name").alias("entry_constructor"))
+    return (people.join(cells, "driver_ref", "left").join(span, "driver_ref", "left")
+            .join(latest, "driver_ref", "left").join(upload_latest, "driver_ref", "left")
+            .select("driver_ref", "driver_name",
+                    F.coalesce("entry_constructor", "upload_constructor").alias("latest_constructor"),
+                    F.col("first_season").cast("int"), F.col("last_season").cast("int"), "season",
+                    "circuit_name", "points", F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"),
+                    F.coalesce("races", F.lit(0)).cast("bigint").alias("races")))

@@ -25,5 +25,6 @@ def reference_sql() -> dict[str, str]:
             continue
         with open(os.path.join(_HERE, name)) as f:
             body = f.read().strip()
-        out[name[:-4]] = f"{base},\n{body}" if body.lower().startswith("__q as") or not body.lower().startswith("with") else body
+        joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+        out[name[:-4]] = base + joiner + body
     return out

@@ -1,0 +1 @@
+SELECT constructor_ref, count(DISTINCT driver_ref) AS approx_drivers FROM c_results GROUP BY 1

@@ -1,20 +1,23 @@
 """Cutting lineage of iterative jobs.
 
 Loops that derive each round's input from the previous round would grow
-their plans (and recomputation on executor loss) without bound.  Each round
-is therefore checkpointed to the shared folder named by
-`spark.checkpoint.dir`: the data is written reliably, so a lost executor
-costs a re-read, not a replay of every earlier round.
+their plans (and the recomputation a lost executor triggers) without bound.
+Each round's state is therefore written as a Parquet table under the shared
+folder named by `spark.checkpoint.dir` and read back: one job per round,
+columnar and compressed, and a lost executor costs a re-read of that table,
+not a replay of every earlier round.  (`DataFrame.checkpoint` would do the
+same but computes its input twice.)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitwall.session import checkpoint_root
+from pitwall.session import work_dir
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint of `df` under the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write `df` to a new table in the checkpoint folder and return it read back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,11 +4,13 @@
 with every point of its group, which is quadratic in a large country.  This
 operator searches rings of growing size instead:
 
-round i uses a square grid of cell size g_i = g_0 * 2**i (planar degrees);
+round i uses a square grid of cell size g_i = g_0 * growth**i (planar degrees);
 every unresolved probe looks at the 3 x 3 cells around it, keeps points of
 its group at planar distance <= g_i and, if any, takes the best of them.
 Any point farther than g_i is farther than all of those, so the choice is
-exact; probes without a hit move on to the next, coarser round.  Each round
+exact; probes without a hit move on to the next, coarser round.  Probes
+whose group holds at most `direct_limit` located points skip the rings and
+are compared with all of them in a single join (bounded work per probe).  Each round
 is one equi-join on (group keys, cell) plus a min-aggregate (partial
 aggregation, so a hot probe or group never lands whole in one task), and
 the unresolved set is checkpointed between rounds to keep the plan short.
@@ -33,7 +35,7 @@ def _cells(x, y, g):
 def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str, str]],
                      probe_id: str, probe_x: str, probe_y: str,
                      point_id: str, point_x: str, point_y: str, point_rank: list[str],
-                     first_cell: float = 0.05) -> DataFrame:
+                     first_cell: float = 0.25, growth: float = 4.0, direct_limit: int = 50_000) -> DataFrame:
     """(probe_id, point_id, distance2) of the nearest point sharing the group keys.
 
     Ties on distance are broken by `point_rank` (ascending columns of the
@@ -43,51 +45,58 @@ def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[s
     """
     pk = [a for a, _ in keys]
     qk = [b for _, b in keys]
-    pts = (points.filter(F.col(point_x).isNotNull() & F.col(point_y).isNotNull())
-           .select(*[F.col(b).alias(f"__g{i}") for i, b in enumerate(qk)],
-                   F.col(point_x).alias("__qx"), F.col(point_y).alias("__qy"),
-                   F.struct(*[F.col(c) for c in point_rank], F.col(point_id)).alias("__rank"),
-                   F.col(point_id).alias("__qid")))
-    groups = pts.select(*[f"__g{i}" for i in range(len(keys))]).distinct()
-    todo = (probes.filter(F.col(probe_x).isNotNull() & F.col(probe_y).isNotNull())
-            .select(F.col(probe_id).alias("__pid"),
-                    *[F.col(a).alias(f"__g{i}") for i, a in enumerate(pk)],
-                    F.col(probe_x).cast("double").alias("__px"), F.col(probe_y).cast("double").alias("__py"))
-            .join(groups, [f"__g{i}" for i in range(len(keys))], "left_semi"))
-    todo = cut_lineage(todo)
+    gk = [f"__g{i}" for i in range(len(keys))]
+    located = (points.filter(F.col(point_x).isNotNull() & F.col(point_y).isNotNull())
+               .select(*[F.col(b).alias(f"__g{i}") for i, b in enumerate(qk)],
+                       F.col(point_x).cast("double").alias("__qx"), F.col(point_y).cast("double").alias("__qy"),
+                       F.struct(*[F.col(c) for c in point_rank], F.col(point_id)).alias("__rank"),
+                       F.col(point_id).alias("__qid")))
+    sizes = located.groupBy(*gk).agg(F.count(F.lit(1)).alias("__n"))
+    sized = (probes.filter(F.col(probe_x).isNotNull() & F.col(probe_y).isNotNull())
+             .select(F.col(probe_id).alias("__pid"), *[F.col(a).alias(f"__g{i}") for i, a in enumerate(pk)],
+                     F.col(probe_x).cast("double").alias("__px"), F.col(probe_y).cast("double").alias("__py"))
+             .join(sizes, gk, "inner"))
+    d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
+    # Probes of small groups: compare with every located point of the group at once.
+    direct = (sized.filter(F.col("__n") <= direct_limit).drop("__n").join(located, gk, "inner")
+              .withColumn("__d2", d2).groupBy("__pid").agg(F.min(F.struct("__d2", "__rank", "__qid")).alias("__b")))
+    large = sized.filter(F.col("__n") > direct_limit).drop("__n")
+    if large.isEmpty():
+        return _finish(direct, probe_id, point_id)
+    # Probes of large groups: search rings of growing size.
+    pts = cut_lineage(located.join(large.select(*gk).distinct(), gk, "left_semi"), "nearest-points")
+    todo = cut_lineage(large, "nearest-probes")
     found = []
     g = first_cell
-    gk = [f"__g{i}" for i in range(len(keys))]
-    while True:
-        if todo.isEmpty():
-            break
+    while not todo.isEmpty():
         cx, cy = _cells(F.col("__px"), F.col("__py"), g)
         near = F.sequence(F.lit(-1), F.lit(1))
         probe_cells = (todo.withColumn("__cx", F.explode(F.transform(near, lambda d: cx + d)))
                        .withColumn("__cy", F.explode(F.transform(near, lambda d: cy + d))))
         qx, qy = _cells(F.col("__qx"), F.col("__qy"), g)
         point_cells = pts.withColumn("__cx", qx).withColumn("__cy", qy)
-        d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
         best = (probe_cells.join(point_cells, gk + ["__cx", "__cy"], "inner")
                 .withColumn("__d2", d2)
                 .filter(F.col("__d2") <= F.lit(g * g))
                 .groupBy("__pid")
                 .agg(F.min(F.struct("__d2", "__rank", "__qid")).alias("__best")))
-        best = cut_lineage(best)
-        found.append(best.select("__pid", F.col("__best.__qid").alias("__qid"),
-                                 F.col("__best.__d2").alias("__d2")))
+        # One table per round: every unresolved probe with its best hit, if any.
+        step = cut_lineage(todo.join(best, "__pid", "left"), "nearest-round")
+        found.append(step.filter(F.col("__best").isNotNull()).select("__pid", F.col("__best").alias("__b")))
         if g >= _MAX_SPAN:
             break
-        todo = cut_lineage(todo.join(best.select("__pid"), "__pid", "left_anti"))
-        g *= 2
-    if not found:
-        return probes.sparkSession.createDataFrame([], f"{probe_id} {probes.schema[probe_id].dataType.simpleString()}, "
-                                                       f"{point_id} {points.schema[point_id].dataType.simpleString()}, distance2 double")
-    out = found[0]
-    for f in found[1:]:
+        todo = step.filter(F.col("__best").isNull()).drop("__best")
+        g *= growth
+    out = direct
+    for f in found:
         out = out.unionByName(f)
-    return out.select(F.col("__pid").alias(probe_id), F.col("__qid").alias(point_id),
-                      F.col("__d2").alias("distance2"))
+    # A probe present in several groups may have a hit on both paths: keep its best.
+    return _finish(out.groupBy("__pid").agg(F.min("__b").alias("__b")), probe_id, point_id)
+
+
+def _finish(best: DataFrame, probe_id: str, point_id: str) -> DataFrame:
+    return best.select(F.col("__pid").alias(probe_id), F.col("__b.__qid").alias(point_id),
+                       F.col("__b.__d2").alias("distance2"))
 
 
 def best_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str, str]], probe_id: str,
@@ -95,11 +104,9 @@ def best_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str,
     """(probe_id, point_id) of the first point of the probe's groups by `point_rank`, then id.
 
     A probe may appear in several rows (several groups); it gets the best
-    point over all of them.
-
-    The ranking does not depend on the probe, so it is computed once per
-    group with a partial-aggregating min and joined to the probes: one row
-    per group crosses the shuffle, not one per pair.
+    point over all of them.  The ranking does not depend on the probe, so it
+    is computed once per group with a partial-aggregating min and joined to
+    the probes: one row per group crosses the shuffle, not one per pair.
     """
     pk = [a for a, _ in keys]
     qk = [b for _, b in keys]

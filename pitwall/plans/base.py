@@ -27,7 +27,7 @@ def build_all(m: Model, out: str) -> DataFrame:
     repaired = mojibake_repair.build(m).select("circuit_ref", F.col("name_after").alias("__fixed"))
     circuits = (m.circuits_final.join(repaired, "circuit_ref", "left")
                 .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed"))
-    fact = m.results.join(m.races.select("race_id", "season"), "race_id", "inner")
+    fact = m.entries.select(*conform.RESULT_COLUMNS, "season")
     tables = {
         "metrics_before": row_count_metrics.build(m),
         "countries": m.countries,

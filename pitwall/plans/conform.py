@@ -168,19 +168,31 @@ def typed_results(raw: DataFrame) -> DataFrame:
         blank_to_null("status").alias("status"), "received_at")
 
 
-def load_results(raw: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
-    """Results fact: identical raw rows once, only entries whose references all resolve.
+def ref_keys(df: DataFrame, col: str, alias: str) -> DataFrame:
+    """Distinct non-blank normalised refs of a raw dimension (the keys facts resolve against)."""
+    return df.select(norm_key(col).alias(alias)).filter(F.col(alias) != "").distinct()
 
-    The exact-duplicate removal groups on every raw column; it is a single
-    shuffle, and the remaining filters are semi joins against the
-    dimensions' keys.  A hot constructor or driver key is split by adaptive
-    skew-join handling rather than landing in one task.
+
+def conform_entries(raw: DataFrame, races: DataFrame, driver_refs: DataFrame,
+                    constructor_refs: DataFrame) -> DataFrame:
+    """Results fact rows with their race's season, round, name, date and circuit.
+
+    Identical raw rows count once (one shuffle on all raw columns).  The race
+    join is an inner equi-join on the unique race_id, so it both resolves the
+    race and attaches its columns; driver and constructor resolution are semi
+    joins on distinct ref keys, so a dimension never multiplies fact rows.  A
+    hot constructor or driver key is split by adaptive skew-join handling.
     """
     r = typed_results(raw.distinct()).filter(F.col("status").isNotNull())
-    r = r.join(races.select("race_id"), "race_id", "left_semi")
-    r = r.join(drivers.select("driver_ref"), "driver_ref", "left_semi")
-    r = r.join(constructors.select("constructor_ref"), "constructor_ref", "left_semi")
-    return r.select(*RESULT_COLUMNS)
+    rc = races.select("race_id", "season", "round", "race_name", "race_date", "circuit_ref")
+    return (r.join(rc, "race_id", "inner")
+            .join(driver_refs, "driver_ref", "left_semi")
+            .join(constructor_refs, "constructor_ref", "left_semi"))
+
+
+def load_results(raw: DataFrame, races: DataFrame, driver_refs: DataFrame, constructor_refs: DataFrame) -> DataFrame:
+    """Results fact: identical raw rows once, only entries whose references all resolve."""
+    return conform_entries(raw, races, driver_refs, constructor_refs).select(*RESULT_COLUMNS)
 
 
 def clean_results_values(raw: DataFrame) -> DataFrame:
@@ -191,11 +203,11 @@ def clean_results_values(raw: DataFrame) -> DataFrame:
         safe_int("laps").alias("laps"), safe_text("status").alias("status"), "received_at")
 
 
-def load_standings(standings: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+def load_standings(standings: DataFrame, driver_refs: DataFrame, constructor_refs: DataFrame) -> DataFrame:
     """Typed driver and constructor standings; rows of unknown entities kept with linked=false."""
-    keys = (drivers.select(F.lit("driver").alias("kind"), F.col("driver_ref").alias("entity_ref"))
-            .union(constructors.select(F.lit("constructor").alias("kind"),
-                                       F.col("constructor_ref").alias("entity_ref")))
+    keys = (driver_refs.select(F.lit("driver").alias("kind"), F.col("driver_ref").alias("entity_ref"))
+            .union(constructor_refs.select(F.lit("constructor").alias("kind"),
+                                           F.col("constructor_ref").alias("entity_ref")))
             .distinct().withColumn("linked", F.lit(True)))
     s = (standings.distinct()
          .select("kind", F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),

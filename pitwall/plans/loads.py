@@ -116,8 +116,8 @@ def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
     typed = conform.typed_results(m.raw("results").distinct())
     races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.drivers.select("driver_ref").distinct().withColumn("__drv", F.lit(True))
-    cons = m.constructors.select("constructor_ref").distinct().withColumn("__con", F.lit(True))
+    drivers = m.driver_refs.withColumn("__drv", F.lit(True))
+    cons = m.constructor_refs.withColumn("__con", F.lit(True))
     t = (typed.join(races, "race_id", "left").join(drivers, "driver_ref", "left")
          .join(cons, "constructor_ref", "left"))
     reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__drv").isNull(), "driver")

@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.dates import safe_date
 from pitwall.functions.text import full_name
 from pitwall.plans import conform, dedup, places
 from pitwall.sources.tables import ParquetFolder, TableSource
@@ -27,13 +26,17 @@ class Model:
     def __init__(self, spark: SparkSession, source: TableSource):
         self.spark = spark
         self.source = source
+        self._raw: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
         return cls(spark, ParquetFolder(spark, folder))
 
     def raw(self, name: str) -> DataFrame:
-        return self.source.table(name)
+        """The raw table as delivered (one DataFrame object per table and model)."""
+        if name not in self._raw:
+            self._raw[name] = self.source.table(name)
+        return self._raw[name]
 
     # ------------------------------------------------------------ reference
     @cached_property
@@ -100,16 +103,30 @@ class Model:
 
     @cached_property
     def latest_season(self) -> DataFrame:
-        """One row, one column `season`: the largest year of the season dimension."""
-        return self.seasons.agg(F.max("year").alias("season"))
+        """One row, one column `season`: the largest season of races and standings."""
+        return (self.raw("races").select("season").union(self.raw("standings").select("season"))
+                .agg(F.max("season").cast("int").alias("season")))
+
+    @cached_property
+    def driver_refs(self) -> DataFrame:
+        return conform.ref_keys(self.raw("drivers"), "driver_id", "driver_ref")
+
+    @cached_property
+    def constructor_refs(self) -> DataFrame:
+        return conform.ref_keys(self.raw("constructors"), "constructor_id", "constructor_ref")
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Results with their race's season, round, name, strict date and circuit ref."""
+        return conform.conform_entries(self.raw("results"), self.races, self.driver_refs, self.constructor_refs)
 
     @cached_property
     def results(self) -> DataFrame:
-        return conform.load_results(self.raw("results"), self.races, self.drivers, self.constructors)
+        return self.entries.select(*conform.RESULT_COLUMNS)
 
     @cached_property
     def standings(self) -> DataFrame:
-        return conform.load_standings(self.raw("standings"), self.drivers, self.constructors)
+        return conform.load_standings(self.raw("standings"), self.driver_refs, self.constructor_refs)
 
     # ------------------------------------------------------------ shared layers
     @cached_property
@@ -136,20 +153,8 @@ class Model:
         return (self.circuits.select("circuit_ref", F.trim("name").alias("circuit_name"))
                 .groupBy("circuit_ref").agg(F.min("circuit_name").alias("circuit_name")))
 
-    @cached_property
-    def entries(self) -> DataFrame:
-        """Results with their race's season, round, name, strict date and circuit ref.
-
-        race_id is unique among races, so the inner join neither drops (the
-        fact already holds only resolvable races) nor multiplies rows.
-        """
-        r = self.races.select("race_id", "season", "round", "race_name", "race_date", "circuit_ref")
-        return self.results.join(r, "race_id", "inner")
-
     def as_of(self, value: date | str | None) -> date:
         if value is None:
             return DEFAULT_AS_OF
         return value if isinstance(value, date) else date.fromisoformat(str(value))
 
-
-__all__ = ["Model", "DEFAULT_AS_OF", "safe_date"]

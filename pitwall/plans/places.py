@@ -93,16 +93,19 @@ def load_circuits_matched(circuits: DataFrame, cities: DataFrame, countries: Dat
     named = _city_rank(city_name_keys(cities))
     rank = ["__pop_null", "__pop_neg"]
 
-    def pick(keys, points, tag):
+    def pick(keys, points, tag, first_cell):
         near = nearest_in_group(probes, points, keys=keys, probe_id="circuit_ref", probe_x="__x", probe_y="__y",
                                 point_id="geoname_id", point_x="longitude", point_y="latitude",
-                                point_rank=rank).select("circuit_ref", F.col("geoname_id").alias(f"{tag}_near"))
+                                point_rank=rank, first_cell=first_cell
+                                ).select("circuit_ref", F.col("geoname_id").alias(f"{tag}_near"))
         any_ = best_in_group(probes, points, keys=keys, probe_id="circuit_ref", point_id="geoname_id",
                              point_rank=rank).select("circuit_ref", F.col("geoname_id").alias(f"{tag}_any"))
         return near, any_
 
-    n_near, n_any = pick([("__country_code", "country_code"), ("locality", "name_key")], named, "named")
-    a_near, a_any = pick([("__country_code", "country_code")], pts, "all")
+    # Same-named cities are few per group: start the search wide.  All cities
+    # of a country are many: start narrow so only close candidates are paired.
+    n_near, n_any = pick([("__country_code", "country_code"), ("locality", "name_key")], named, "named", 8.0)
+    a_near, a_any = pick([("__country_code", "country_code")], pts, "all", 0.25)
     out = circuits
     for f in (n_near, n_any, a_near, a_any):
         out = out.join(f, "circuit_ref", "left")

@@ -18,6 +18,11 @@ from pitwall.plans.views import latest_constructor_of
 POINTS = "decimal(12,2)"
 
 
+def leaderboard_order(df: DataFrame, points: str = "total_points", name: str = "constructor_name") -> DataFrame:
+    """Presentation order of a leaderboard: points descending with nulls first, then name."""
+    return df.orderBy(F.col(points).desc_nulls_first(), F.col(name).asc_nulls_last())
+
+
 def _wins():
     return F.count_if(F.col("position_order") == 1).cast("bigint")
 
@@ -56,12 +61,16 @@ def constructor_points_by_season(m) -> DataFrame:
 
 @query
 def latest_constructor_points(m) -> DataFrame:
-    """Points per constructor in the latest season (presentation order: points desc nulls first, name)."""
+    """Points per constructor in the latest season.
+
+    Dashboards show it by points descending (nulls first), then name: see
+    `leaderboard_order`.  The order is presentation only, so the job itself
+    does not pay for a global sort.
+    """
     agg = (_in_latest_season(m, m.entries).groupBy("season", "constructor_ref")
            .agg(F.sum("points").cast(POINTS).alias("total_points")))
     return (agg.join(m.constructor_names, "constructor_ref", "left")
-            .select("season", "constructor_ref", "constructor_name", "total_points")
-            .orderBy(F.col("total_points").desc_nulls_first(), F.col("constructor_name").asc_nulls_last()))
+            .select("season", "constructor_ref", "constructor_name", "total_points"))
 
 
 @query
@@ -71,8 +80,7 @@ def latest_driver_points(m) -> DataFrame:
            .agg(F.sum("points").cast(POINTS).alias("total_points")))
     latest = latest_constructor_of(m).select("driver_ref", F.col("constructor_name").alias("latest_constructor"))
     return (agg.join(m.driver_names, "driver_ref", "left").join(latest, "driver_ref", "left")
-            .select("season", "driver_ref", "driver_name", "latest_constructor", "total_points")
-            .orderBy(F.col("total_points").desc_nulls_first(), F.col("driver_name").asc_nulls_last()))
+            .select("season", "driver_ref", "driver_name", "latest_constructor", "total_points"))
 
 
 @query
@@ -90,9 +98,8 @@ def constructor_dashboard(m) -> DataFrame:
 
 @query
 def status_counts(m) -> DataFrame:
-    """Entries per finishing status (presentation order: count desc, status)."""
-    return (m.results.groupBy("status").agg(F.count("*").alias("entries"))
-            .orderBy(F.col("entries").desc(), F.col("status")))
+    """Entries per finishing status (shown by count descending, then status)."""
+    return m.results.groupBy("status").agg(F.count("*").alias("entries"))
 
 
 @query

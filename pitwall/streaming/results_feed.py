@@ -51,8 +51,8 @@ def _resolved(m: Model, typed: DataFrame) -> DataFrame:
     """Stream-static semi joins: keep rows whose race, driver, constructor and status resolve."""
     return (typed.filter(F.col("status").isNotNull())
             .join(m.races.select("race_id", "season"), "race_id", "inner")
-            .join(m.drivers.select("driver_ref").distinct(), "driver_ref", "left_semi")
-            .join(m.constructors.select("constructor_ref").distinct(), "constructor_ref", "left_semi"))
+            .join(m.driver_refs, "driver_ref", "left_semi")
+            .join(m.constructor_refs, "constructor_ref", "left_semi"))
 
 
 def start_season_points(m: Model, stream: DataFrame, table_path: str, checkpoint: str,
@@ -90,8 +90,8 @@ def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine
     """
     rows = deduplicated(stream, delay)
     races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.drivers.select("driver_ref").distinct().withColumn("__drv", F.lit(True))
-    cons = m.constructors.select("constructor_ref").distinct().withColumn("__con", F.lit(True))
+    drivers = m.driver_refs.withColumn("__drv", F.lit(True))
+    cons = m.constructor_refs.withColumn("__con", F.lit(True))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         t = (conform.typed_results(batch).join(races, "race_id", "left").join(drivers, "driver_ref", "left")

@@ -9,21 +9,39 @@ an integer type, null when out of range.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import col_of, safe_text
+from pitwall.functions.text import col_of
 
 # Use \z, not $: Java's $ also matches before a trailing line break.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 EXACT = "decimal(38,10)"
 
 
+def _number_text(c: Column | str) -> Column:
+    # Null markers ('null', 'nan', ...) and blanks never match the number
+    # patterns, so trimming and the decimal-comma swap are all that is needed.
+    return F.translate(F.trim(col_of(c)), ",", ".")
+
+
 def safe_decimal(c: Column | str, dtype: str = EXACT) -> Column:
-    """N(t) as an exact decimal; null when not a plain decimal number or out of range."""
-    t = F.regexp_replace(safe_text(col_of(c)), ",", ".")
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
-    return v if dtype == EXACT else v.try_cast(dtype)
+    """N(t) as an exact decimal; null when not a plain decimal number or out of range.
+
+    For a target decimal(p,s), text that already fits it (at most p-s integer
+    digits and s decimals) is cast directly; other numbers are read exactly
+    and then rounded half away from zero to the target scale.
+    """
+    t = _number_text(c)
+    general = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
+    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", dtype)
+    if dtype == EXACT or not m:
+        return general if dtype == EXACT else general.try_cast(dtype)
+    p, sc = int(m.group(1)), int(m.group(2))
+    fits = rf"^[+-]?[0-9]{{1,{p - sc}}}" + (rf"(\.[0-9]{{1,{sc}}})?" if sc else "") + r"\z"
+    return F.when(t.rlike(fits), t.cast(dtype)).otherwise(general.try_cast(dtype))
 
 
 def _rounded(c: Column | str) -> Column:
@@ -32,8 +50,14 @@ def _rounded(c: Column | str) -> Column:
 
 
 def safe_int(c: Column | str) -> Column:
-    """I(t) as a 32-bit int."""
-    return _rounded(c).try_cast("int")
+    """I(t) as a 32-bit int.
+
+    Plain integers of up to nine digits (the common case) are cast directly;
+    anything else goes through the exact decimal reading and rounding.
+    """
+    t = _number_text(c)
+    return (F.when(t.rlike(r"^[+-]?[0-9]{1,9}\z"), t.cast("int"))
+            .when(t.rlike(NUMBER_PATTERN), F.round(t.try_cast(EXACT), 0).try_cast("int")))
 
 
 def safe_bigint(c: Column | str) -> Column:

@@ -22,18 +22,35 @@ def _country_names(m) -> DataFrame:
 
 @query
 def results_full(m) -> DataFrame:
-    """Every entry with race, season, circuit, driver, constructor, their countries and status."""
+    """Every entry with race, season, circuit, driver, constructor, their countries and status.
+
+    The fact is joined to plain projections of the driver and constructor
+    tables (sized from their scans, so broadcast when small and shuffled by
+    key when not); countries are attached afterwards through the fixed
+    nationality map and country list, which are always broadcast.  A
+    nationality mapped to two countries repeats the entry once per country.
+    """
+    nat = F.broadcast(m.nationality)
     cn = _country_names(m)
-    d = (m.drivers.select("driver_ref", full_name("given_name", "family_name").alias("driver_name"),
-                          F.col("country_code").alias("__dcc"))
-         .join(cn.select(F.col("code").alias("__dcc"), F.col("country_name").alias("driver_country")),
-               "__dcc", "left").drop("__dcc"))
-    c = (m.constructors.select("constructor_ref", F.trim("name").alias("constructor_name"),
-                               F.col("country_code").alias("__ccc"))
-         .join(cn.select(F.col("code").alias("__ccc"), F.col("country_name").alias("constructor_country")),
-               "__ccc", "left").drop("__ccc"))
+    d = (m.raw("drivers")
+         .select(F.lower(F.trim("driver_id")).alias("driver_ref"),
+                 full_name("given_name", "family_name").alias("driver_name"),
+                 F.lower(F.trim("nationality")).alias("__dnat"))
+         .filter(F.col("driver_ref") != ""))
+    c = (m.raw("constructors")
+         .select(F.lower(F.trim("constructor_id")).alias("constructor_ref"),
+                 F.trim("name").alias("constructor_name"),
+                 F.lower(F.trim("nationality")).alias("__cnat"))
+         .filter(F.col("constructor_ref") != ""))
+    dn = nat.select(F.col("nat_key").alias("__dnat"), F.col("country_code").alias("__dcc"))
+    cnn = nat.select(F.col("nat_key").alias("__cnat"), F.col("country_code").alias("__ccc"))
     return (m.entries.join(m.circuit_names, "circuit_ref", "left")
             .join(d, "driver_ref", "inner").join(c, "constructor_ref", "inner")
+            .join(dn, "__dnat", "left").join(cnn, "__cnat", "left")
+            .join(cn.select(F.col("code").alias("__dcc"), F.col("country_name").alias("driver_country")),
+                  "__dcc", "left")
+            .join(cn.select(F.col("code").alias("__ccc"), F.col("country_name").alias("constructor_country")),
+                  "__ccc", "left")
             .select("race_id", "season", "round", "race_name", "race_date", "circuit_ref", "circuit_name",
                     "driver_ref", "driver_name", "driver_country", "constructor_ref", "constructor_name",
                     "constructor_country", "grid", "position", "position_order", "points", "laps", "status"))

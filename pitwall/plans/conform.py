@@ -258,3 +258,17 @@ def load_languages(languages: DataFrame) -> tuple[DataFrame, DataFrame]:
              .join(numbered, "name", "inner")
              .select("iso_639_3", "iso_639_2", "iso_639_1", "language_id"))
     return numbered, codes
+
+
+def load_qualifying(qualifying: DataFrame, races: DataFrame, driver_refs: DataFrame,
+                    constructor_refs: DataFrame) -> DataFrame:
+    """Qualifying rows whose race, driver and constructor resolve; lap times kept as text."""
+    q = qualifying.select(
+        F.col("race_id").cast("string").alias("__race"), norm_key("driver_id").alias("driver_ref"),
+        norm_key("constructor_id").alias("constructor_ref"), safe_int("position").alias("position"),
+        safe_text("q1").alias("q1"), safe_text("q2").alias("q2"), safe_text("q3").alias("q3"))
+    q = q.withColumn("race_id", safe_int("__race").cast("bigint")).drop("__race")
+    return (q.join(races.select("race_id"), "race_id", "left_semi")
+            .join(driver_refs, "driver_ref", "left_semi")
+            .join(constructor_refs, "constructor_ref", "left_semi")
+            .select("race_id", "driver_ref", "constructor_ref", "position", "q1", "q2", "q3"))

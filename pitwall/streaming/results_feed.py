@@ -29,7 +29,7 @@ from pitwall.plans.model import Model
 DEFAULT_DELAY = "7 days"
 POINTS = "decimal(12,2)"
 # Keeps every event time after the epoch instant (see `deduplicated`).
-EVENT_TIME_SHIFT = F.expr("INTERVAL 500 YEARS")
+EVENT_TIME_SHIFT = "INTERVAL 500 YEARS"
 
 
 def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -42,7 +42,7 @@ def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     earlier would be dropped as late.
     """
     cols = stream.columns
-    timed = stream.withColumn("__event_time", F.col("received_at").cast("timestamp") + EVENT_TIME_SHIFT)
+    timed = stream.withColumn("__event_time", F.col("received_at").cast("timestamp") + F.expr(EVENT_TIME_SHIFT))
     return (timed.withWatermark("__event_time", delay).dropDuplicates(cols + ["__event_time"])
             .drop("__event_time"))
 

@@ -112,6 +112,27 @@ def place_name_variants(m) -> DataFrame:
     return places.place_name_variants(m.raw("airports"))
 
 
+@query
+def results_dropped_references(m) -> DataFrame:
+    """Distinct raw results rows the fact load drops, per first failing reference."""
+    return dropped_reference_counts(m)
+
+
+@query
+def races_dropped_unknown_circuit(m) -> DataFrame:
+    """One row: raw races dropped because their circuit ref resolves to no circuit."""
+    refs = conform.ref_keys(m.raw("circuits"), "circuit_id", "circuit_ref")
+    return (m.raw("races").select(F.lower(F.trim("circuit_id")).alias("circuit_ref"))
+            .join(refs, "circuit_ref", "left_anti").agg(F.count(F.lit(1)).alias("dropped_races")))
+
+
+@query
+def orphan_standings_by_kind(m) -> DataFrame:
+    """Standings rows (identical rows once) whose entity resolves to no driver or constructor, per kind."""
+    return (m.standings.groupBy("kind")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("linked")).alias("orphan_rows")))
+
+
 def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
     typed = conform.typed_results(m.raw("results").distinct())

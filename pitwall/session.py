@@ -19,16 +19,26 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.shuffle.partitions": "8",
 }
 
 
 def build_session(master: str | None = None, app: str = "pitwall", **conf: str) -> SparkSession:
-    """A session with the defaults above, overridable by keyword settings."""
+    """A session with the defaults above where the deployment has not set them.
+
+    Keyword settings always apply (tests and single-machine runs pass their
+    shuffle partition count this way); cluster-wide settings from the
+    deployment's configuration are never overridden by the defaults.
+    """
+    from pyspark import SparkConf
+
+    deployed = SparkConf()
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULTS, **conf}.items():
+    for k, v in DEFAULTS.items():
+        if not deployed.contains(k):
+            builder = builder.config(k, v)
+    for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -25,7 +25,8 @@ def data_root() -> str:
 def spark() -> SparkSession:
     ckpt = tempfile.mkdtemp(prefix="pitwall-test-ckpt-")
     s = build_session("local[8]", app="pitwall-tests", **{"spark.checkpoint.dir": ckpt,
-                                                          "spark.driver.memory": "8g"})
+                                                          "spark.driver.memory": "8g",
+                                                          "spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -29,8 +29,9 @@ def build_session(master: str | None = None, app: str = "pitwall", **conf: str)
     shuffle partition count this way); cluster-wide settings from the
     deployment's configuration are never overridden by the defaults.
     """
-    from pyspark import SparkConf
+    from pyspark import SparkConf, SparkContext
 
+    SparkContext._ensure_initialized()
     deployed = SparkConf()
     builder = SparkSession.builder.appName(app)
     if master:

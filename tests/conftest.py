@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,9 +22,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    ckpt = tempfile.mkdtemp(prefix="pitwall-test-ckpt-")
-    s = build_session("local[8]", app="pitwall-tests", **{"spark.checkpoint.dir": ckpt,
-                                                          "spark.driver.memory": "8g",
+    # spark.checkpoint.dir comes from the deployment; a local session without
+    # it gets a private folder from pitwall.session.checkpoint_root.
+    s = build_session("local[8]", app="pitwall-tests", **{"spark.driver.memory": "8g",
                                                           "spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
     yield s

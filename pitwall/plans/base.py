@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.plans import conform, dedup
-from pitwall.plans.loads import dropped_reference_counts, write_table
+from pitwall.plans import conform
+from pitwall.plans.loads import (dropped_reference_counts, orphan_standings_by_kind,
+                                 races_dropped_unknown_circuit, write_table)
 from pitwall.plans.model import Model
 from pitwall.plans.quality import mojibake_repair, null_reference_metrics, row_count_metrics
 from pitwall.session import work_dir
@@ -27,34 +28,44 @@ def build_all(m: Model, out: str) -> DataFrame:
     repaired = mojibake_repair.build(m).select("circuit_ref", F.col("name_after").alias("__fixed"))
     circuits = (m.circuits_final.join(repaired, "circuit_ref", "left")
                 .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed"))
-    fact = m.entries.select(*conform.RESULT_COLUMNS, "season")
-    tables = {
-        "metrics_before": row_count_metrics.build(m),
-        "countries": m.countries,
-        "time_zones": m.time_zones,
-        "airport_types": conform.load_airport_types(m.raw("airports")),
-        "status": conform.load_status(m.raw("results")),
-        "seasons": m.seasons,
-        "constructors": m.constructors,
-        "drivers": m.drivers,
-        "races": m.races,
-        "standings": m.standings.withColumn("standing_id", conform.standing_id()),
-        "city_dedup_map": m.dedup_map,
-        "airports": m.airports_final,
-        "circuits": circuits,
-        "cities": m.cities_final,
-        "null_reference_metrics": null_reference_metrics.build(m),
-        "results_dropped": dropped_reference_counts(m),
-    }
-    counts = []
-    for name, df in tables.items():
+    standings = m.standings.withColumn("standing_id", conform.standing_id())
+    # Order matters: metrics before anything changes; airports and circuits
+    # remapped to kept cities before the deduplicated city table replaces the
+    # conformed one; metrics after, from what was written.
+    tables = [
+        ("metrics_before", row_count_metrics.build(m), ()),
+        ("countries", m.countries, ()),
+        ("time_zones", m.time_zones, ()),
+        ("airport_types", conform.load_airport_types(m.raw("airports")), ()),
+        ("status", conform.load_status(m.raw("results")), ()),
+        ("seasons", m.seasons, ()),
+        ("constructors", m.constructors, ()),
+        ("drivers", m.drivers, ()),
+        ("races", m.races, ("season",)),
+        ("races_dropped", races_dropped_unknown_circuit.build(m), ()),
+        ("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",)),
+        ("results_dropped", dropped_reference_counts(m), ()),
+        ("standings", standings, ()),
+        ("standing_links", standings.filter("linked").select("standing_id", "kind", "entity_ref"), ()),
+        ("orphan_standings", orphan_standings_by_kind.build(m), ()),
+        ("city_dedup_map", m.dedup_map, ()),
+        ("airports", m.airports_final, ()),
+        ("circuits", circuits, ()),
+        ("cities", m.cities_final, ()),
+        ("null_reference_metrics", null_reference_metrics.build(m), ()),
+    ]
+    counts = {}
+    for name, df, part in tables:
         path = os.path.join(out, name)
-        part = ("season",) if name in ("races",) else ()
         write_table(df, path, part)
-        counts.append((name, spark.read.parquet(path).count()))
-    write_table(fact, os.path.join(out, "results"), ("season",))
-    counts.append(("results", spark.read.parquet(os.path.join(out, "results")).count()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+        counts[name] = spark.read.parquet(path).count()
+    after = spark.createDataFrame([(counts["countries"], counts["drivers"], counts["constructors"],
+                                    counts["cities"], counts["airports"], counts["circuits"])],
+                                  "countries_after long, drivers_after long, constructors_after long, "
+                                  "cities_after long, airports_after long, circuits_after long")
+    write_table(after, os.path.join(out, "metrics_after"))
+    counts["metrics_after"] = 1
+    return spark.createDataFrame(sorted(counts.items()), "table string, rows bigint")
 
 
 def build_base(spark, folder: str, out: str | None = None) -> DataFrame:
@@ -62,5 +73,3 @@ def build_base(spark, folder: str, out: str | None = None) -> DataFrame:
     m = Model.from_folder(spark, folder)
     return build_all(m, out or work_dir(spark, "base"))
 
-
-__all__ = ["build_base", "build_all", "dedup"]

@@ -197,6 +197,14 @@ def races_by_circuit_nested(m) -> DataFrame:
                     "races"))
 
 
+def write_document(df: DataFrame, path: str) -> None:
+    """Write a nested report as one JSON-lines document (a folder, one object per row), replaced whole.
+
+    Each task writes its own part, so no single task holds the whole report.
+    """
+    df.write.mode("overwrite").json(path)
+
+
 @query
 def constructor_driver_wins(m) -> DataFrame:
     """Wins per (constructor, driver) pair with entries, zero included."""

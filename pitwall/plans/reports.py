@@ -313,3 +313,12 @@ def driver_dashboard(m, as_of=None) -> DataFrame:
                     F.col("first_season").cast("int"), F.col("last_season").cast("int"), "season",
                     "circuit_name", "points", F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"),
                     F.coalesce("races", F.lit(0)).cast("bigint").alias("races")))
+
+
+def dashboard_split(dashboard: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(header, performance rows) of a driver dashboard: one header row per driver, season rows apart."""
+    header = dashboard.select("driver_ref", "driver_name", "latest_constructor", "first_season",
+                              "last_season").dropDuplicates(["driver_ref"])
+    rows = dashboard.filter(F.col("season").isNotNull()).select("driver_ref", "season", "circuit_name", "points",
+                                                                "wins", "races")
+    return header, rows

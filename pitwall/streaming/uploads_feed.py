@@ -13,13 +13,15 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.plans.accounts import TYPE_DRIVER
 from pitwall.plans.model import Model
-from pitwall.plans.uploads import DECISION_COLUMNS, accepted_drivers, decide_uploads, prepare_uploads, upload_summaries
+from pitwall.plans.uploads import (DECISION_COLUMNS, LOGIN_SUFFIX, accepted_drivers, decide_uploads,
+                                   prepare_uploads, upload_summaries)
 
 
 def start_upload_stream(m: Model, stream: DataFrame, out_path: str, checkpoint: str,
@@ -50,6 +52,11 @@ def start_upload_stream(m: Model, stream: DataFrame, out_path: str, checkpoint:
                 os.path.join(accepted_path, f"epoch={batch_id}"))
             upload_summaries(d).write.mode("overwrite").parquet(
                 os.path.join(out_path, "summaries", f"epoch={batch_id}"))
+            # Login of every inserted driver, for the account table's upsert.
+            (d.filter(F.col("status") == "inserted")
+             .select(F.concat(F.col("driver_ref"), F.lit(LOGIN_SUFFIX)).alias("login"),
+                     F.lit(TYPE_DRIVER).alias("account_type"), F.col("driver_ref").alias("owner_ref"))
+             .write.mode("overwrite").parquet(os.path.join(out_path, "account_changes", f"epoch={batch_id}")))
         finally:
             d.unpersist()
 

@@ -177,17 +177,16 @@ def conform_entries(raw: DataFrame, races: DataFrame, driver_refs: DataFrame,
                     constructor_refs: DataFrame) -> DataFrame:
     """Results fact rows with their race's season, round, name, date and circuit.
 
-    Identical raw rows count once.  The rows are hash-partitioned by race_id
-    first: that one shuffle already co-locates identical rows (so the exact
-    de-duplication needs no exchange of its own and skips a map-side combine
-    that would save almost nothing at a ~1% redelivery rate), and it is also
-    the distribution a shuffled join with a large race table needs.  The race
-    join is an inner equi-join on the unique race_id, so it both resolves the
-    race and attaches its columns; driver and constructor resolution are semi
-    joins on distinct ref keys, so a dimension never multiplies fact rows.  A
-    hot constructor or driver key is split by adaptive skew-join handling.
+    Identical raw rows count once: a distinct over every raw column, combined
+    map-side before its shuffle, so even a group of copies holding a large
+    share of the feed crosses the network once per task, and no single race
+    or key decides the partitioning.  The race join is an inner equi-join on
+    the unique race_id, so it both resolves the race and attaches its
+    columns; driver and constructor resolution are semi joins on distinct ref
+    keys, so a dimension never multiplies fact rows.  A hot constructor or
+    driver key is split by adaptive skew-join handling.
     """
-    r = typed_results(raw.repartition("race_id").distinct()).filter(F.col("status").isNotNull())
+    r = typed_results(raw.distinct()).filter(F.col("status").isNotNull())
     rc = races.select("race_id", "season", "round", "race_name", "race_date", "circuit_ref")
     return (r.join(rc, "race_id", "inner")
             .join(driver_refs, "driver_ref", "left_semi")

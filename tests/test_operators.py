@@ -123,3 +123,14 @@ def test_chain_where_a_refused_row_does_not_block(spark):
     rows = [(1, "name1", "ref1"), (2, "name2", "ref1"), (3, "name2", "ref2")]
     df = spark.createDataFrame(rows, "o long, a string, b string")
     assert {r.o for r in first_accepted(df, "o", ["a", "b"]).collect()} == {1, 3}
+
+
+def test_number_rows_is_dense_and_ordered(spark):
+    from pitwall.operators.numbering import number_rows
+
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["b", "a", None, "c"])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, name string").repartition(7)
+    got = number_rows(df, [F.col("name").asc_nulls_last(), F.col("k")], "n").collect()
+    want = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[0]))
+    assert sorted((r.n, r.k) for r in got) == [(i + 1, k) for i, (k, _) in enumerate(want)]

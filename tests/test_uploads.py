@@ -100,7 +100,8 @@ def test_accepted_rows_feed_drivers_links_accounts(model, spark):
     assert acc.filter("driver_ref = 'ana_s'").first().country_code == "BR"
     assert constructor_links(d).count() == acc.count()
     summary = {r.batch_id: r for r in upload_summaries(d).collect()}
-    assert summary[2].total == 4 and summary[2].inserted == ["ref1", "ref2"]
+    assert (summary[2].total, summary[2].inserted, summary[2].rejected) == (4, 2, 2)
+    assert summary[2].rejected_by_reason == {"duplicate_ref": 1, "duplicate_name": 1}
     accounts = derive_accounts(spark, model.constructors, model.drivers)
     after, rejected = sync_accounts(accounts, acc.select("driver_ref"))
     assert rejected.count() == 0

@@ -8,9 +8,9 @@ round i uses a square grid of cell size g_i = g_0 * growth**i (planar degrees);
 every unresolved probe looks at the 3 x 3 cells around it, keeps points of
 its group at planar distance <= g_i and, if any, takes the best of them.
 Any point farther than g_i is farther than all of those, so the choice is
-exact; probes without a hit move on to the next, coarser round.  Probes
-whose group holds at most `direct_limit` located points skip the rings and
-are compared with all of them in a single join (bounded work per probe).  Each round
+exact; probes without a hit move on to the next, coarser round.  Groups
+whose probes x located points stay within `direct_pairs` skip the rings and
+are compared pairwise in a single join (bounded work per group).  Each round
 is one equi-join on (group keys, cell) plus a min-aggregate (partial
 aggregation, so a hot probe or group never lands whole in one task), and
 the unresolved set is checkpointed between rounds to keep the plan short.
@@ -35,7 +35,8 @@ def _cells(x, y, g):
 def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str, str]],
                      probe_id: str, probe_x: str, probe_y: str,
                      point_id: str, point_x: str, point_y: str, point_rank: list[str],
-                     first_cell: float = 0.25, growth: float = 4.0, direct_limit: int = 50_000) -> DataFrame:
+                     first_cell: float = 0.25, growth: float = 4.0,
+                     direct_pairs: int = 5_000_000) -> DataFrame:
     """(probe_id, point_id, distance2) of the nearest point sharing the group keys.
 
     Ties on distance are broken by `point_rank` (ascending columns of the
@@ -51,16 +52,20 @@ def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[s
                        F.col(point_x).cast("double").alias("__qx"), F.col(point_y).cast("double").alias("__qy"),
                        F.struct(*[F.col(c) for c in point_rank], F.col(point_id)).alias("__rank"),
                        F.col(point_id).alias("__qid")))
-    sizes = located.groupBy(*gk).agg(F.count(F.lit(1)).alias("__n"))
-    sized = (probes.filter(F.col(probe_x).isNotNull() & F.col(probe_y).isNotNull())
-             .select(F.col(probe_id).alias("__pid"), *[F.col(a).alias(f"__g{i}") for i, a in enumerate(pk)],
-                     F.col(probe_x).cast("double").alias("__px"), F.col(probe_y).cast("double").alias("__py"))
-             .join(sizes, gk, "inner"))
+    located_probes = (probes.filter(F.col(probe_x).isNotNull() & F.col(probe_y).isNotNull())
+                      .select(F.col(probe_id).alias("__pid"), *[F.col(a).alias(f"__g{i}") for i, a in enumerate(pk)],
+                              F.col(probe_x).cast("double").alias("__px"),
+                              F.col(probe_y).cast("double").alias("__py")))
+    # Pairs a direct comparison would emit per group: probes x located points.
+    sizes = (located.groupBy(*gk).agg(F.count(F.lit(1)).alias("__np"))
+             .join(located_probes.groupBy(*gk).agg(F.count(F.lit(1)).alias("__nq")), gk, "inner")
+             .select(*gk, (F.col("__np") * F.col("__nq")).alias("__pairs")))
+    sized = located_probes.join(sizes, gk, "inner")
     d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
-    # Probes of small groups: compare with every located point of the group at once.
-    direct = (sized.filter(F.col("__n") <= direct_limit).drop("__n").join(located, gk, "inner")
+    # Groups with few pairs: compare every probe with every located point of its group at once.
+    direct = (sized.filter(F.col("__pairs") <= direct_pairs).drop("__pairs").join(located, gk, "inner")
               .withColumn("__d2", d2).groupBy("__pid").agg(F.min(F.struct("__d2", "__rank", "__qid")).alias("__b")))
-    large = sized.filter(F.col("__n") > direct_limit).drop("__n")
+    large = sized.filter(F.col("__pairs") > direct_pairs).drop("__pairs")
     if large.isEmpty():
         return _finish(direct, probe_id, point_id)
     # Probes of large groups: search rings of growing size.

@@ -9,11 +9,11 @@ holding a large share of all entries is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.query import query
-from pitwall.plans.views import latest_constructor_of
+from pitwall.plans.views import latest_constructor_of, latest_entry_order
 
 POINTS = "decimal(12,2)"
 
@@ -294,20 +294,25 @@ def driver_dashboard(m, as_of=None) -> DataFrame:
     people = (m.drivers.unionByName(accepted_drivers(decisions, m.countries))
               .select("driver_ref", F.concat(F.col("given_name"), F.lit(" "), F.col("family_name"))
                       .alias("driver_name")))
-    e = m.entries.join(m.circuit_names, "circuit_ref", "left")
+    e = (m.entries.join(m.circuit_names, "circuit_ref", "left")
+         .join(m.constructor_names, "constructor_ref", "left"))
+    # One pass over the fact: each (driver, season, circuit) cell also keeps its
+    # latest entry, so the career span and the latest constructor come from the
+    # small cell set (a window per driver) instead of more passes over entries.
     cells = (e.groupBy("driver_ref", "season", "circuit_name")
              .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), _wins().alias("wins"),
-                  F.count("*").alias("races")))
-    span = (cells.groupBy("driver_ref")
-            .agg(F.min("season").alias("first_season"), F.max("season").alias("last_season")))
+                  F.count("*").alias("races"), F.min(latest_entry_order()).alias("__o")))
+    per_driver = Window.partitionBy("driver_ref")
+    cells = (cells.withColumn("first_season", F.min("season").over(per_driver))
+             .withColumn("last_season", F.max("season").over(per_driver))
+             .withColumn("entry_constructor", F.min("__o").over(per_driver)["e"])
+             .drop("__o"))
     upload_latest = (constructor_links(decisions).join(m.constructor_names, "constructor_ref", "left")
                      .groupBy("driver_ref")
                      .agg(F.min(F.struct((-F.col("batch_id")).alias("b"), F.col("constructor_name").alias("n")))
                           .alias("__u"))
                      .select("driver_ref", F.col("__u.n").alias("upload_constructor")))
-    latest = latest_constructor_of(m).select("driver_ref", F.col("constructor_name").alias("entry_constructor"))
-    return (people.join(cells, "driver_ref", "left").join(span, "driver_ref", "left")
-            .join(latest, "driver_ref", "left").join(upload_latest, "driver_ref", "left")
+    return (people.join(cells, "driver_ref", "left").join(upload_latest, "driver_ref", "left")
             .select("driver_ref", "driver_name",
                     F.coalesce("entry_constructor", "upload_constructor").alias("latest_constructor"),
                     F.col("first_season").cast("int"), F.col("last_season").cast("int"), "season",

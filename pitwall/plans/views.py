@@ -65,6 +65,18 @@ def constructor_driver_history(m) -> DataFrame:
             .select("constructor_ref", "constructor_name", "driver_ref", "driver_name"))
 
 
+def latest_entry_order():
+    """Ordering struct whose minimum is a driver's latest entry (see `latest_constructor_of`).
+
+    Fields e, f and s carry the entry's constructor name, ref and season.
+    """
+    return F.struct(
+        (-F.col("season")).alias("a"), F.col("race_date").isNull().alias("b"),
+        (-F.datediff(F.col("race_date"), F.lit("1970-01-01").cast("date"))).alias("c"),
+        (-F.col("round")).alias("d"), F.col("constructor_name").alias("e"),
+        F.col("constructor_ref").alias("f"), F.col("season").alias("s"))
+
+
 def latest_constructor_of(m) -> DataFrame:
     """driver_ref -> the constructor of its latest entry.
 
@@ -74,12 +86,7 @@ def latest_constructor_of(m) -> DataFrame:
     entries from landing in one task.
     """
     e = m.entries.join(m.constructor_names, "constructor_ref", "left")
-    order = F.struct(
-        (-F.col("season")).alias("a"), F.col("race_date").isNull().alias("b"),
-        (-F.datediff(F.col("race_date"), F.lit("1970-01-01").cast("date"))).alias("c"),
-        (-F.col("round")).alias("d"), F.col("constructor_name").alias("e"),
-        F.col("constructor_ref").alias("f"), F.col("season").alias("s"))
-    return (e.groupBy("driver_ref").agg(F.min(order).alias("__o"))
+    return (e.groupBy("driver_ref").agg(F.min(latest_entry_order()).alias("__o"))
             .select("driver_ref", F.col("__o.f").alias("constructor_ref"),
                     F.col("__o.e").alias("constructor_name"), F.col("__o.s").alias("season")))
 

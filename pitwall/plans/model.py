@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import full_name
 from pitwall.plans import conform, dedup, places
-from pitwall.sources.tables import ParquetFolder, TableSource
+from pitwall.sources.tables import CountryScope, ParquetFolder, TableSource
 
 # Reference date for "date in the future" checks when a caller gives none.
 DEFAULT_AS_OF = date(2026, 12, 31)
@@ -32,6 +32,10 @@ class Model:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
         return cls(spark, ParquetFolder(spark, folder))
 
+    def for_country(self, country_code: str) -> "Model":
+        """A model of the same input restricted to one country's cities and airports."""
+        return Model(self.spark, CountryScope(self.source, country_code))
+
     def raw(self, name: str) -> DataFrame:
         """The raw table as delivered (one DataFrame object per table and model)."""
         if name not in self._raw:

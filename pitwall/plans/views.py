@@ -111,7 +111,7 @@ def circuit_full(m) -> DataFrame:
 @query
 def country_cities_with_coordinates(m, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
     """Cities of one country with both coordinates."""
-    return (m.cities_final
+    return (m.for_country(country_code).cities_final
             .filter((F.col("country_code") == F.lit(country_code)) & F.col("latitude").isNotNull()
                     & F.col("longitude").isNotNull())
             .select("geoname_id", "name", "population", "latitude", "longitude"))
@@ -131,6 +131,7 @@ def country_medium_large_airports(m, country_code: str = DEFAULT_COUNTRY) -> Dat
 
 
 def _medium_large_airports(m, country_code: str) -> DataFrame:
+    m = m.for_country(country_code)
     city = (m.cities_final.filter(F.col("country_code") == F.lit(country_code))
             .select(F.col("geoname_id").alias("city_id"), F.col("name").alias("city_name")))
     return (m.airports_final
@@ -152,6 +153,7 @@ def airports_without_city(m) -> DataFrame:
 @query
 def country_airports_snapshot(m, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
     """Airports whose matched city lies in one country, with city, country and continent."""
+    m = m.for_country(country_code)
     city = (m.cities_final.filter(F.col("country_code") == F.lit(country_code))
             .select(F.col("geoname_id").alias("city_id"), F.col("name").alias("city_name"),
                     F.col("country_code").alias("__cc")))

@@ -81,3 +81,27 @@ class FrameSource(TableSource):
         if self.fallback is None:
             raise KeyError(name)
         return self.fallback.table(name)
+
+
+class CountryScope(TableSource):
+    """The raw tables restricted to one country's cities and airports.
+
+    City de-duplication groups and airport-to-city candidates never cross a
+    country, so every per-country answer computed from the scoped tables
+    equals the same answer computed from all of them.  The city predicate is
+    a plain equality on a raw column, so it reaches the Parquet scan.
+    """
+
+    def __init__(self, base: TableSource, country_code: str):
+        self.base = base
+        self.country_code = country_code
+
+    def table(self, name: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        df = self.base.table(name)
+        if name == "cities":
+            return df.filter(F.col("country_code") == F.lit(self.country_code))
+        if name == "airports":
+            return df.filter(F.trim("iso_country") == F.lit(self.country_code))
+        return df

@@ -3,7 +3,10 @@
 `Model` holds no data.  Each attribute is a DataFrame *plan* built on first
 use from the raw source and memoised, so reports that share a model share
 plan objects, and Catalyst prunes each report's plan down to the columns
-and rows it needs.  Nothing here collects or caches.
+and rows it needs.  Nothing here collects or caches.  The iterative steps
+(nearest-city search for circuits, order-dependent upload acceptance) run
+their rounds when first used and keep each round's table under the
+session's checkpoint folder.
 """
 
 from __future__ import annotations

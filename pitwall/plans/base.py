@@ -23,48 +23,57 @@ from pitwall.session import work_dir
 
 
 def build_all(m: Model, out: str) -> DataFrame:
-    """Write every table of the base under `out`; return (table, rows) for what was written."""
+    """Write every table of the base under `out`; return (table, rows) for what was written.
+
+    Each written table replaces the model's plan for it, so later tables read
+    the written data instead of recomputing it (conformed cities feed airport
+    and circuit matching, de-duplication and the final city table).
+    """
     spark = m.spark
-    repaired = mojibake_repair.build(m).select("circuit_ref", F.col("name_after").alias("__fixed"))
-    circuits = (m.circuits_final.join(repaired, "circuit_ref", "left")
-                .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed"))
-    standings = m.standings.withColumn("standing_id", conform.standing_id())
-    # Order matters: metrics before anything changes; airports and circuits
-    # remapped to kept cities before the deduplicated city table replaces the
-    # conformed one; metrics after, from what was written.
-    tables = [
-        ("metrics_before", row_count_metrics.build(m), ()),
-        ("countries", m.countries, ()),
-        ("time_zones", m.time_zones, ()),
-        ("airport_types", conform.load_airport_types(m.raw("airports")), ()),
-        ("status", conform.load_status(m.raw("results")), ()),
-        ("seasons", m.seasons, ()),
-        ("constructors", m.constructors, ()),
-        ("drivers", m.drivers, ()),
-        ("races", m.races, ("season",)),
-        ("races_dropped", races_dropped_unknown_circuit.build(m), ()),
-        ("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",)),
-        ("results_dropped", dropped_reference_counts(m), ()),
-        ("standings", standings, ()),
-        ("standing_links", standings.filter("linked").select("standing_id", "kind", "entity_ref"), ()),
-        ("orphan_standings", orphan_standings_by_kind.build(m), ()),
-        ("city_dedup_map", m.dedup_map, ()),
-        ("airports", m.airports_final, ()),
-        ("circuits", circuits, ()),
-        ("cities", m.cities_final, ()),
-        ("null_reference_metrics", null_reference_metrics.build(m), ()),
-    ]
     counts = {}
-    for name, df, part in tables:
+
+    def write(name: str, df: DataFrame, part: tuple[str, ...] = (), attr: str | None = None) -> DataFrame:
         path = os.path.join(out, name)
         write_table(df, path, part)
-        counts[name] = spark.read.parquet(path).count()
+        back = spark.read.parquet(path)
+        counts[name] = back.count()
+        if attr:
+            m.__dict__[attr] = back
+        return back
+
+    # Metrics before anything changes.
+    write("metrics_before", row_count_metrics.build(m))
+    write("countries", m.countries, attr="countries")
+    write("time_zones", m.time_zones, attr="time_zones")
+    write("airport_types", conform.load_airport_types(m.raw("airports")))
+    write("status", conform.load_status(m.raw("results")))
+    write("seasons", m.seasons, attr="seasons")
+    write("constructors", m.constructors, attr="constructors")
+    write("drivers", m.drivers, attr="drivers")
+    write("races", m.races, ("season",))
+    write("races_dropped", races_dropped_unknown_circuit.build(m))
+    write("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",))
+    write("results_dropped", dropped_reference_counts(m))
+    standings = write("standings", m.standings.withColumn("standing_id", conform.standing_id()))
+    write("standing_links", standings.filter("linked").select("standing_id", "kind", "entity_ref"))
+    write("orphan_standings", orphan_standings_by_kind.build(m))
+    # Places: conformed cities first, matches against them, then de-duplication;
+    # airports and circuits are remapped before the city table is replaced.
+    write("cities_conformed", m.cities, attr="cities")
+    write("airports_matched", m.airports_matched, attr="airports_matched")
+    write("circuits_matched", m.circuits_matched, attr="circuits_matched")
+    write("city_dedup_map", m.dedup_map, attr="dedup_map")
+    write("airports", m.airports_final)
+    repaired = mojibake_repair.build(m).select("circuit_ref", F.col("name_after").alias("__fixed"))
+    write("circuits", m.circuits_final.join(repaired, "circuit_ref", "left")
+          .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed"))
+    write("cities", m.cities_final)
+    write("null_reference_metrics", null_reference_metrics.build(m))
     after = spark.createDataFrame([(counts["countries"], counts["drivers"], counts["constructors"],
                                     counts["cities"], counts["airports"], counts["circuits"])],
                                   "countries_after long, drivers_after long, constructors_after long, "
                                   "cities_after long, airports_after long, circuits_after long")
-    write_table(after, os.path.join(out, "metrics_after"))
-    counts["metrics_after"] = 1
+    write("metrics_after", after)
     return spark.createDataFrame(sorted(counts.items()), "table string, rows bigint")
 
 

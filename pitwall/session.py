@@ -69,3 +69,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def sizing_for(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+               max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings that keep shuffle partitions near `target_partition_bytes` for an input of this size.
+
+    The fact load's shuffle moves roughly the raw fact once, so the initial
+    partition count is input / target (adaptive execution then coalesces
+    small ones and splits skewed ones); scans read splits of the same size.
+    """
+    parts = max(1, min(max_partitions, -(-int(input_bytes) // int(target_partition_bytes))))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

@@ -11,6 +11,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from functools import cached_property
 
@@ -35,6 +36,29 @@ class Model:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
         return cls(spark, ParquetFolder(spark, folder))
 
+    def use_base(self, base: str) -> "Model":
+        """Read the conformed tables from a base written by `plans.base.build_base` under `base`.
+
+        Reports then skip conforming and de-duplicating the raw feeds, and a
+        filter on season prunes the season partitions of the fact and races
+        (dynamic partition pruning for the latest-season reports).
+        """
+        read = self.spark.read.parquet
+        for attr, table in (("countries", "countries"), ("time_zones", "time_zones"), ("seasons", "seasons"),
+                            ("constructors", "constructors"), ("drivers", "drivers"),
+                            ("cities", "cities_conformed"), ("airports_matched", "airports_matched"),
+                            ("circuits_matched", "circuits_matched"), ("dedup_map", "city_dedup_map")):
+            self.__dict__[attr] = read(os.path.join(base, table))
+        races = read(os.path.join(base, "races")).select(
+            "race_id", "season", "round", "race_name", "race_date", "race_time", "circuit_ref")
+        self.__dict__["races"] = races
+        self.__dict__["standings"] = read(os.path.join(base, "standings")).drop("standing_id")
+        fact = read(os.path.join(base, "results"))
+        self.__dict__["results"] = fact.select(*conform.RESULT_COLUMNS)
+        self.__dict__["entries"] = fact.join(
+            races.select("race_id", "round", "race_name", "race_date", "circuit_ref"), "race_id", "inner")
+        return self
+
     def for_country(self, country_code: str) -> "Model":
         """A model of the same input restricted to one country's cities and airports."""
         return Model(self.spark, CountryScope(self.source, country_code))

@@ -28,8 +28,16 @@ def _wins():
 
 
 def _in_latest_season(m, df: DataFrame) -> DataFrame:
-    """Rows of `df` whose season is the largest year of the season dimension (1-row join)."""
-    return df.join(F.broadcast(m.latest_season), "season", "inner")
+    """Rows of `df` whose season is the largest year of races and standings.
+
+    The year is read once (a one-row aggregate) and applied as a literal, so
+    the filter reaches the scans: season partitions of a written fact are
+    pruned, and on raw input it is pushed into the races scan.
+    """
+    latest = m.latest_season.first()["season"]
+    if latest is None:
+        return df.limit(0)
+    return df.filter(F.col("season") == F.lit(int(latest)))
 
 
 @query

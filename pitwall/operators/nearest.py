@@ -60,7 +60,9 @@ def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[s
     sizes = (located.groupBy(*gk).agg(F.count(F.lit(1)).alias("__np"))
              .join(located_probes.groupBy(*gk).agg(F.count(F.lit(1)).alias("__nq")), gk, "inner")
              .select(*gk, (F.col("__np") * F.col("__nq")).alias("__pairs")))
-    sized = located_probes.join(sizes, gk, "inner")
+    # Probes with their group's pair count: small (one row per probe), written
+    # once so the path decision and the direct join do not recompute it.
+    sized = cut_lineage(located_probes.join(sizes, gk, "inner"), "nearest-sized")
     d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
     # Groups with few pairs: compare every probe with every located point of its group at once.
     direct = (sized.filter(F.col("__pairs") <= direct_pairs).drop("__pairs").join(located, gk, "inner")

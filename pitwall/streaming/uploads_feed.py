@@ -28,7 +28,7 @@ def start_upload_stream(m: Model, stream: DataFrame, out_path: str, checkpoint:
                         as_of: date | None = None, available_now: bool = True) -> StreamingQuery:
     """Decide each arriving upload file; keep decisions, accepted drivers and per-file summaries."""
     spark = m.spark
-    as_of = m.as_of(as_of)
+    as_of = m.as_of(as_of)  # a date or yyyy-MM-dd text
     n = m.countries.agg(F.count("*").alias("n_countries"))
     accepted_path = os.path.join(out_path, "accepted")
 

@@ -306,7 +306,9 @@ def driver_dashboard(m, as_of=None) -> DataFrame:
          .join(m.constructor_names, "constructor_ref", "left"))
     # One pass over the fact: each (driver, season, circuit) cell also keeps its
     # latest entry, so the career span and the latest constructor come from the
-    # small cell set (a window per driver) instead of more passes over entries.
+    # cell set (a window per driver) instead of more passes over entries.  The
+    # window runs on aggregated cells: a driver has at most one row per season
+    # and circuit name however many entries it holds.
     cells = (e.groupBy("driver_ref", "season", "circuit_name")
              .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), _wins().alias("wins"),
                   F.count("*").alias("races"), F.min(latest_entry_order()).alias("__o")))

@@ -31,6 +31,7 @@ class Model:
         self.spark = spark
         self.source = source
         self._raw: dict[str, DataFrame] = {}
+        self._scoped: dict[str, Model] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
@@ -60,8 +61,10 @@ class Model:
         return self
 
     def for_country(self, country_code: str) -> "Model":
-        """A model of the same input restricted to one country's cities and airports."""
-        return Model(self.spark, CountryScope(self.source, country_code))
+        """A model of the same input restricted to one country's cities and airports (one per country)."""
+        if country_code not in self._scoped:
+            self._scoped[country_code] = Model(self.spark, CountryScope(self.source, country_code))
+        return self._scoped[country_code]
 
     def raw(self, name: str) -> DataFrame:
         """The raw table as delivered (one DataFrame object per table and model)."""

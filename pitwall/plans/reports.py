@@ -337,3 +337,11 @@ def dashboard_split(dashboard: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = dashboard.filter(F.col("season").isNotNull()).select("driver_ref", "season", "circuit_name", "points",
                                                                 "wins", "races")
     return header, rows
+
+
+@query
+def driver_standings_progression(m) -> DataFrame:
+    """Position, points and wins of every known driver after each standings round of each season."""
+    return (m.standings.filter((F.col("kind") == "driver") & F.col("linked"))
+            .join(m.driver_names, F.col("entity_ref") == F.col("driver_ref"), "inner")
+            .select("season", "round", "driver_ref", "driver_name", "position", "points", "wins"))

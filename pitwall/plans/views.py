@@ -230,3 +230,27 @@ def airports_near_city(m, country_code: str = DEFAULT_COUNTRY, pattern: str = DE
                             point_lat="latitude", point_lon="longitude", distance_col="__m")
     return pairs.select("city_id", "city_name", "airport_id", "iata_code", "airport_name", "city_airport",
                         "airport_type", F.round(F.col("__m") / 1000.0, 3).alias("distance_km"))
+
+
+@query
+def circuit_nearest_airport(m, radius_m: float = 1000000.0) -> DataFrame:
+    """Nearest medium or large airport (any country) of each located circuit within 1000 km, for travel planning.
+
+    Ties on distance go to the smaller airport id; circuits with no such
+    airport in range are absent.
+    """
+    circuits = (m.circuits.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                .select("circuit_ref", F.col("lat").cast("double").alias("__clat"),
+                        F.col("lon").cast("double").alias("__clon")))
+    airports = (m.airports_matched
+                .filter(F.col("type").isin("medium_airport", "large_airport") & F.col("latitude").isNotNull()
+                        & F.col("longitude").isNotNull())
+                .select(F.col("id").alias("airport_id"), F.col("name").alias("airport_name"), "iata_code",
+                        "latitude", "longitude"))
+    pairs = within_distance(circuits, airports, radius_m, probe_lat="__clat", probe_lon="__clon",
+                            point_lat="latitude", point_lon="longitude", distance_col="__m")
+    best = pairs.groupBy("circuit_ref").agg(F.min(F.struct("__m", "airport_id", "airport_name", "iata_code"))
+                                            .alias("__b"))
+    return best.select("circuit_ref", F.col("__b.airport_id").alias("airport_id"),
+                       F.col("__b.airport_name").alias("airport_name"), F.col("__b.iata_code").alias("iata_code"),
+                       F.round(F.col("__b.__m") / 1000.0, 3).alias("distance_km"))

@@ -1,0 +1 @@
+"""Column functions: lenient text, number, date and time rules, and sphere distance."""

@@ -1,0 +1 @@
+"""Readers of the raw tables: Parquet folders, staged delimited files and uploaded files."""

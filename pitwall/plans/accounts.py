@@ -40,6 +40,35 @@ def upsert_accounts(existing: DataFrame, changes: DataFrame) -> DataFrame:
     return keep.unionByName(changes.select(*ACCOUNT_COLUMNS))
 
 
+def read_account_table(spark, path: str) -> DataFrame | None:
+    """The latest version of a versioned account table, or None when it does not exist yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        t = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    latest = t.agg(F.max("version")).first()[0]
+    return t.filter(F.col("version") == F.lit(latest)).drop("version")
+
+
+def upsert_account_table(spark, changes: DataFrame, path: str) -> DataFrame:
+    """Upsert `changes` by login into the account table at `path`; return the new version.
+
+    Each upsert writes the whole account set as a new `version=<n>` folder and
+    readers take the latest, so a failed write never leaves a half-replaced
+    table and upserting the same input again yields the same rows.
+    """
+    current = read_account_table(spark, path)
+    if current is None:
+        merged, version = changes.select(*ACCOUNT_COLUMNS).dropDuplicates(["login"]), 1
+    else:
+        merged = upsert_accounts(current, changes)
+        version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1
+    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return read_account_table(spark, path)
+
+
 @query
 def derived_accounts(m) -> DataFrame:
     """Seeded accounts: administrator, one per constructor and one per driver."""

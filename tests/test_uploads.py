@@ -107,3 +107,19 @@ def test_accepted_rows_feed_drivers_links_accounts(model, spark):
     assert rejected.count() == 0
     assert after.filter("login = 'ana_s_d'").count() == 1
     assert after.count() == accounts.count() + acc.count()
+
+
+def test_account_table_upsert_is_idempotent(model, spark):
+    import tempfile
+
+    from pitwall.plans.accounts import upsert_account_table
+
+    path = tempfile.mkdtemp(prefix="pitwall-accounts-") + "/accounts"
+    accounts = derive_accounts(spark, model.constructors, model.drivers)
+    first = sorted(map(tuple, upsert_account_table(spark, accounts, path).collect()), key=repr)
+    again = sorted(map(tuple, upsert_account_table(spark, accounts, path).collect()), key=repr)
+    assert first == again == sorted(map(tuple, accounts.collect()), key=repr)
+    changed = spark.createDataFrame([("hamilton_d", "Piloto", "hamilton"), ("new_d", "Piloto", "new")],
+                                    "login string, account_type string, owner_ref string")
+    after = {r.login for r in upsert_account_table(spark, changed, path).collect()}
+    assert after == {r.login for r in accounts.collect()} | {"new_d"}

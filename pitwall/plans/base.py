@@ -10,6 +10,7 @@ prune partitions.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ from pitwall.plans.quality import mojibake_repair, null_reference_metrics, row_c
 from pitwall.session import work_dir
 
 
-def build_all(m: Model, out: str) -> DataFrame:
+def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
     """Write every table of the base under `out`; return (table, rows) for what was written.
 
-    Each written table replaces the model's plan for it, so later tables read
-    the written data instead of recomputing it (conformed cities feed airport
-    and circuit matching, de-duplication and the final city table).
+    Tables are written in dependency waves; the writes of one wave are
+    independent and submitted concurrently (Spark runs jobs from several
+    threads side by side, which keeps the cluster busy while small tables
+    write).  Each written table replaces the model's plan for it, so later
+    waves read the written data instead of recomputing it: conformed cities
+    feed airport and circuit matching, de-duplication and the final city
+    table, and airports and circuits are remapped before cities are replaced.
     """
     spark = m.spark
-    counts = {}
+    counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame, part: tuple[str, ...] = (), attr: str | None = None) -> DataFrame:
         path = os.path.join(out, name)
@@ -41,34 +46,40 @@ def build_all(m: Model, out: str) -> DataFrame:
             m.__dict__[attr] = back
         return back
 
-    # Metrics before anything changes.
-    write("metrics_before", row_count_metrics.build(m))
-    write("countries", m.countries, attr="countries")
-    write("time_zones", m.time_zones, attr="time_zones")
-    write("airport_types", conform.load_airport_types(m.raw("airports")))
-    write("status", conform.load_status(m.raw("results")))
-    write("seasons", m.seasons, attr="seasons")
-    write("constructors", m.constructors, attr="constructors")
-    write("drivers", m.drivers, attr="drivers")
-    write("races", m.races, ("season",))
-    write("races_dropped", races_dropped_unknown_circuit.build(m))
-    write("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",))
-    write("results_dropped", dropped_reference_counts(m))
-    standings = write("standings", m.standings.withColumn("standing_id", conform.standing_id()))
-    write("standing_links", standings.filter("linked").select("standing_id", "kind", "entity_ref"))
-    write("orphan_standings", orphan_standings_by_kind.build(m))
-    # Places: conformed cities first, matches against them, then de-duplication;
-    # airports and circuits are remapped before the city table is replaced.
-    write("cities_conformed", m.cities, attr="cities")
-    write("airports_matched", m.airports_matched, attr="airports_matched")
-    write("circuits_matched", m.circuits_matched, attr="circuits_matched")
-    write("city_dedup_map", m.dedup_map, attr="dedup_map")
-    write("airports", m.airports_final)
+    def wave(*jobs) -> None:
+        # Plans are built here, in one thread; only the writes run concurrently.
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for f in [pool.submit(write, *job) for job in jobs]:
+                f.result()
+
+    standings = m.standings.withColumn("standing_id", conform.standing_id())
+    wave(("metrics_before", row_count_metrics.build(m)),
+         ("countries", m.countries, (), "countries"),
+         ("time_zones", m.time_zones, (), "time_zones"),
+         ("airport_types", conform.load_airport_types(m.raw("airports"))),
+         ("status", conform.load_status(m.raw("results"))),
+         ("seasons", m.seasons, (), "seasons"),
+         ("constructors", m.constructors, (), "constructors"),
+         ("drivers", m.drivers, (), "drivers"),
+         ("races", m.races, ("season",)),
+         ("races_dropped", races_dropped_unknown_circuit.build(m)),
+         ("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",)),
+         ("results_dropped", dropped_reference_counts(m)),
+         ("standings", standings),
+         ("orphan_standings", orphan_standings_by_kind.build(m)),
+         ("cities_conformed", m.cities, (), "cities"))
+    written_standings = spark.read.parquet(os.path.join(out, "standings"))
+    circuits_matched = m.circuits_matched          # runs its search rounds (eager)
+    wave(("standing_links", written_standings.filter("linked").select("standing_id", "kind", "entity_ref")),
+         ("airports_matched", m.airports_matched, (), "airports_matched"),
+         ("circuits_matched", circuits_matched, (), "circuits_matched"),
+         ("city_dedup_map", m.dedup_map, (), "dedup_map"))
     repaired = mojibake_repair.build(m).select("circuit_ref", F.col("name_after").alias("__fixed"))
-    write("circuits", m.circuits_final.join(repaired, "circuit_ref", "left")
-          .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed"))
-    write("cities", m.cities_final)
-    write("null_reference_metrics", null_reference_metrics.build(m))
+    wave(("airports", m.airports_final),
+         ("circuits", m.circuits_final.join(repaired, "circuit_ref", "left")
+          .withColumn("name", F.coalesce("__fixed", "name")).drop("__fixed")),
+         ("cities", m.cities_final),
+         ("null_reference_metrics", null_reference_metrics.build(m)))
     after = spark.createDataFrame([(counts["countries"], counts["drivers"], counts["constructors"],
                                     counts["cities"], counts["airports"], counts["circuits"])],
                                   "countries_after long, drivers_after long, constructors_after long, "

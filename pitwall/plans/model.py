@@ -60,6 +60,21 @@ class Model:
             races.select("race_id", "round", "race_name", "race_date", "circuit_ref"), "race_id", "inner")
         return self
 
+    def materialize(self, *attrs: str) -> "Model":
+        """Write the named conformed tables once (under the checkpoint folder) and read them back.
+
+        For jobs that run many reports over one input: the fact's
+        de-duplication and resolution, for instance, then run once
+        (`m.materialize("entries")`) instead of once per report.
+        """
+        from pitwall.operators.lineage import cut_lineage
+
+        for attr in attrs:
+            self.__dict__[attr] = cut_lineage(getattr(self, attr), f"model-{attr}")
+        if "entries" in attrs and "results" not in attrs:
+            self.__dict__["results"] = self.entries.select(*conform.RESULT_COLUMNS)
+        return self
+
     def for_country(self, country_code: str) -> "Model":
         """A model of the same input restricted to one country's cities and airports (one per country)."""
         if country_code not in self._scoped:

@@ -36,3 +36,11 @@ def test_reports_over_base_equal_raw(spark, base, job):
     from_raw = rows_of_spark(job.build(Model.from_folder(spark, folder)))
     from_base = rows_of_spark(job.build(Model.from_folder(spark, folder).use_base(out)))
     assert from_base == from_raw
+
+
+def test_materialized_fact_gives_the_same_reports(spark, base):
+    folder, _, _ = base
+    plain = rows_of_spark(reports.constructor_dashboard.build(Model.from_folder(spark, folder)))
+    m = Model.from_folder(spark, folder).materialize("entries")
+    assert rows_of_spark(reports.constructor_dashboard.build(m)) == plain
+    assert rows_of_spark(views.results_full.build(m)) == rows_of_spark(views.results_full(spark, folder))

@@ -53,6 +53,10 @@ def city_name_keys(cities: DataFrame) -> DataFrame:
         ["geoname_id", "name_key"])
 
 
+# Group key standing for "any city of the country" (no city name contains it).
+_ANY = "\u0001*"
+
+
 def load_airports_matched(airports: DataFrame, cities: DataFrame) -> DataFrame:
     """Airports with the city of their country whose name matches a municipality variant.
 
@@ -86,28 +90,34 @@ def load_circuits_matched(circuits: DataFrame, cities: DataFrame, countries: Dat
     """
     names = countries.select(F.col("code").alias("__cc"), F.trim("name").alias("__cname"))
     # A circuit's country text may name several countries: one probe row per country.
-    probes = (circuits.join(F.broadcast(names), circuits["country"] == F.col("__cname"), "inner")
-              .select("circuit_ref", F.col("__cc").alias("__country_code"), "locality",
-                      F.col("lon").cast("double").alias("__x"), F.col("lat").cast("double").alias("__y")))
-    pts = _city_rank(cities.filter(F.col("country_code").isNotNull()))
-    named = _city_rank(city_name_keys(cities))
+    located = (circuits.join(F.broadcast(names), circuits["country"] == F.col("__cname"), "inner")
+               .select("circuit_ref", F.col("__cc").alias("__country_code"), "locality",
+                       F.col("lon").cast("double").alias("__x"), F.col("lat").cast("double").alias("__y")))
+    # Both candidate sets in one search, as disjoint groups: (country, city name)
+    # for the same-named cities and (country, ANY) for all cities of the country.
+    sep = "\u0001"
+    probes = (located.select(F.concat("circuit_ref", F.lit(sep + "named")).alias("__probe"), "__country_code",
+                             F.col("locality").alias("__key"), "__x", "__y")
+              .unionByName(located.select(F.concat("circuit_ref", F.lit(sep + "all")).alias("__probe"),
+                                          "__country_code", F.lit(_ANY).alias("__key"), "__x", "__y")))
+    cols = ["geoname_id", "country_code", "__key", "latitude", "longitude", "population"]
+    pts = _city_rank(city_name_keys(cities).withColumnRenamed("name_key", "__key").select(*cols)
+                     .unionByName(cities.filter(F.col("country_code").isNotNull())
+                                  .withColumn("__key", F.lit(_ANY)).select(*cols)))
+    keys = [("__country_code", "country_code"), ("__key", "__key")]
     rank = ["__pop_null", "__pop_neg"]
-
-    def pick(keys, points, tag, first_cell):
-        near = nearest_in_group(probes, points, keys=keys, probe_id="circuit_ref", probe_x="__x", probe_y="__y",
-                                point_id="geoname_id", point_x="longitude", point_y="latitude",
-                                point_rank=rank, first_cell=first_cell
-                                ).select("circuit_ref", F.col("geoname_id").alias(f"{tag}_near"))
-        any_ = best_in_group(probes, points, keys=keys, probe_id="circuit_ref", point_id="geoname_id",
-                             point_rank=rank).select("circuit_ref", F.col("geoname_id").alias(f"{tag}_any"))
-        return near, any_
-
-    # Same-named cities are few per group: start the search wide.  All cities
-    # of a country are many: start narrow so only close candidates are paired.
-    n_near, n_any = pick([("__country_code", "country_code"), ("locality", "name_key")], named, "named", 8.0)
-    a_near, a_any = pick([("__country_code", "country_code")], pts, "all", 0.25)
-    out = circuits
-    for f in (n_near, n_any, a_near, a_any):
-        out = out.join(f, "circuit_ref", "left")
+    near = nearest_in_group(probes, pts, keys=keys, probe_id="__probe", probe_x="__x", probe_y="__y",
+                            point_id="geoname_id", point_x="longitude", point_y="latitude", point_rank=rank,
+                            first_cell=1.0)
+    any_ = best_in_group(probes, pts, keys=keys, probe_id="__probe", point_id="geoname_id", point_rank=rank)
+    found = (near.select("__probe", F.lit("near").alias("__how"), "geoname_id")
+             .unionByName(any_.select("__probe", F.lit("any").alias("__how"), "geoname_id"))
+             .select(F.split_part("__probe", F.lit(sep), F.lit(1)).alias("circuit_ref"),
+                     F.concat(F.split_part("__probe", F.lit(sep), F.lit(2)), F.lit("_"), F.col("__how")).alias("__tag"),
+                     "geoname_id")
+             .groupBy("circuit_ref")
+             .agg(*[F.max(F.when(F.col("__tag") == t, F.col("geoname_id"))).alias(t)
+                    for t in ("named_near", "named_any", "all_near", "all_any")]))
     city = F.coalesce("named_near", "named_any", "all_near", "all_any")
-    return out.select("circuit_ref", "name", "lat", "lon", city.alias("city_id"))
+    return (circuits.join(found, "circuit_ref", "left")
+            .select("circuit_ref", "name", "lat", "lon", city.alias("city_id")))

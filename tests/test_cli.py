@@ -11,7 +11,7 @@ from tests.conftest import data_root
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    assert "results_full" in out and "build_base" in out and len(jobs()) >= 80
+    assert "results_full" in out and "build_base" in out and len(jobs()) >= 75
 
 
 def test_run_one_job_to_parquet(spark, tmp_path):

@@ -27,6 +27,11 @@ def _number_text(c: Column | str) -> Column:
     return F.translate(F.trim(col_of(c)), ",", ".")
 
 
+def _exact(t: Column) -> Column:
+    """The number with the digits beyond the tenth decimal cut off, which leaves any coarser rounding right."""
+    return F.regexp_replace(t, r"(\.[0-9]{10})[0-9]+", "$1").try_cast(EXACT)
+
+
 def safe_decimal(c: Column | str, dtype: str = EXACT) -> Column:
     """N(t) as an exact decimal; null when not a plain decimal number or out of range.
 
@@ -35,10 +40,12 @@ def safe_decimal(c: Column | str, dtype: str = EXACT) -> Column:
     and then rounded half away from zero to the target scale.
     """
     t = _number_text(c)
-    general = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
+    if dtype == EXACT:
+        return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
+    general = F.when(t.rlike(NUMBER_PATTERN), _exact(t))
     m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", dtype)
-    if dtype == EXACT or not m:
-        return general if dtype == EXACT else general.try_cast(dtype)
+    if not m:
+        return general.try_cast(dtype)
     p, sc = int(m.group(1)), int(m.group(2))
     fits = rf"^[+-]?[0-9]{{1,{p - sc}}}" + (rf"(\.[0-9]{{1,{sc}}})?" if sc else "") + r"\z"
     return F.when(t.rlike(fits), t.cast(dtype)).otherwise(general.try_cast(dtype))
@@ -46,7 +53,8 @@ def safe_decimal(c: Column | str, dtype: str = EXACT) -> Column:
 
 def _rounded(c: Column | str) -> Column:
     # round() on a decimal is HALF_UP, i.e. half away from zero.
-    return F.round(safe_decimal(c), 0)
+    t = _number_text(c)
+    return F.when(t.rlike(NUMBER_PATTERN), F.round(_exact(t), 0))
 
 
 def safe_int(c: Column | str) -> Column:
@@ -57,7 +65,7 @@ def safe_int(c: Column | str) -> Column:
     """
     t = _number_text(c)
     return (F.when(t.rlike(r"^[+-]?[0-9]{1,9}\z"), t.cast("int"))
-            .when(t.rlike(NUMBER_PATTERN), F.round(t.try_cast(EXACT), 0).try_cast("int")))
+            .when(t.rlike(NUMBER_PATTERN), F.round(_exact(t), 0).try_cast("int")))
 
 
 def safe_bigint(c: Column | str) -> Column:
@@ -80,10 +88,23 @@ def positive_integer_text(c: Column | str) -> Column:
 
     Accepts what a form's number field accepts: plain integers, decimals and
     exponent forms whose value is a whole positive number ('30', '30.0',
-    '3e1').  Blank, zero, negatives, fractions and letters give null.
+    '3e1').  Blank, zero, negatives, fractions and letters give null.  The
+    digits decide, however many there are; numbers beyond 18 digits read as
+    the largest bigint.
     """
     t = F.trim(col_of(c))
+    form = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+    part = [F.regexp_extract(t, form, i) for i in range(5)]
     looks_numeric = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-    v = t.try_cast("double")
-    whole = looks_numeric & (v > 0) & (v == F.floor(v)) & (v < 9.2e18)
-    return F.when(whole, v.cast("bigint"))
+    digits = F.concat(part[2], part[3])
+    # An exponent beyond an int's range moves the point past any digits.
+    shift = F.when(part[4] == "", 0).otherwise(
+        F.coalesce(part[4].try_cast("int"), F.when(part[4].startswith("-"), -10 ** 9).otherwise(10 ** 9)))
+    point = F.length(part[2]) + shift.cast("bigint")
+    size = F.length(digits)
+    significant = F.length(F.rtrim(F.translate(digits, "0", " ")))
+    whole = looks_numeric & (part[1] != "-") & (significant > 0) & (significant <= point)
+    first = F.length(digits) - F.length(F.regexp_replace(digits, "^0+", ""))
+    value = F.rpad(F.substring(digits, F.lit(1), F.least(point, size).cast("int")),
+                   F.least(point, first + 18).cast("int"), "0").try_cast("bigint")
+    return F.when(whole, F.when(point - first > 18, F.lit(2 ** 63 - 1)).otherwise(value))

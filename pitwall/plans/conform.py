@@ -169,8 +169,12 @@ def typed_results(raw: DataFrame) -> DataFrame:
 
 
 def ref_keys(df: DataFrame, col: str, alias: str) -> DataFrame:
-    """Distinct non-blank normalised refs of a raw dimension (the keys facts resolve against)."""
-    return df.select(norm_key(col).alias(alias)).filter(F.col(alias) != "").distinct()
+    """Non-blank normalised refs of a raw dimension, the keys that facts resolve against by semi joins.
+
+    Repeated refs stay: a semi join doesn't mind them, and Spark splits a hot
+    key only when both sides of the join come straight from their scans.
+    """
+    return df.select(norm_key(col).alias(alias)).filter(F.col(alias) != "")
 
 
 def conform_entries(raw: DataFrame, races: DataFrame, driver_refs: DataFrame,
@@ -182,8 +186,8 @@ def conform_entries(raw: DataFrame, races: DataFrame, driver_refs: DataFrame,
     share of the feed crosses the network once per task, and no single race
     or key decides the partitioning.  The race join is an inner equi-join on
     the unique race_id, so it both resolves the race and attaches its
-    columns; driver and constructor resolution are semi joins on distinct ref
-    keys, so a dimension never multiplies fact rows.  A hot constructor or
+    columns; driver and constructor resolution are semi joins on plain ref
+    keys, so a dimension never multiplies fact rows and a hot constructor or
     driver key is split by adaptive skew-join handling.
     """
     r = typed_results(raw.distinct()).filter(F.col("status").isNotNull())
@@ -222,8 +226,8 @@ def load_standings(standings: DataFrame, driver_refs: DataFrame, constructor_ref
 
 
 def standing_id(kind="kind", season="season", round_="round", entity_ref="entity_ref"):
-    """Stable standings row id from its natural key, independent of file order."""
-    return F.xxhash64(F.col(kind), F.col(season), F.col(round_), F.col(entity_ref))
+    """Standings row id: its natural key as text, so it is unique and independent of file order."""
+    return F.concat_ws("/", kind, season, round_, entity_ref)
 
 
 def load_status(results: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def city_dedup_map(cities: DataFrame) -> DataFrame:
 def remap_city(df: DataFrame, dedup_map: DataFrame, city_col: str = "city_id") -> DataFrame:
     """Point `city_col` at the kept city wherever it names a duplicate."""
     m = dedup_map.select(F.col("duplicate_id").alias("__dup"), F.col("keep_id").alias("__keep"))
-    return (df.join(m, df[city_col] == m["__dup"], "left")
+    # Rows without a city are spread by a negative key of their own, which no city has.
+    key = F.coalesce(F.col(city_col), -F.abs(F.xxhash64(*df.columns)) - 1)
+    return (df.join(m, key == m["__dup"], "left")
             .withColumn(city_col, F.coalesce("__keep", city_col)).drop("__dup", "__keep"))
 
 

@@ -112,6 +112,19 @@ def place_name_variants(m) -> DataFrame:
     return places.place_name_variants(m.raw("airports"))
 
 
+@query
+def load_feature_codes(m) -> DataFrame:
+    """Kinds of places: class and code with their name and description."""
+    return conform.load_feature_codes(m.raw("feature_codes"))
+
+
+@query
+def load_languages(m) -> DataFrame:
+    """ISO language codes with the name and number of their language."""
+    names, codes = conform.load_languages(m.raw("languages"))
+    return codes.join(names, "language_id")
+
+
 @query
 def results_dropped_references(m) -> DataFrame:
     """Distinct raw results rows the fact load drops, per first failing reference."""
@@ -137,8 +150,8 @@ def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
     typed = conform.typed_results(m.raw("results").distinct())
     races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.driver_refs.withColumn("__drv", F.lit(True))
-    cons = m.constructor_refs.withColumn("__con", F.lit(True))
+    drivers = m.driver_refs.distinct().withColumn("__drv", F.lit(True))
+    cons = m.constructor_refs.distinct().withColumn("__con", F.lit(True))
     t = (typed.join(races, "race_id", "left").join(drivers, "driver_ref", "left")
          .join(cons, "constructor_ref", "left"))
     reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__drv").isNull(), "driver")

@@ -90,8 +90,8 @@ def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine
     """
     rows = deduplicated(stream, delay)
     races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.driver_refs.withColumn("__drv", F.lit(True))
-    cons = m.constructor_refs.withColumn("__con", F.lit(True))
+    drivers = m.driver_refs.distinct().withColumn("__drv", F.lit(True))
+    cons = m.constructor_refs.distinct().withColumn("__con", F.lit(True))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         t = (conform.typed_results(batch).join(races, "race_id", "left").join(drivers, "driver_ref", "left")

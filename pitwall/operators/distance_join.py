@@ -24,11 +24,13 @@ collection on the driver, work proportional to the pairs that are close.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.geo import EARTH_RADIUS_M, angular_radius_deg, sphere_distance_m
+from pitwall.operators.lineage import cut_lineage
 
 # Relative padding of the cell search so float rounding never loses a pair.
 _PAD = 1e-9
@@ -107,3 +109,30 @@ def within_distance(probes: DataFrame, points: DataFrame, radius_m: float, *,
             .withColumn(distance_col, d)
             .filter(F.col(distance_col) <= F.lit(float(radius_m)))
             .drop("__band", "__cell", "__qband", "__qcell"))
+
+
+def nearest_point(probes: DataFrame, points: DataFrame, *, probe_id: str, point_id: str, probe_lat: str,
+                  probe_lon: str, point_lat: str, point_lon: str, first_radius_m: float = 100_000.0) -> DataFrame:
+    """(probe_id, point_id, distance_m) of the nearest point to each probe, ties by smaller point id.
+
+    Probes look within a radius that grows fourfold until each has found a
+    point; the last one spans the globe.  Only rows without coordinates, or
+    probes when there is no point at all, are absent.
+    """
+    todo = cut_lineage(probes.filter(F.col(probe_lat).isNotNull() & F.col(probe_lon).isNotNull())
+                       .select(probe_id, probe_lat, probe_lon), "nearest-probes")
+    points = cut_lineage(points.select(point_id, point_lat, point_lon), "nearest-points")
+    found, reach = [], first_radius_m
+    while not todo.isEmpty():
+        pairs = within_distance(todo, points, reach, probe_lat=probe_lat, probe_lon=probe_lon, point_lat=point_lat,
+                                point_lon=point_lon, distance_col="__m")
+        best = pairs.groupBy(probe_id).agg(F.min(F.struct("__m", point_id)).alias("__b"))
+        found.append(cut_lineage(best.select(probe_id, F.col(f"__b.{point_id}").alias(point_id),
+                                             F.col("__b.__m").alias("distance_m")), "nearest-found"))
+        if reach >= math.pi * EARTH_RADIUS_M:
+            break
+        todo = cut_lineage(todo.join(found[-1], probe_id, "left_anti"), "nearest-probes")
+        reach = min(4 * reach, math.pi * EARTH_RADIUS_M * (1 + _PAD))
+    if not found:
+        return todo.select(probe_id).crossJoin(points.select(point_id, F.lit(0.0).alias("distance_m"))).limit(0)
+    return reduce(DataFrame.unionByName, found)

@@ -7,10 +7,11 @@ adding rows.  No passwords are produced or stored here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import full_name
+from pitwall.operators.lineage import cut_lineage
 from pitwall.plans.query import query
 from pitwall.plans.uploads import upload_decisions
 
@@ -154,3 +155,36 @@ def validate_access_events(events: DataFrame, accounts: DataFrame) -> tuple[Data
 def append_access_log(ok: DataFrame, path: str) -> None:
     """Append validated events to the access-log table."""
     ok.write.mode("append").parquet(path)
+
+
+@query
+def access_log(m) -> DataFrame:
+    """All access events by the log's rules: those it takes, and the others with the reason."""
+    events = m.raw("access_events").dropDuplicates(["event_id"]).select(
+        F.lower(F.trim("login")).alias("login"), "action", F.col("occurred_at").alias("action_timestamp"))
+    taken, rejected = validate_access_events(events, derived_accounts.build(m))
+    return taken.withColumn("reason", F.lit(None).cast("string")).unionByName(
+        rejected.select("login", F.upper(F.trim("action")).alias("action_type"), "action_timestamp", "reason"))
+
+
+@query
+def account_sessions(m) -> DataFrame:
+    """Sessions of every account: one row per login event, ended by a logout that follows it directly.
+
+    Repeated events count once.  Events that fit no account or action are set
+    aside, with the reason, as a table `access-rejected` in the work folder.
+    """
+    accounts = derived_accounts.build(m).select(F.col("login").alias("__login"), "account_type")
+    events = (m.raw("access_events").dropDuplicates(["event_id"])
+              .select("event_id", F.lower(F.trim("login")).alias("login"), F.upper(F.trim("action")).alias("action"),
+                      F.col("occurred_at").cast("timestamp_ntz").alias("started_at"))
+              .join(accounts, F.col("login") == F.col("__login"), "left"))
+    reason = (F.when(~F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)), "invalid_action")
+              .when(F.col("__login").isNull(), "unknown_login"))
+    events = events.withColumn("reason", reason).drop("__login")
+    cut_lineage(events.filter("reason is not null"), "access-rejected")
+    in_order = Window.partitionBy("login").orderBy("started_at", "event_id")
+    ended = F.when(F.lead("action").over(in_order) == "LOGOUT", F.lead("started_at").over(in_order))
+    return (events.filter("reason is null").withColumn("ended_at", ended).filter("action = 'LOGIN'")
+            .select("event_id", "login", "account_type", "started_at", "ended_at",
+                    F.expr("timestampdiff(SECOND, started_at, ended_at)").cast("bigint").alias("seconds")))

@@ -121,29 +121,19 @@ def constructor_driver_count(m) -> DataFrame:
                     F.coalesce("drivers", F.lit(0)).cast("bigint").alias("drivers")))
 
 
-# Relative standard deviation of the distinct-count sketch, and the count up
-# to which the exact number is computed instead (small constructors are cheap
-# to count exactly; only large ones benefit from the sketch).
-APPROX_RSD = 0.01
-EXACT_UP_TO = 200
+# Base-2 logarithm of the sketch's size: counts up to about 16 000 are exact, larger ones within 1%.
+SKETCH_SIZE = 14
 
 
 @query
 def approx_constructor_driver_count(m) -> DataFrame:
-    """Distinct drivers per constructor by HyperLogLog++; exact where the sketch reads small.
+    """Distinct drivers per constructor by theta sketches, in one pass over the results.
 
-    The sketch is a fixed-size partial aggregate, so the hot constructor's
-    millions of entries never meet in one task.  Where it reads at most
-    EXACT_UP_TO (far below any 5% error mattering), the exact count replaces it.
+    A sketch is a partial aggregate of bounded size, so the hot constructor's
+    millions of entries never meet in one task.
     """
-    approx = (m.results.groupBy("constructor_ref")
-              .agg(F.approx_count_distinct("driver_ref", APPROX_RSD).alias("approx")))
-    small = approx.filter(F.col("approx") <= EXACT_UP_TO).select("constructor_ref")
-    exact = (m.results.join(small, "constructor_ref", "left_semi")
-             .select("constructor_ref", "driver_ref").distinct()
-             .groupBy("constructor_ref").agg(F.count("*").alias("exact")))
-    return (approx.join(exact, "constructor_ref", "left")
-            .select("constructor_ref", F.coalesce("exact", "approx").cast("bigint").alias("approx_drivers")))
+    count = F.expr(f"theta_sketch_estimate(theta_sketch_agg(driver_ref, {SKETCH_SIZE}))")
+    return m.results.groupBy("constructor_ref").agg(F.round(count).cast("bigint").alias("approx_drivers"))
 
 
 @query

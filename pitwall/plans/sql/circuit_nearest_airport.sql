@@ -8,6 +8,6 @@ q_p AS (
       AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL
 ),
 q_r AS (
-    SELECT *, row_number() OVER (PARTITION BY circuit_ref ORDER BY m, airport_id) AS rn FROM q_p WHERE m <= 1000000
+    SELECT *, row_number() OVER (PARTITION BY circuit_ref ORDER BY m, airport_id) AS rn FROM q_p
 )
 SELECT circuit_ref, airport_id, airport_name, iata_code, round(m / 1000.0, 3) AS distance_km FROM q_r WHERE rn = 1

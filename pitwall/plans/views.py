@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import full_name
-from pitwall.operators.distance_join import within_distance
+from pitwall.operators.distance_join import nearest_point, within_distance
 from pitwall.plans.query import query
 
 # Default parameters of the place reports (a country code of the gazetteer
@@ -232,25 +232,49 @@ def airports_near_city(m, country_code: str = DEFAULT_COUNTRY, pattern: str = DE
                         "airport_type", F.round(F.col("__m") / 1000.0, 3).alias("distance_km"))
 
 
+def _nearest_airport(m, types: tuple[str, ...]) -> DataFrame:
+    """The nearest airport of the given types, in any country, to each located circuit."""
+    circuits = m.circuits.select("circuit_ref", F.col("lat").cast("double").alias("__clat"),
+                                 F.col("lon").cast("double").alias("__clon"))
+    airports = m.airports_matched.filter(F.col("type").isin(*types)).select(
+        F.col("id").alias("airport_id"), F.trim("name").alias("airport_name"), "iata_code", "latitude", "longitude")
+    best = nearest_point(circuits, airports, probe_id="circuit_ref", point_id="airport_id", probe_lat="__clat",
+                         probe_lon="__clon", point_lat="latitude", point_lon="longitude")
+    return best.join(airports, "airport_id").select(
+        "circuit_ref", "airport_id", "airport_name", "iata_code", F.round(F.col("distance_m") / 1000.0, 3).alias("distance_km"))
+
+
 @query
-def circuit_nearest_airport(m, radius_m: float = 1000000.0) -> DataFrame:
-    """Nearest medium or large airport (any country) of each located circuit within 1000 km, for travel planning.
+def circuit_nearest_airport(m) -> DataFrame:
+    """Nearest medium or large airport (any country, however far) of each located circuit, for travel planning.
 
-    Ties on distance go to the smaller airport id; circuits with no such
-    airport in range are absent.
+    Ties on distance go to the smaller airport id.
     """
-    circuits = (m.circuits.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                .select("circuit_ref", F.col("lat").cast("double").alias("__clat"),
-                        F.col("lon").cast("double").alias("__clon")))
-    airports = (m.airports_matched
-                .filter(F.col("type").isin("medium_airport", "large_airport") & F.col("latitude").isNotNull()
-                        & F.col("longitude").isNotNull())
-                .select(F.col("id").alias("airport_id"), F.col("name").alias("airport_name"), "iata_code",
-                        "latitude", "longitude"))
-    pairs = within_distance(circuits, airports, radius_m, probe_lat="__clat", probe_lon="__clon",
-                            point_lat="latitude", point_lon="longitude", distance_col="__m")
-    best = pairs.groupBy("circuit_ref").agg(F.min(F.struct("__m", "airport_id", "airport_name", "iata_code"))
-                                            .alias("__b"))
-    return best.select("circuit_ref", F.col("__b.airport_id").alias("airport_id"),
-                       F.col("__b.airport_name").alias("airport_name"), F.col("__b.iata_code").alias("iata_code"),
-                       F.round(F.col("__b.__m") / 1000.0, 3).alias("distance_km"))
+    return _nearest_airport(m, ("medium_airport", "large_airport"))
+
+
+@query
+def circuit_travel_plan(m, radius_m: float = 50_000.0, population: int = 100_000) -> DataFrame:
+    """For every race the nearest large airport to its circuit and the large cities around it.
+
+    Both are found once per circuit and then joined to its races.  Races at a
+    circuit without coordinates have no airport and an empty list of cities.
+    """
+    circuits = m.circuits.select("circuit_ref", F.col("lat").cast("double").alias("__clat"),
+                                 F.col("lon").cast("double").alias("__clon"))
+    cities = m.cities_final.filter(F.col("population") >= population).select(
+        "geoname_id", F.trim("name").alias("name"), "population", "latitude", "longitude")
+    near = within_distance(circuits, cities, radius_m, probe_lat="__clat", probe_lon="__clon", point_lat="latitude",
+                           point_lon="longitude", distance_col="__m")
+    city = F.struct(F.round(F.col("__m") / 1000.0, 3).alias("distance_km"), "geoname_id", "name", "population")
+    lists = near.groupBy("circuit_ref").agg(F.array_sort(F.collect_set(city)).alias("__cities"))
+    shown = F.transform("__cities", lambda c: F.struct(c.geoname_id.alias("geoname_id"), c["name"].alias("name"),
+                                                       c.population.alias("population"), c.distance_km.alias("distance_km")))
+    airports = _nearest_airport(m, ("large_airport",)).select("circuit_ref", "airport_id", "airport_name",
+                                                              F.col("distance_km").alias("airport_km"))
+    kind = "array<struct<geoname_id:bigint,name:string,population:bigint,distance_km:double>>"
+    return (m.races.join(m.circuit_names, "circuit_ref", "left").join(airports, "circuit_ref", "left")
+            .join(lists, "circuit_ref", "left")
+            .select("race_id", "season", "round", F.trim("race_name").alias("race_name"), "circuit_ref", "circuit_name",
+                    "airport_id", "airport_name", "airport_km",
+                    F.coalesce(shown, F.array()).cast(kind).alias("cities")))

@@ -38,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
     path = byte_bpe.default_rank_path()
-    return byte_bpe.round_trip(docs, path).withColumn("n_tokens", F.size("ids").cast("long"))
+    return byte_bpe.round_trip(docs, path).select("doc_id", "ids", "restored", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [("toxicity", remove_toxic), ("ngram_jaccard_join", remove_near_copies),

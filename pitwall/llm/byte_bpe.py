@@ -210,13 +210,18 @@ def decode(coded: DataFrame, rank_path: str, key: str = "doc_id") -> DataFrame:
 
 
 def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
-    """doc_id, token `ids`, and whether decoding them gives the text again."""
+    """doc_id, token `ids`, the bytes `decoded` from them, and whether those are the text again.
+
+    Both ways share one worker and its codec, which halves the memory of `encode` followed by `decode`.
+    """
     def rows(batch: pa.RecordBatch) -> list:
         texts, tool = batch.column(1).to_pylist(), codec(rank_path)
         ids = as_lists(tool.encode(texts))
-        return [batch.column(0), ids, [a == (b or "").encode() for a, b in zip(tool.decode(ids), texts, strict=True)]]
+        decoded = tool.decode(ids)
+        return [batch.column(0), ids, decoded, [a == (b or "").encode() for a, b in zip(decoded, texts, strict=True)]]
 
-    return map_batches(docs.select("doc_id", "text"), rows, "doc_id bigint, ids array<int>, restored boolean")
+    return map_batches(docs.select("doc_id", "text"), rows,
+                       "doc_id bigint, ids array<int>, decoded binary, restored boolean", rows=1000)
 
 
 def default_rank_path() -> str:
@@ -228,6 +233,6 @@ def token_digests(spark: SparkSession, folder: str, rank_path: str | None = None
     """Token count and digests of the ids and of the decoded text of every document."""
     path = rank_path or default_rank_path()
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decode(encode(read_table(spark, folder, "documents"), path), path).select(
+    return round_trip(read_table(spark, folder, "documents"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -122,7 +122,8 @@ def read_part(ids: np.ndarray, loss: np.ndarray, rank_path: str) -> tuple[list[t
 
 def digests(formatted: DataFrame, rank_path: str) -> DataFrame:
     """Counts and digests of what the token sequences say, a row per conversation."""
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
@@ -148,11 +149,11 @@ def digests(formatted: DataFrame, rank_path: str) -> DataFrame:
                     current[4].update(text.encode())
                 current[5] += rendered
             if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
                 rows = []
         close()
         if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
     ordered = formatted.select("conv_id", "part", "ids", "loss")
     return ordered.mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "

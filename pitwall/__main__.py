@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pitwall.plans import accounts, base, loads, lookups, quality, reports, uploads, views
+from pitwall.plans import accounts, base, comparisons, loads, lookups, qualifying, quality, registration, reports, uploads, views
 
 
 def jobs() -> dict:
     out = {}
-    for mod in (loads, views, reports, lookups, quality, accounts, uploads):
+    for mod in (loads, views, reports, lookups, quality, qualifying, accounts, uploads, registration, comparisons):
         for name, fn in vars(mod).items():
             if callable(fn) and hasattr(fn, "build"):
                 out[name] = fn

@@ -76,30 +76,44 @@ def derived_accounts(m) -> DataFrame:
     return derive_accounts(m.spark, m.constructors, m.drivers)
 
 
-def sync_accounts(accounts: DataFrame, inserted_drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accounts after the change set, rejected changes with the clashing login).
+def login_changes(accounts: DataFrame, inserted_drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accounts to add or update, rejected changes with the owner that holds the login).
 
     Each inserted driver asks for login `<ref>_d`.  A login held by another
     owner rejects the change; one held by the same owner is updated in place.
     Refs of inserted drivers are unique, so the changes never clash with each
     other and their order does not matter.
     """
-    ch = inserted_drivers.select(F.concat(F.col("driver_ref"), F.lit("_d")).alias("login"),
-                                 F.lit(TYPE_DRIVER).alias("account_type"), F.col("driver_ref").alias("owner_ref"))
-    held = accounts.select("login", F.col("owner_ref").alias("held_by"))
-    j = ch.join(held, "login", "left")
-    clash = F.col("held_by").isNotNull() & (F.col("held_by") != F.col("owner_ref"))
-    rejected = j.filter(clash).select("login", "owner_ref", "held_by")
-    ok = j.filter(~clash | F.col("held_by").isNull()).select(*ACCOUNT_COLUMNS)
-    return upsert_accounts(accounts, ok), rejected
+    asked = inserted_drivers.select(F.concat(F.col("driver_ref"), F.lit("_d")).alias("login"),
+                                    F.lit(TYPE_DRIVER).alias("account_type"), F.col("driver_ref").alias("owner_ref"))
+    held = accounts.select("login", F.struct(F.col("owner_ref").alias("ref")).alias("held"))
+    asked = asked.join(held, "login", "left").withColumn(
+        "__clash", F.col("held").isNotNull() & ~F.col("held.ref").eqNullSafe(F.col("owner_ref")))
+    return (asked.filter(~F.col("__clash")).select(*ACCOUNT_COLUMNS),
+            asked.filter("__clash").select("login", "owner_ref", F.col("held.ref").alias("held_by")))
+
+
+def sync_accounts(accounts: DataFrame, inserted_drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accounts after the changes of `login_changes`, rejected changes)."""
+    accepted, rejected = login_changes(accounts, inserted_drivers)
+    return upsert_accounts(accounts, accepted), rejected
+
+
+def _synchronised(m, as_of) -> tuple[DataFrame, DataFrame]:
+    inserted = upload_decisions(m, as_of).filter(F.col("status") == "inserted").select("driver_ref")
+    return sync_accounts(derived_accounts.build(m), inserted)
 
 
 @query
 def account_sync(m, as_of=None) -> DataFrame:
-    """Accounts after every driver accepted from uploads got its derived login."""
-    inserted = upload_decisions(m, as_of).filter(F.col("status") == "inserted").select("driver_ref")
-    accounts, _ = sync_accounts(derived_accounts.build(m), inserted)
-    return accounts
+    """Accounts after every driver accepted from uploads got its derived login (clashes: `account_clashes`)."""
+    return _synchronised(m, as_of)[0]
+
+
+@query
+def account_clashes(m, as_of=None) -> DataFrame:
+    """Drivers accepted from uploads whose login belongs to another owner, who keeps it."""
+    return _synchronised(m, as_of)[1]
 
 
 @query

@@ -11,7 +11,7 @@ execution, which broadcasts it only when its measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.dates import safe_date, safe_time
@@ -157,15 +157,25 @@ RESULT_COLUMNS = ("race_id", "driver_ref", "constructor_ref", "grid", "position"
                   "points", "laps", "status", "received_at")
 
 
-def typed_results(raw: DataFrame) -> DataFrame:
-    """Raw results rows with values read by the lenient rules (no resolution, no dedup)."""
+def typed_results(raw: DataFrame, *more: Column) -> DataFrame:
+    """Raw results rows with values read by the lenient rules (no resolution, no dedup), and `more` columns."""
     return raw.select(
         "race_id", norm_key("driver_id").alias("driver_ref"),
         norm_key("constructor_id").alias("constructor_ref"),
         safe_int("grid").alias("grid"), blank_to_null("position").alias("position"),
         safe_int("position_order").alias("position_order"),
         safe_decimal("points", "decimal(10,2)").alias("points"), safe_int("laps").alias("laps"),
-        blank_to_null("status").alias("status"), "received_at")
+        blank_to_null("status").alias("status"), "received_at", *more)
+
+
+def with_failed_reference(typed: DataFrame, races: DataFrame, driver_refs: DataFrame, constructor_refs: DataFrame) -> DataFrame:
+    """Typed results with their race's columns and the first reference that fails: race, driver, constructor or status."""
+    t = (typed.join(races.withColumn("__race", F.lit(True)), "race_id", "left")
+         .join(driver_refs.distinct().withColumn("__driver", F.lit(True)), "driver_ref", "left")
+         .join(constructor_refs.distinct().withColumn("__constructor", F.lit(True)), "constructor_ref", "left"))
+    reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__driver").isNull(), "driver")
+              .when(F.col("__constructor").isNull(), "constructor").when(F.col("status").isNull(), "status"))
+    return t.withColumn("failed_reference", reason).drop("__race", "__driver", "__constructor")
 
 
 def ref_keys(df: DataFrame, col: str, alias: str) -> DataFrame:

@@ -148,16 +148,15 @@ def orphan_standings_by_kind(m) -> DataFrame:
 
 def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
-    typed = conform.typed_results(m.raw("results").distinct())
-    races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.driver_refs.distinct().withColumn("__drv", F.lit(True))
-    cons = m.constructor_refs.distinct().withColumn("__con", F.lit(True))
-    t = (typed.join(races, "race_id", "left").join(drivers, "driver_ref", "left")
-         .join(cons, "constructor_ref", "left"))
-    reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__drv").isNull(), "driver")
-              .when(F.col("__con").isNull(), "constructor").when(F.col("status").isNull(), "status"))
-    return t.select(reason.alias("reference")).filter(F.col("reference").isNotNull()) \
-        .groupBy("reference").agg(F.count("*").alias("dropped_rows"))
+    marked = conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()), m.races.select("race_id"),
+                                           m.driver_refs, m.constructor_refs)
+    return count_failures(marked)
+
+
+def count_failures(marked: DataFrame) -> DataFrame:
+    """Rows per failing reference."""
+    return (marked.filter("failed_reference is not null").groupBy(F.col("failed_reference").alias("reference"))
+            .agg(F.count("*").alias("dropped_rows")))
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

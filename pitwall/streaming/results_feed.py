@@ -1,23 +1,24 @@
 """Structured Streaming jobs over the results feed.
 
-The feed delivers raw results rows in `received_at` order; a row can arrive
-years after its race, and a redelivered row is identical to the first copy
-(same `received_at` included).  Both jobs therefore:
-
-* drop redeliveries with a streaming `dropDuplicates` on every column under
-  a watermark on `received_at`: copies share their event time, so state only
-  needs to live for the watermark delay (the feed's ordering tolerance), not
-  forever;
+The feed delivers raw results rows; a row can arrive years after its race and
+in any order, and a redelivered row is identical to the first copy (same
+`received_at` included).  Both jobs therefore:
+
+* drop a row that an earlier batch has landed.  Landed rows keep a digest of
+  the raw row and lie in folders by month of arrival.  Copies share that
+  month, so a batch is compared with the months it names, not with all
+  rows, and no row is ever too late;
 * conform each row exactly as the batch load does, against dimension tables
   read whole (stream-static), so the final state equals a full load;
-* keep progress and state in a checkpoint folder, so a stopped or crashed
-  job resumes without losing or double-counting a row.
+* write one part per micro-batch (`epoch=<batch id>`, overwrite), so a batch
+  replayed after a crash replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,90 +26,54 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.plans import conform
 from pitwall.plans.model import Model
 
-# Disorder the feed may show in received_at before a row counts as late.
-DEFAULT_DELAY = "7 days"
 POINTS = "decimal(12,2)"
-# Keeps every event time after the epoch instant (see `deduplicated`).
-EVENT_TIME_SHIFT = "INTERVAL 500 YEARS"
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Raw results stream with exact redeliveries removed.
-
-    The event-time column is a pure, order-preserving function of
-    received_at: a session-zone timestamp (watermarks need one) shifted by a
-    constant number of years.  The shift matters: a stream's first watermark
-    is the epoch instant 1970-01-01, and without it every row received
-    earlier would be dropped as late.
-    """
-    cols = stream.columns
-    timed = stream.withColumn("__event_time", F.col("received_at").cast("timestamp") + F.expr(EVENT_TIME_SHIFT))
-    return (timed.withWatermark("__event_time", delay).dropDuplicates(cols + ["__event_time"])
-            .drop("__event_time"))
-
-
-def _resolved(m: Model, typed: DataFrame) -> DataFrame:
-    """Stream-static semi joins: keep rows whose race, driver, constructor and status resolve."""
-    return (typed.filter(F.col("status").isNotNull())
-            .join(m.races.select("race_id", "season"), "race_id", "inner")
-            .join(m.driver_refs, "driver_ref", "left_semi")
-            .join(m.constructor_refs, "constructor_ref", "left_semi"))
-
-
-def start_season_points(m: Model, stream: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True, delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Maintain constructor points per season while results arrive.
-
-    State is one row per (season, constructor) inside the streaming
-    aggregation; after every micro-batch the full leaderboard (small: one row
-    per season and constructor) replaces the served table.
-    """
-    rows = _resolved(m, conform.typed_results(deduplicated(stream, delay)))
-    agg = (rows.groupBy("season", "constructor_ref")
-           .agg(F.sum("points").alias("total_points"),
-                F.count_if(F.col("position_order") == 1).alias("wins"), F.count(F.lit(1)).alias("entries")))
-    names = m.constructor_names
-
-    def serve(batch: DataFrame, batch_id: int) -> None:
-        (batch.join(names, "constructor_ref", "left")
-         .select("season", "constructor_ref", "constructor_name", F.col("total_points").cast(POINTS).alias("total_points"),
-                 F.col("wins").cast("bigint").alias("wins"), F.col("entries").cast("bigint").alias("entries"))
-         .write.mode("overwrite").parquet(table_path))
-
-    w = agg.writeStream.outputMode("complete").foreachBatch(serve).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+def _landed(spark: SparkSession, path: str, months: list[int], epoch: int) -> DataFrame | None:
+    """Digests of rows that batches before `epoch` landed in the given months; None before the first batch."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing there, or only empty parts
+            return None
+        raise
+    return rows.filter(F.col("arrived").isin(months) & (F.col("epoch") < epoch)).select("row_digest")
 
 
 def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine_path: str, checkpoint: str,
-                         available_now: bool = True, delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Append conformed results to the fact table as they arrive; quarantine unresolved rows.
+                         available_now: bool = True, points_path: str | None = None) -> StreamingQuery:
+    """Append conformed results to the fact table as they arrive; quarantine unresolved rows with the reason.
 
-    Each micro-batch writes its own folder (`epoch=<batch id>`) in overwrite
-    mode, so a batch replayed after a crash replaces its earlier attempt
-    instead of appending twice.
+    With `points_path`, each batch also adds there what its new rows bring to
+    every season and constructor.
     """
-    rows = deduplicated(stream, delay)
-    races = m.races.select("race_id", F.lit(True).alias("__race"))
-    drivers = m.driver_refs.distinct().withColumn("__drv", F.lit(True))
-    cons = m.constructor_refs.distinct().withColumn("__con", F.lit(True))
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        t = (conform.typed_results(batch).join(races, "race_id", "left").join(drivers, "driver_ref", "left")
-             .join(cons, "constructor_ref", "left"))
-        reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__drv").isNull(), "driver")
-                  .when(F.col("__con").isNull(), "constructor").when(F.col("status").isNull(), "status"))
-        t = t.withColumn("failed_reference", reason).persist()
-        try:
-            (t.filter(F.col("failed_reference").isNull()).select(*conform.RESULT_COLUMNS)
-             .write.mode("overwrite").parquet(os.path.join(fact_path, f"epoch={batch_id}")))
-            (t.filter(F.col("failed_reference").isNotNull())
-             .select(*conform.RESULT_COLUMNS, "failed_reference")
-             .write.mode("overwrite").parquet(os.path.join(quarantine_path, f"epoch={batch_id}")))
-        finally:
-            t.unpersist()
-
-    w = rows.writeStream.outputMode("append").foreachBatch(land).option("checkpointLocation", checkpoint)
+    races = m.races.select("race_id", "season")
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        month = F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
+        digest = F.md5(F.to_json(F.struct(*batch.columns)))
+        rows = conform.typed_results(batch, digest.alias("row_digest"), month.alias("arrived")).dropDuplicates(["row_digest"])
+        months = [r.arrived for r in batch.select(month.alias("arrived")).distinct().collect()]
+        for path in (fact_path, quarantine_path):
+            if (earlier := _landed(spark, path, months, epoch)) is not None:
+                rows = rows.join(earlier, "row_digest", "left_anti")
+        marked = conform.with_failed_reference(rows, races, m.driver_refs, m.constructor_refs).persist()
+        good = marked.filter("failed_reference is null")
+        keep = [*conform.RESULT_COLUMNS, "row_digest", "arrived"]
+
+        def write(df: DataFrame, path: str, *by: str) -> None:
+            df.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(path, f"epoch={epoch}"))
+
+        write(good.select(*keep), fact_path, "arrived")
+        write(marked.filter("failed_reference is not null").select(*keep, "failed_reference"), quarantine_path, "arrived")
+        if points_path:
+            write(good.groupBy("season", "constructor_ref").agg(
+                F.sum("points").alias("points"), F.count_if(F.col("position_order") == 1).alias("wins"),
+                F.count("*").alias("entries")), points_path)
+        marked.unpersist()
+
+    w = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -116,3 +81,17 @@ def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The ingested fact table (all epochs)."""
     return spark.read.parquet(fact_path).select(*conform.RESULT_COLUMNS)
+
+
+def start_season_points(m: Model, stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain constructor points per season while results arrive; `read_season_points` returns them at any time."""
+    fact, quarantine, points = (os.path.join(folder, name) for name in ("results", "quarantine", "points"))
+    return start_results_ingest(m, stream, fact, quarantine, checkpoint, available_now, points)
+
+
+def read_season_points(m: Model, folder: str) -> DataFrame:
+    """Points, wins and entries per season and constructor: the sum of what every batch so far brought."""
+    total = (m.spark.read.parquet(os.path.join(folder, "points")).groupBy("season", "constructor_ref")
+             .agg(F.sum("points").cast(POINTS).alias("total_points"), F.sum("wins").alias("wins"), F.sum("entries").alias("entries")))
+    return (total.join(m.constructor_names, "constructor_ref", "left")
+            .select("season", "constructor_ref", "constructor_name", "total_points", "wins", "entries"))

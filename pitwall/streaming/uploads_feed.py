@@ -1,69 +1,34 @@
-"""Streaming validation of driver upload files.
+"""Registration of driver upload files as they arrive.
 
 Upload files arrive whole and in increasing batch_id order.  Every
-micro-batch is decided with the same rules as the batch job, against the
-loaded drivers plus every driver accepted from earlier files (read back from
-the accepted-drivers table this job maintains).  Outputs are written per
-micro-batch (`epoch=<batch id>`, overwrite), so a replayed batch replaces
-its own earlier attempt and never sees itself as "existing".
+micro-batch goes through the batch job's registration, against the loaded
+drivers plus everyone registered from earlier files.  Registered files are
+skipped, so a replayed batch adds nothing twice.
 """
 
 from __future__ import annotations
 
-import os
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.accounts import TYPE_DRIVER
 from pitwall.plans.model import Model
-from pitwall.plans.uploads import (DECISION_COLUMNS, LOGIN_SUFFIX, accepted_drivers, decide_uploads,
-                                   prepare_uploads, upload_summaries)
+from pitwall.plans.registration import register_uploads, registered
+from pitwall.plans.uploads import DECISION_COLUMNS
 
 
 def start_upload_stream(m: Model, stream: DataFrame, out_path: str, checkpoint: str,
                         as_of: date | None = None, available_now: bool = True) -> StreamingQuery:
-    """Decide each arriving upload file; keep decisions, accepted drivers and per-file summaries."""
-    spark = m.spark
-    as_of = m.as_of(as_of)  # a date or yyyy-MM-dd text
-    n = m.countries.agg(F.count("*").alias("n_countries"))
-    accepted_path = os.path.join(out_path, "accepted")
+    """Keep the registration tables under `out_path` in step with the arriving files."""
+    def register(batch: DataFrame, batch_id: int) -> None:
+        register_uploads(m, out_path, as_of, uploads=batch)
 
-    def previously_accepted(batch_id: int) -> DataFrame | None:
-        try:
-            done = spark.read.parquet(accepted_path)
-        except AnalysisException:
-            return None
-        return done.filter(F.col("epoch") < batch_id).drop("epoch")
-
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        existing = m.drivers
-        earlier = previously_accepted(batch_id)
-        if earlier is not None:
-            existing = existing.unionByName(earlier)
-        d = decide_uploads(prepare_uploads(batch, n, as_of), existing).persist()
-        try:
-            d.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(
-                os.path.join(out_path, "decisions", f"epoch={batch_id}"))
-            accepted_drivers(d, m.countries).write.mode("overwrite").parquet(
-                os.path.join(accepted_path, f"epoch={batch_id}"))
-            upload_summaries(d).write.mode("overwrite").parquet(
-                os.path.join(out_path, "summaries", f"epoch={batch_id}"))
-            # Login of every inserted driver, for the account table's upsert.
-            (d.filter(F.col("status") == "inserted")
-             .select(F.concat(F.col("driver_ref"), F.lit(LOGIN_SUFFIX)).alias("login"),
-                     F.lit(TYPE_DRIVER).alias("account_type"), F.col("driver_ref").alias("owner_ref"))
-             .write.mode("overwrite").parquet(os.path.join(out_path, "account_changes", f"epoch={batch_id}")))
-        finally:
-            d.unpersist()
-
-    w = stream.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(register).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def read_decisions(m: Model, out_path: str) -> DataFrame:
-    return m.spark.read.parquet(os.path.join(out_path, "decisions")).select(*DECISION_COLUMNS)
+    """Every upload row registered so far: inserted, or rejected with its first failing reason."""
+    return registered(m.spark, out_path, "decisions").select(*DECISION_COLUMNS)

@@ -16,7 +16,7 @@ from pitwall.plans.loads import load_results
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 from pitwall.streaming.access_log import start_access_log
-from pitwall.streaming.results_feed import read_fact, start_results_ingest, start_season_points
+from pitwall.streaming.results_feed import read_fact, read_season_points, start_results_ingest, start_season_points
 
 T = dt.datetime
 
@@ -31,7 +31,10 @@ def feed_rows():
          (2, "D2 ", "c2", "1", "1", "1", "10,5", "70", "Finished", T(1990, 3, 1, 9)),
          (9, "d1", "c1", "1", "1", "1", "25", "70", "Finished", T(1990, 3, 2, 9))],        # unknown race
         [(1, "d3", "c1", "5", "5", "5", "2", "49", "Finished", T(2001, 1, 1, 0)),         # years late
-         (2, "d1", "c2", "4", "4", "4", "3", "70", " ", T(2001, 1, 2, 0))],                # blank status
+         (2, "d1", "c2", "4", "4", "4", "3", "70", " ", T(2001, 1, 2, 0)),                # blank status
+         (1, "d1", "c1", "1", "1", "1", "9", "50", "Finished", T(1955, 6, 1, 12)),        # redelivered in a later batch
+         (9, "d1", "c1", "1", "1", "1", "25", "70", "Finished", T(1990, 3, 2, 9))],
+        [(2, "d3", "c1", "6", "6", "6", "1", "69", "Finished", T(1990, 3, 1, 7))],        # arrives long behind newer rows
     ]
 
 
@@ -76,7 +79,7 @@ def test_season_points_stream_equals_batch(spark, model):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     table = os.path.join(out, "board")
     run_legs(spark, lambda s: start_season_points(model, s, table, ckpt))
-    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    got = sorted(map(tuple, read_season_points(model, table).collect()))
     want = sorted(map(tuple, reports.constructor_points_by_season.build(model).collect()))
     assert got == want and len(want) == 4
 
@@ -87,7 +90,7 @@ def test_results_ingest_equals_full_load(spark, model):
     run_legs(spark, lambda s: start_results_ingest(model, s, fact, quarantine, ckpt))
     got = sorted(map(tuple, read_fact(spark, fact).collect()), key=repr)
     want = sorted(map(tuple, load_results.build(model).collect()), key=repr)
-    assert got == want and len(want) == 5
+    assert got == want and len(want) == 6
     reasons = sorted(r.failed_reference for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["race", "status"]
 

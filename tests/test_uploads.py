@@ -101,7 +101,8 @@ def test_accepted_rows_feed_drivers_links_accounts(model, spark):
     assert constructor_links(d).count() == acc.count()
     summary = {r.batch_id: r for r in upload_summaries(d).collect()}
     assert (summary[2].total, summary[2].inserted, summary[2].rejected) == (4, 2, 2)
-    assert summary[2].rejected_by_reason == {"duplicate_ref": 1, "duplicate_name": 1}
+    assert summary[2].inserted_refs == ["ref1", "ref2"]
+    assert [tuple(r) for r in summary[2].failed] == [(2, "ref1", "duplicate_ref"), (4, "again", "duplicate_name")]
     accounts = derive_accounts(spark, model.constructors, model.drivers)
     after, rejected = sync_accounts(accounts, acc.select("driver_ref"))
     assert rejected.count() == 0

@@ -4,12 +4,13 @@
     python -m pitwall <job> <folder> [--out PATH] [--param name=value ...] [--show N]
 
 Without --out the first rows are shown; with it the result is written as
-Parquet (replaced whole).  Parameters are passed to the job by name.
+Parquet (replaced whole); jobs that build a base write it there.  Parameters are passed to the job by name.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pitwall.plans import accounts, base, comparisons, loads, lookups, qualifying, quality, registration, reports, uploads, views
@@ -22,9 +23,18 @@ def jobs() -> dict:
             if callable(fn) and hasattr(fn, "build"):
                 out[name] = fn
     out["build_base"] = base.build_base
+    out["load_source_files"] = base.load_source_files
     return out
 
 
+def parameters(job, given: list[str]) -> dict:
+    """`name=value` texts as arguments of the job; numbers where its default is one."""
+    known = inspect.signature(job).parameters
+    values = dict(text.split("=", 1) for text in given)
+    return {k: type(known[k].default)(v) if k in known and isinstance(known[k].default, (int, float)) else v
+            for k, v in values.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="pitwall")
     p.add_argument("job")
@@ -44,9 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     from pitwall.session import build_session
 
     spark = build_session(app=f"pitwall-{a.job}")
-    params = dict(kv.split("=", 1) for kv in a.param)
-    df = table[a.job](spark, a.folder, **params)
-    if a.out:
+    job = table[a.job]
+    params = parameters(job, a.param)
+    writes = "out" in inspect.signature(job).parameters  # the job writes its tables itself
+    if a.out and writes:
+        params["out"] = a.out
+    df = job(spark, a.folder, **params)
+    if a.out and not writes:
         df.write.mode("overwrite").parquet(a.out)
     else:
         df.show(a.show, truncate=False)

@@ -15,12 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.lineage import cut_lineage
 from pitwall.plans import conform
-from pitwall.plans.loads import (dropped_reference_counts, orphan_standings_by_kind,
-                                 races_dropped_unknown_circuit, write_table)
+from pitwall.plans.loads import count_failures, orphan_standings_by_kind, races_dropped_unknown_circuit, write_table
 from pitwall.plans.model import Model
+from pitwall.plans.qualifying import load_qualifying
 from pitwall.plans.quality import mojibake_repair, null_reference_metrics, row_count_metrics
 from pitwall.session import work_dir
+from pitwall.sources.staged import StagedFiles
 
 
 def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
@@ -52,6 +54,12 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
             for f in [pool.submit(write, *job) for job in jobs]:
                 f.result()
 
+    # One pass over the feed serves the rows kept and the counts of rows dropped.
+    marked = cut_lineage(conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()),
+                                                       m.races.select("race_id", "season"), m.driver_refs,
+                                                       m.constructor_refs), "results-marked")
+    kept = marked.filter("failed_reference is null").select(*conform.RESULT_COLUMNS, "season")
+    language_names, language_codes = conform.load_languages(m.raw("languages"))
     standings = m.standings.withColumn("standing_id", conform.standing_id())
     wave(("metrics_before", row_count_metrics.build(m)),
          ("countries", m.countries, (), "countries"),
@@ -63,8 +71,12 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
          ("drivers", m.drivers, (), "drivers"),
          ("races", m.races, ("season",)),
          ("races_dropped", races_dropped_unknown_circuit.build(m)),
-         ("results", m.entries.select(*conform.RESULT_COLUMNS, "season"), ("season",)),
-         ("results_dropped", dropped_reference_counts(m)),
+         ("results", kept, ("season",)),
+         ("results_dropped", count_failures(marked)),
+         ("languages", language_names),
+         ("language_codes", language_codes),
+         ("feature_codes", conform.load_feature_codes(m.raw("feature_codes"))),
+         ("qualifying", load_qualifying.build(m)),
          ("standings", standings),
          ("orphan_standings", orphan_standings_by_kind.build(m)),
          ("cities_conformed", m.cities, (), "cities"))
@@ -81,9 +93,10 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
          ("cities", m.cities_final),
          ("null_reference_metrics", null_reference_metrics.build(m)))
     after = spark.createDataFrame([(counts["countries"], counts["drivers"], counts["constructors"],
-                                    counts["cities"], counts["airports"], counts["circuits"])],
+                                    counts["cities"], counts["airports"], counts["circuits"], counts["city_dedup_map"])],
                                   "countries_after long, drivers_after long, constructors_after long, "
-                                  "cities_after long, airports_after long, circuits_after long")
+                                  "cities_after long, airports_after long, circuits_after long, "
+                                  "city_duplicates_treated long")
     write("metrics_after", after)
     return spark.createDataFrame(sorted(counts.items()), "table string, rows bigint")
 
@@ -93,3 +106,17 @@ def build_base(spark, folder: str, out: str | None = None) -> DataFrame:
     m = Model.from_folder(spark, folder)
     return build_all(m, out or work_dir(spark, "base"))
 
+
+#: The tables of the base that hold delivered data, as opposed to metrics, maps and steps between.
+BASE_TABLES = ("countries", "time_zones", "languages", "feature_codes", "cities", "airports", "circuits", "constructors",
+               "drivers", "seasons", "status", "races", "results", "qualifying", "standings")
+
+
+def load_source_files(spark, folder: str, out: str | None = None, more: dict[str, list[str]] | None = None,
+                      nationalities: DataFrame | None = None) -> DataFrame:
+    """Build the base from the delivered comma- and tab-separated files under `folder`; returns the rows of each table.
+
+    `more` and `nationalities` are those of `StagedFiles`.
+    """
+    written = build_all(Model(spark, StagedFiles(spark, folder, more, nationalities)), out or work_dir(spark, "base"))
+    return written.filter(F.col("table").isin(*BASE_TABLES)).select(F.col("table").alias("table_name"), F.col("rows").alias("row_count"))

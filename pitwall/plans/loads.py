@@ -160,7 +160,13 @@ def count_failures(marked: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one conformed table as Parquet, replacing it whole."""
+    """Write one conformed table as Parquet, replacing it whole.
+
+    Rows of a partitioned table are brought together by partition first, so the
+    number of files follows the data; Spark splits large partitions again.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -52,7 +52,9 @@ STAGED_SCHEMAS = {
     "constructor_standings": text_schema("season", "round", "constructor_id", "position", "points", "wins"),
 }
 
-# File name and layout of each staged file: (file, delimiter, has header).
+# File name and layout of each staged file: (file, delimiter, has header).  Files in ONE_LINE have no free
+# text, so a row is a line and Spark can split them; in the others a quoted field may hold line breaks.
+ONE_LINE = frozenset({"results", "qualifying", "driver_standings", "constructor_standings"})
 STAGED_FILES = {
     "countries": ("countries.csv", ",", True),
     "time_zones": ("timeZones.tsv", "\t", True),
@@ -70,29 +72,53 @@ STAGED_FILES = {
     "constructor_standings": ("constructor_standings.csv", ",", True),
 }
 
+# Country of each nationality that drivers and constructors name, for deliveries without such a table.
+NATIONALITIES = {
+    "american": "US", "argentine": "AR", "argentinian": "AR", "australian": "AU", "austrian": "AT", "belgian": "BE",
+    "brazilian": "BR", "british": "GB", "canadian": "CA", "chilean": "CL", "chinese": "CN", "colombian": "CO",
+    "czech": "CZ", "danish": "DK", "dutch": "NL", "east german": "DE", "emirati": "AE", "finnish": "FI", "french": "FR",
+    "german": "DE", "hong kong": "HK", "hungarian": "HU", "indian": "IN", "indonesian": "ID", "irish": "IE",
+    "italian": "IT", "japanese": "JP", "liechtensteiner": "LI", "malaysian": "MY", "mexican": "MX", "monegasque": "MC",
+    "new zealander": "NZ", "polish": "PL", "portuguese": "PT", "rhodesian": "ZW", "romanian": "RO", "russian": "RU",
+    "south african": "ZA", "spanish": "ES", "swedish": "SE", "swiss": "CH", "thai": "TH", "uruguayan": "UY",
+    "venezuelan": "VE",
+}
+
 
 def read_staged(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                header: bool = True) -> DataFrame:
-    """All-text read of one delimited file, columns bound by position."""
+                header: bool = True, multi_line: bool = True) -> DataFrame:
+    """All-text read of one delimited file, columns bound by position; a row with more or fewer fields is an error."""
     return (spark.read.schema(schema)
             .option("header", header).option("enforceSchema", True)
             .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("mode", "FAILFAST")
+            .option("multiLine", multi_line).option("mode", "FAILFAST").option("columnPruning", False)
             .csv(path))
 
 
 class StagedFiles(TableSource):
-    """Raw tables read from the staged files of one folder."""
+    """Raw tables read from the staged files of one folder.
+
+    `more` names columns that a delivery adds behind the usual ones of a file,
+    such as `{"results": ["received_at"]}`.  `nationalities` (nationality,
+    country_code) replaces the built-in table.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, more: dict[str, list[str]] | None = None,
+                 nationalities: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
+        self.more = more or {}
+        self.nationalities = nationalities
 
     def staged(self, key: str) -> DataFrame:
         fname, sep, header = STAGED_FILES[key]
-        return read_staged(self.spark, os.path.join(self.folder, fname), STAGED_SCHEMAS[key], sep, header)
+        schema = text_schema(*STAGED_SCHEMAS[key].names, *self.more.get(key, []))
+        return read_staged(self.spark, os.path.join(self.folder, fname), schema, sep, header, key not in ONE_LINE)
 
     def table(self, name: str) -> DataFrame:
+        if name == "nationality_map":
+            return self.nationalities if self.nationalities is not None else self.spark.createDataFrame(
+                list(NATIONALITIES.items()), "nationality string, country_code string")
         if name == "standings":
             d = self.staged("driver_standings").withColumnRenamed("driver_id", "entity_id")
             c = self.staged("constructor_standings").withColumnRenamed("constructor_id", "entity_id")
@@ -118,9 +144,12 @@ class StagedFiles(TableSource):
         if name == "races":
             return (df.withColumn("race_id", safe_bigint("race_id"))
                     .withColumn("season", safe_int("season")).withColumn("round", safe_int("round")))
+        if name == "qualifying":
+            return df.withColumn("race_id", safe_bigint("race_id"))
         if name == "results":
+            arrival = F.col("received_at") if "received_at" in df.columns else F.lit(None)
             return (df.withColumn("race_id", safe_bigint("race_id"))
-                    .withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+                    .withColumn("received_at", arrival.try_cast("timestamp_ntz")))
         return df
 
 
@@ -141,13 +170,14 @@ def read_upload(spark: SparkSession, path: str, batch_id: int, constructor_ref:
 
     Cells are trimmed and blank lines skipped by the CSV reader.  A file
     lacking a required column (an empty file lacks them all) is rejected
-    whole with a ValueError naming the missing columns.  `row_no` is the
+    whole with a ValueError naming the missing columns, and reading one whose
+    rows have more or fewer fields than its header fails.  `row_no` is the
     data line order within the file (read in a single partition: one upload
     is one small file).
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
            .option("multiLine", True).option("ignoreLeadingWhiteSpace", True)
-           .option("ignoreTrailingWhiteSpace", True).csv(path))
+           .option("ignoreTrailingWhiteSpace", True).option("mode", "FAILFAST").option("columnPruning", False).csv(path))
     cols = [normalise_header(c) for c in raw.columns]
     missing = [c for c in UPLOAD_COLUMNS if c not in cols]
     if missing:

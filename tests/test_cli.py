@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pitwall.__main__ import jobs, main
+from pitwall.__main__ import jobs, main, parameters
 from tests.conftest import data_root
 
 
@@ -18,3 +18,14 @@ def test_run_one_job_to_parquet(spark, tmp_path):
     out = str(tmp_path / "races_total")
     assert main(["races_total", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).first()["races"] > 0
+
+
+def test_numbers_reach_a_job_as_numbers():
+    assert parameters(jobs()["airports_near_city"], ["radius_m=5000", "pattern=A%"]) == {"radius_m": 5000.0, "pattern": "A%"}
+
+
+def test_a_base_is_written_where_it_is_asked_for(spark, tmp_path):
+    out = str(tmp_path / "base")
+    assert main(["build_base", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0
+    seasons = [f for f in os.listdir(f"{out}/results") if f.startswith("season=")]
+    assert seasons and all(len([f for f in os.listdir(f"{out}/results/{s}") if f.endswith(".parquet")]) == 1 for s in seasons)

@@ -38,14 +38,8 @@ def staged(spark):
     for name, text in FILES.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write(text)
-    src = StagedFiles(spark, folder)
     nat = spark.createDataFrame(NATIONALITY, "nationality string, country_code string")
-
-    class WithMap(StagedFiles):
-        def table(self, name):
-            return nat if name == "nationality_map" else src.table(name)
-
-    return Model(spark, WithMap(spark, folder))
+    return Model(spark, StagedFiles(spark, folder, nationalities=nat))
 
 
 def test_staged_files_conform(staged):
@@ -63,6 +57,28 @@ def test_staged_files_conform(staged):
     assert [(r.constructor_ref, float(r.total_points)) for r in board] == [("team_a", 25.0)]
 
 
+def test_tab_separated_files_and_built_in_nationalities(spark, tmp_path):
+    (tmp_path / "timeZones.tsv").write_text('CountryCode\tTimeZoneId\tGMT\tDST\tRaw\nNA\tAfrica/Windhoek\t2.0\t2,5\t\n', encoding="utf-8")
+    (tmp_path / "featureCodes_en.tsv").write_text('P.PPL\tpopulated, place\t"a ""town"" or\nvillage"\nnull\tnot available\t\n', encoding="utf-8")
+    source = StagedFiles(spark, str(tmp_path))
+    assert tuple(source.table("time_zones").first()) == ("NA", "Africa/Windhoek", "2.0", "2,5", None)
+    assert [tuple(r) for r in source.table("feature_codes").collect()] == [
+        ("P.PPL", "populated, place", 'a "town" or\nvillage'), ("null", "not available", None)]
+    assert source.table("nationality_map").filter("nationality = 'brazilian'").first().country_code == "BR"
+
+
+@pytest.mark.parametrize("row", ["1,d1,team_a", "1,d1,team_a,1,1,1,25,50,Finished,more"])
+def test_rows_that_do_not_fit_fail(spark, tmp_path, row):
+    (tmp_path / "results.csv").write_text(FILES["results.csv"] + row + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        StagedFiles(spark, str(tmp_path)).table("results").select("race_id").collect()
+    upload = tmp_path / "up.csv"
+    upload.write_text("driver_ref,given_name,family_name,date_of_birth,country_id\nx1,Ana,Lee,1990-01-01,1\n"
+                      + ",".join(["x"] * (3 if row.endswith("a") else 6)) + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        read_upload(spark, str(upload), batch_id=1, constructor_ref="team_a").select("driver_ref").collect()
+
+
 def test_upload_file_header_and_rows(spark):
     folder = tempfile.mkdtemp(prefix="pitwall-upload-")
     path = os.path.join(folder, "up.csv")

@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m pitwall list
-    python -m pitwall <job> <folder> [--out PATH] [--param name=value ...] [--show N]
+    python -m pitwall <job> <folder> [--out PATH [--json]] [--param name=value ...] [--show N]
 
 Without --out the first rows are shown; with it the result is written as
 Parquet (replaced whole); jobs that build a base write it there.  Parameters are passed to the job by name.
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("job")
     p.add_argument("folder", nargs="?")
     p.add_argument("--out")
+    p.add_argument("--json", action="store_true", help="write --out as JSON, one object a row, instead of Parquet")
     p.add_argument("--param", action="append", default=[])
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         params["out"] = a.out
     df = job(spark, a.folder, **params)
     if a.out and not writes:
-        df.write.mode("overwrite").parquet(a.out)
+        (reports.write_document if a.json else views.write_snapshot)(df, a.out)
     else:
         df.show(a.show, truncate=False)
     return 0

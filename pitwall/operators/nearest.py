@@ -4,21 +4,21 @@
 with every point of its group, which is quadratic in a large country.  This
 operator searches rings of growing size instead:
 
-round i uses a square grid of cell size g_i = g_0 * growth**i (planar degrees);
-every unresolved probe looks at the 3 x 3 cells around it, keeps points of
-its group at planar distance <= g_i and, if any, takes the best of them.
-Any point farther than g_i is farther than all of those, so the choice is
-exact; probes without a hit move on to the next, coarser round.  Groups
-whose probes x located points stay within `direct_pairs` skip the rings and
-are compared pairwise in a single join (bounded work per group).  Each round
+every group has a square grid whose cells hold a few of its points; every
+unresolved probe looks at the 3 x 3 cells around it, keeps points of its group
+no farther than one cell's size and, if any, takes the best of them.  Any
+point farther away is farther than all of those, so the choice is exact;
+probes without a hit move on to the next round with larger cells.  Each round
 is one equi-join on (group keys, cell) plus a min-aggregate (partial
 aggregation, so a hot probe or group never lands whole in one task), and
-the unresolved set is checkpointed between rounds to keep the plan short.
+the unresolved set is written between rounds to keep the plan short.
 Distances are planar squared degree differences, as the ranking rule asks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,82 +28,52 @@ from pitwall.operators.lineage import cut_lineage
 _MAX_SPAN = 403.0
 
 
-def _cells(x, y, g):
-    return F.floor(x / F.lit(g)).cast("long"), F.floor(y / F.lit(g)).cast("long")
-
-
 def nearest_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str, str]],
                      probe_id: str, probe_x: str, probe_y: str,
                      point_id: str, point_x: str, point_y: str, point_rank: list[str],
-                     first_cell: float = 0.25, growth: float = 4.0,
-                     direct_pairs: int = 5_000_000) -> DataFrame:
+                     per_cell: int = 4, growth: float = 4.0) -> DataFrame:
     """(probe_id, point_id, distance2) of the nearest point sharing the group keys.
 
     Ties on distance are broken by `point_rank` (ascending columns of the
     points frame), then by the point id.  Probes or points with a null
     coordinate take no part; probes whose group has no located point are
-    absent from the output.
+    absent from the output.  First cells hold about `per_cell` points.
     """
-    pk = [a for a, _ in keys]
-    qk = [b for _, b in keys]
     gk = [f"__g{i}" for i in range(len(keys))]
+    # Of points at one place only the best can be chosen.
     located = (points.filter(F.col(point_x).isNotNull() & F.col(point_y).isNotNull())
-               .select(*[F.col(b).alias(f"__g{i}") for i, b in enumerate(qk)],
-                       F.col(point_x).cast("double").alias("__qx"), F.col(point_y).cast("double").alias("__qy"),
-                       F.struct(*[F.col(c) for c in point_rank], F.col(point_id)).alias("__rank"),
-                       F.col(point_id).alias("__qid")))
+               .groupBy(*[F.col(b).alias(g) for g, (_, b) in zip(gk, keys, strict=True)],
+                        F.col(point_x).cast("double").alias("__qx"), F.col(point_y).cast("double").alias("__qy"))
+               .agg(F.min(F.struct(*[F.col(c) for c in point_rank], F.col(point_id).alias("__qid"))).alias("__rank")))
     located_probes = (probes.filter(F.col(probe_x).isNotNull() & F.col(probe_y).isNotNull())
-                      .select(F.col(probe_id).alias("__pid"), *[F.col(a).alias(f"__g{i}") for i, a in enumerate(pk)],
-                              F.col(probe_x).cast("double").alias("__px"),
-                              F.col(probe_y).cast("double").alias("__py")))
-    # Pairs a direct comparison would emit per group: probes x located points.
-    sizes = (located.groupBy(*gk).agg(F.count(F.lit(1)).alias("__np"))
-             .join(located_probes.groupBy(*gk).agg(F.count(F.lit(1)).alias("__nq")), gk, "inner")
-             .select(*gk, (F.col("__np") * F.col("__nq")).alias("__pairs")))
-    # Probes with their group's pair count: small (one row per probe), written
-    # once so the path decision and the direct join do not recompute it.
-    sized = cut_lineage(located_probes.join(sizes, gk, "inner"), "nearest-sized")
-    d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
-    # Groups with few pairs: compare every probe with every located point of its group at once.
-    direct = (sized.filter(F.col("__pairs") <= direct_pairs).drop("__pairs").join(located, gk, "inner")
-              .withColumn("__d2", d2).groupBy("__pid").agg(F.min(F.struct("__d2", "__rank", "__qid")).alias("__b")))
-    large = sized.filter(F.col("__pairs") > direct_pairs).drop("__pairs")
-    if large.isEmpty():
-        return _finish(direct, probe_id, point_id)
-    # Probes of large groups: search rings of growing size.
-    pts = cut_lineage(located.join(large.select(*gk).distinct(), gk, "left_semi"), "nearest-points")
-    todo = cut_lineage(large, "nearest-probes")
-    found = []
-    g = first_cell
-    while not todo.isEmpty():
-        cx, cy = _cells(F.col("__px"), F.col("__py"), g)
-        near = F.sequence(F.lit(-1), F.lit(1))
-        probe_cells = (todo.withColumn("__cx", F.explode(F.transform(near, lambda d: cx + d)))
-                       .withColumn("__cy", F.explode(F.transform(near, lambda d: cy + d))))
-        qx, qy = _cells(F.col("__qx"), F.col("__qy"), g)
-        point_cells = pts.withColumn("__cx", qx).withColumn("__cy", qy)
-        best = (probe_cells.join(point_cells, gk + ["__cx", "__cy"], "inner")
-                .withColumn("__d2", d2)
-                .filter(F.col("__d2") <= F.lit(g * g))
-                .groupBy("__pid")
-                .agg(F.min(F.struct("__d2", "__rank", "__qid")).alias("__best")))
+                      .select(F.col(probe_id).alias("__pid"), *[F.col(a).alias(g) for g, (a, _) in zip(gk, keys, strict=True)],
+                              F.col(probe_x).cast("double").alias("__px"), F.col(probe_y).cast("double").alias("__py")))
+    located = located.join(located_probes.select(*gk), gk, "left_semi")
+    # A group with no more points than 3 x 3 cells hold is a single cell.
+    extent = F.greatest(F.max("__qx") - F.min("__qx"), F.max("__qy") - F.min("__qy"))
+    cell = F.when((F.count("*") > 9 * per_cell) & (extent > 0), extent * F.sqrt(per_cell / F.count("*"))).otherwise(_MAX_SPAN)
+    grids = located.groupBy(*gk).agg(cell.alias("__size"))
+    points = cut_lineage(located.join(grids, gk), "nearest-points")
+    todo = cut_lineage(located_probes.join(grids, gk), "nearest-probes")
+    found, scale = [], 1.0
+    while not found or not todo.isEmpty():
+        size = F.least(F.col("__size") * scale, F.lit(_MAX_SPAN))
+        at = lambda x: F.floor(F.col(x) / size).cast("long")
+        around = lambda x: F.explode(F.sequence(at(x) - 1, at(x) + 1))
+        d2 = F.pow(F.col("__qx") - F.col("__px"), 2) + F.pow(F.col("__qy") - F.col("__py"), 2)
+        best = (todo.withColumn("__cx", around("__px")).withColumn("__cy", around("__py"))
+                .join(points.withColumn("__cx", at("__qx")).withColumn("__cy", at("__qy")).drop("__size"), [*gk, "__cx", "__cy"])
+                .withColumn("__d2", d2).filter(F.col("__d2") <= size * size)
+                .groupBy("__pid", *gk).agg(F.min(F.struct("__d2", "__rank")).alias("__best")))
         # One table per round: every unresolved probe with its best hit, if any.
-        step = cut_lineage(todo.join(best, "__pid", "left"), "nearest-round")
-        found.append(step.filter(F.col("__best").isNotNull()).select("__pid", F.col("__best").alias("__b")))
-        if g >= _MAX_SPAN:
-            break
-        todo = step.filter(F.col("__best").isNull()).drop("__best")
-        g *= growth
-    out = direct
-    for f in found:
-        out = out.unionByName(f)
-    # A probe present in several groups may have a hit on both paths: keep its best.
-    return _finish(out.groupBy("__pid").agg(F.min("__b").alias("__b")), probe_id, point_id)
-
-
-def _finish(best: DataFrame, probe_id: str, point_id: str) -> DataFrame:
-    return best.select(F.col("__pid").alias(probe_id), F.col("__b.__qid").alias(point_id),
-                       F.col("__b.__d2").alias("distance2"))
+        step = cut_lineage(todo.join(best, ["__pid", *gk], "left"), "nearest-round")
+        found.append(step.filter("__best is not null").select("__pid", "__best"))
+        todo = step.filter(F.col("__best").isNull() & (F.col("__size") * scale < _MAX_SPAN)).drop("__best")
+        scale *= growth
+    # A probe may stand in several groups: the best over all of them.
+    return (reduce(DataFrame.unionByName, found).groupBy("__pid").agg(F.min("__best").alias("__best"))
+            .select(F.col("__pid").alias(probe_id), F.col("__best.__rank.__qid").alias(point_id),
+                    F.col("__best.__d2").alias("distance2")))
 
 
 def best_in_group(probes: DataFrame, points: DataFrame, *, keys: list[tuple[str, str]], probe_id: str,

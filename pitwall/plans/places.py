@@ -107,8 +107,7 @@ def load_circuits_matched(circuits: DataFrame, cities: DataFrame, countries: Dat
     keys = [("__country_code", "country_code"), ("__key", "__key")]
     rank = ["__pop_null", "__pop_neg"]
     near = nearest_in_group(probes, pts, keys=keys, probe_id="__probe", probe_x="__x", probe_y="__y",
-                            point_id="geoname_id", point_x="longitude", point_y="latitude", point_rank=rank,
-                            first_cell=1.0)
+                            point_id="geoname_id", point_x="longitude", point_y="latitude", point_rank=rank)
     any_ = best_in_group(probes, pts, keys=keys, probe_id="__probe", point_id="geoname_id", point_rank=rank)
     found = (near.select("__probe", F.lit("near").alias("__how"), "geoname_id")
              .unionByName(any_.select("__probe", F.lit("any").alias("__how"), "geoname_id"))

@@ -8,6 +8,8 @@ aggregate per check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,69 +87,41 @@ def null_reference_metrics(m) -> DataFrame:
 
 # ---------------------------------------------------------------- constraint reports
 
-def _keys(df: DataFrame, col, name: str) -> DataFrame:
-    """Distinct single-column key set with a marker column `name`."""
-    return df.select(col.alias(f"__{name}")).distinct().withColumn(name, F.lit(True))
-
-
-def _flagged(df: DataFrame, key, keys: DataFrame, name: str) -> DataFrame:
-    """Left-join a marker: True when `key` occurs in `keys` (never multiplies rows)."""
-    return df.join(keys, key == keys[f"__{name}"], "left").drop(f"__{name}")
-
-
-def _orphans(key, flag: str):
-    return F.count_if(key.isNotNull() & F.col(flag).isNull())
-
-
 @query
 def fk_orphan_report(m) -> DataFrame:
-    """Rows whose reference resolves to nothing, per relation (zeros included)."""
-    races = _keys(m.raw("races"), F.col("race_id"), "r")
-    drivers = _keys(m.raw("drivers"), norm_key("driver_id"), "d")
-    cons = _keys(m.raw("constructors"), norm_key("constructor_id"), "c")
-    circuits = _keys(m.raw("circuits"), norm_key("circuit_id"), "ci")
-    codes = _keys(m.raw("countries"), F.col("code"), "cc")
-    zones = _keys(m.raw("time_zones"), F.col("time_zone_id"), "tz")
-    names = _keys(m.raw("countries"), F.trim("name"), "cn")
-    nats = _keys(m.raw("nationality_map"), F.lower(F.trim("nationality")), "n")
-
-    res = m.raw("results").select("race_id", norm_key("driver_id").alias("dk"), norm_key("constructor_id").alias("ck"))
-    res = _flagged(_flagged(_flagged(res, F.col("race_id"), races, "r"), F.col("dk"), drivers, "d"),
-                   F.col("ck"), cons, "c")
-    r1 = res.agg(_orphans(F.col("race_id"), "r").alias("results_race"),
-                 _orphans(F.col("dk"), "d").alias("results_driver"),
-                 _orphans(F.col("ck"), "c").alias("results_constructor"))
-    rc = _flagged(m.raw("races").select(norm_key("circuit_id").alias("k")), F.col("k"), circuits, "ci")
-    r2 = rc.agg(_orphans(F.col("k"), "ci").alias("races_circuit"))
-    st = m.raw("standings").select("kind", norm_key("entity_id").alias("k"))
-    st = _flagged(_flagged(st, F.col("k"), drivers, "d"), F.col("k"), cons, "c")
-    r3 = st.agg(F.count_if((F.col("kind") == "driver") & F.col("k").isNotNull() & F.col("d").isNull())
-                .alias("standings_driver"),
-                F.count_if((F.col("kind") == "constructor") & F.col("k").isNotNull() & F.col("c").isNull())
-                .alias("standings_constructor"))
-    ci = m.raw("cities").select("country_code", "time_zone")
-    ci = _flagged(_flagged(ci, F.col("country_code"), F.broadcast(codes), "cc"), F.col("time_zone"),
-                  F.broadcast(zones), "tz")
-    r4 = ci.agg(_orphans(F.col("country_code"), "cc").alias("cities_country"),
-                _orphans(F.col("time_zone"), "tz").alias("cities_time_zone"))
-    ap = _flagged(m.raw("airports").select(F.trim("iso_country").alias("k")), F.col("k"), F.broadcast(codes), "cc")
-    r5 = ap.agg(_orphans(F.col("k"), "cc").alias("airports_country"))
-    cc = _flagged(m.raw("circuits").select(F.trim("country").alias("k")), F.col("k"), F.broadcast(names), "cn")
-    r6 = cc.agg(_orphans(F.col("k"), "cn").alias("circuits_country"))
-    dn = _flagged(m.raw("drivers").select(F.lower(F.trim("nationality")).alias("k")), F.col("k"),
-                  F.broadcast(nats), "n")
-    r7 = dn.agg(_orphans(F.col("k"), "n").alias("drivers_nationality"))
-    cn = _flagged(m.raw("constructors").select(F.lower(F.trim("nationality")).alias("k")), F.col("k"),
-                  F.broadcast(nats), "n")
-    r8 = cn.agg(_orphans(F.col("k"), "n").alias("constructors_nationality"))
-    row = r1
-    for r in (r2, r3, r4, r5, r6, r7, r8):
-        row = row.crossJoin(r)
-    rels = ["results_race", "results_driver", "results_constructor", "races_circuit", "standings_driver",
-            "standings_constructor", "cities_country", "cities_time_zone", "airports_country",
-            "circuits_country", "drivers_nationality", "constructors_nationality"]
-    stack = ", ".join(f"'{r}', cast({r} as bigint)" for r in rels)
-    return row.select(F.expr(f"stack({len(rels)}, {stack}) as (relation, orphan_rows)"))
+    """Rows whose reference resolves to nothing, per relation (zeros included).
+
+    References are counted per value before they are looked up, so a value
+    that a large share of rows names is one row in the join.
+    """
+    nationality = F.lower(F.trim("nationality"))
+    entity = lambda kind: F.when(F.col("kind") == kind, norm_key("entity_id"))
+    # Table -> relation -> (reference, table it names, key there).
+    relations = {
+        "results": {"results_race": (F.col("race_id"), "races", F.col("race_id")),
+                    "results_driver": (norm_key("driver_id"), "drivers", norm_key("driver_id")),
+                    "results_constructor": (norm_key("constructor_id"), "constructors", norm_key("constructor_id"))},
+        "races": {"races_circuit": (norm_key("circuit_id"), "circuits", norm_key("circuit_id"))},
+        "standings": {"standings_driver": (entity("driver"), "drivers", norm_key("driver_id")),
+                      "standings_constructor": (entity("constructor"), "constructors", norm_key("constructor_id"))},
+        "cities": {"cities_country": (F.col("country_code"), "countries", F.col("code")),
+                   "cities_time_zone": (F.col("time_zone"), "time_zones", F.col("time_zone_id"))},
+        "airports": {"airports_country": (F.trim("iso_country"), "countries", F.col("code"))},
+        "circuits": {"circuits_country": (F.trim("country"), "countries", F.trim("name"))},
+        "drivers": {"drivers_nationality": (nationality, "nationality_map", nationality)},
+        "constructors": {"constructors_nationality": (nationality, "nationality_map", nationality)},
+    }
+    pair = lambda relation, key: F.struct(F.lit(relation).alias("relation"), key.cast("string").alias("key"))
+    named = reduce(DataFrame.unionByName, [
+        m.raw(table).select(F.explode(F.array(*[pair(r, ref) for r, (ref, _, _) in refs.items()])).alias("p")).select("p.*")
+        for table, refs in relations.items()])
+    known = reduce(DataFrame.unionByName, [
+        m.raw(target).select(pair(r, key).alias("p")).select("p.*")
+        for refs in relations.values() for r, (_, target, key) in refs.items()])
+    orphans = (named.filter("key is not null").groupBy("relation", "key").agg(F.count("*").alias("n"))
+               .join(known, ["relation", "key"], "left_anti").groupBy("relation").agg(F.sum("n").alias("n")))
+    every = m.spark.createDataFrame([(r,) for refs in relations.values() for r in refs], "relation string")
+    return every.join(orphans, "relation", "left").select("relation", F.coalesce("n", F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 @query
@@ -266,7 +240,11 @@ def repair_names(circuits: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 @query
-def mojibake_repair(m) -> DataFrame:
-    """Circuits whose names held broken characters, before and after repair."""
-    fixes = m.spark.createDataFrame(list(CIRCUIT_NAME_FIXES.items()), "circuit_ref string, name string")
-    return repair_names(m.raw("circuits"), fixes).filter(F.col("method").isNotNull())
+def mojibake_repair(m, fixes: dict[str, str] | None = None) -> DataFrame:
+    """Circuits whose names held broken characters, before and after repair.
+
+    `fixes` gives the right name for circuit refs; by default CIRCUIT_NAME_FIXES.
+    """
+    fixes = CIRCUIT_NAME_FIXES if fixes is None else fixes
+    table = m.spark.createDataFrame(list(fixes.items()), "circuit_ref string, name string")
+    return repair_names(m.raw("circuits"), table).filter(F.col("method").isNotNull())

@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.query import query
-from pitwall.plans.views import latest_constructor_of, latest_entry_order
+from pitwall.plans.views import entry_recency, latest_team
 
 POINTS = "decimal(12,2)"
 
 
-def leaderboard_order(df: DataFrame, points: str = "total_points", name: str = "constructor_name") -> DataFrame:
-    """Presentation order of a leaderboard: points descending with nulls first, then name."""
-    return df.orderBy(F.col(points).desc_nulls_first(), F.col(name).asc_nulls_last())
-
-
 def _wins():
     return F.count_if(F.col("position_order") == 1).cast("bigint")
 
@@ -71,9 +66,8 @@ def constructor_points_by_season(m) -> DataFrame:
 def latest_constructor_points(m) -> DataFrame:
     """Points per constructor in the latest season.
 
-    Dashboards show it by points descending (nulls first), then name: see
-    `leaderboard_order`.  The order is presentation only, so the job itself
-    does not pay for a global sort.
+    Dashboards show it by points descending (nulls first), then name.  The
+    order is presentation only, so the job itself does not pay for a global sort.
     """
     agg = (_in_latest_season(m, m.entries).groupBy("season", "constructor_ref")
            .agg(F.sum("points").cast(POINTS).alias("total_points")))
@@ -84,11 +78,14 @@ def latest_constructor_points(m) -> DataFrame:
 @query
 def latest_driver_points(m) -> DataFrame:
     """Points per driver in the latest season, with the driver's most recent constructor."""
-    agg = (_in_latest_season(m, m.entries).groupBy("season", "driver_ref")
-           .agg(F.sum("points").cast(POINTS).alias("total_points")))
-    latest = latest_constructor_of(m).select("driver_ref", F.col("constructor_name").alias("latest_constructor"))
-    return (agg.join(m.driver_names, "driver_ref", "left").join(latest, "driver_ref", "left")
-            .select("season", "driver_ref", "driver_name", "latest_constructor", "total_points"))
+    # Whoever is listed raced in the latest season, so the latest constructor is found there too.
+    pairs = (_in_latest_season(m, m.entries).groupBy("season", "driver_ref", "constructor_ref")
+             .agg(F.sum("points").alias("points"), F.min(entry_recency()).alias("__o"))
+             .join(m.constructor_names, "constructor_ref", "left"))
+    return (pairs.groupBy("season", "driver_ref")
+            .agg(F.sum("points").cast(POINTS).alias("total_points"), latest_team("__o").alias("__t"))
+            .join(m.driver_names, "driver_ref", "left")
+            .select("season", "driver_ref", "driver_name", F.col("__t.name").alias("latest_constructor"), "total_points"))
 
 
 @query
@@ -166,33 +163,32 @@ def exact_mean_2dp(total, count):
     return F.when(count > 0, (signed.cast("decimal(38,0)") / 100).cast("decimal(14,2)"))
 
 
+def _circuit_summary() -> list:
+    return [F.min("max_laps").alias("min_laps"), exact_mean_2dp(F.sum("max_laps"), F.count("max_laps")).alias("avg_laps"),
+            F.max("max_laps").alias("max_laps")]
+
+
 @query
 def races_by_circuit(m) -> DataFrame:
     """Per circuit name: races, and min / exact average / max of each race's most laps."""
-    return (_race_laps(m).groupBy("circuit_name")
-            .agg(F.count("*").alias("races"), F.min("max_laps").alias("min_laps"),
-                 exact_mean_2dp(F.sum("max_laps"), F.count("max_laps")).alias("avg_laps"),
-                 F.max("max_laps").alias("max_laps")))
+    return _race_laps(m).groupBy("circuit_name").agg(F.count("*").alias("races"), *_circuit_summary())
+
+
+def _nulls_last(*columns: str) -> list:
+    """Fields that sort an array of structs by the columns, nulls last."""
+    return [f for i, c in enumerate(columns) for f in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"k{i}"))]
 
 
 @query
 def races_by_circuit_nested(m) -> DataFrame:
     """Three-level race report: overall total, per circuit summary, races nested by circuit name."""
-    details = _race_laps(m)
-    key = F.struct(F.col("season").isNull().alias("k1"), F.col("season").alias("k2"),
-                   F.col("race_name").isNull().alias("k3"), F.col("race_name").alias("k4"),
-                   F.col("race_id").isNull().alias("k5"), F.col("race_id").alias("k6"))
-    item = F.struct("race_id", "race_name", "season", "max_laps", "drivers")
-    lists = (details.groupBy("circuit_name")
-             .agg(F.sort_array(F.collect_list(F.struct(key.alias("k"), item.alias("v")))).alias("__l"))
-             .select("circuit_name", F.transform("__l", lambda x: x["v"]).alias("races")))
-    summary = races_by_circuit.build(m)
-    total = m.races.agg(F.count("*").alias("total_races"))
-    return (summary.withColumnRenamed("races", "races_count")
-            .join(lists, summary["circuit_name"].eqNullSafe(lists["circuit_name"]), "left")
-            .drop(lists["circuit_name"]).crossJoin(total)
+    item = F.struct("race_id", "race_name", "season", "max_laps", "drivers").alias("v")
+    return (_race_laps(m).groupBy("circuit_name")
+            .agg(F.count("*").alias("races_count"), *_circuit_summary(),
+                 F.sort_array(F.collect_list(F.struct(*_nulls_last("season", "race_name", "race_id"), item))).alias("__l"))
+            .crossJoin(races_total.build(m).withColumnRenamed("races", "total_races"))
             .select("total_races", "circuit_name", "races_count", "min_laps", "avg_laps", "max_laps",
-                    "races"))
+                    F.transform("__l", lambda x: x["v"]).alias("races")))
 
 
 def write_document(df: DataFrame, path: str) -> None:
@@ -223,39 +219,32 @@ def driver_status_count(m) -> DataFrame:
     return m.results.groupBy("driver_ref", "status").agg(F.count("*").alias("entries"))
 
 
-def _driver_season_points(m) -> tuple[DataFrame, DataFrame]:
-    e = m.entries.join(m.circuit_names, "circuit_ref", "left")
-    seasons = (e.groupBy("driver_ref", "season")
-               .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("season_points")))
-    scoring = (e.filter(F.col("points") > 0)
-               .groupBy("driver_ref", "season", "race_id", "round", "race_name", "circuit_name")
-               .agg(F.sum("points").cast(POINTS).alias("race_points")))
-    return seasons, scoring
+def _driver_seasons(m) -> DataFrame:
+    """Per driver and season: season total and `scored`, the sorted list of its scoring races.
+
+    One pass over the fact gives both: entries are summed per race first.
+    """
+    races = (m.entries.groupBy("driver_ref", "season", "race_id", "round", "race_name", "circuit_ref")
+             .agg(F.sum("points").alias("points"), F.sum(F.when(F.col("points") > 0, F.col("points"))).cast(POINTS).alias("race_points"))
+             .join(m.circuit_names, "circuit_ref", "left"))
+    item = F.struct(*_nulls_last("round", "race_name"), "race_id", "round", "race_name", "circuit_name", "race_points")
+    return (races.groupBy("driver_ref", "season")
+            .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("season_points"),
+                 F.sort_array(F.collect_list(F.when(F.col("race_points").isNotNull(), item))).alias("scored")))
 
 
 @query
 def driver_points_by_year_race(m) -> DataFrame:
     """Per driver and season: season total and each scoring race; seasons without points kept."""
-    seasons, scoring = _driver_season_points(m)
-    return (seasons.join(scoring, ["driver_ref", "season"], "left")
-            .select("driver_ref", "season", "season_points", "race_id", "round", "race_name", "circuit_name",
-                    "race_points"))
+    return (_driver_seasons(m).select("driver_ref", "season", "season_points", F.explode_outer("scored").alias("r"))
+            .select("driver_ref", "season", "season_points", "r.race_id", "r.round", "r.race_name", "r.circuit_name", "r.race_points"))
 
 
 @query
 def driver_points_by_year_nested(m) -> DataFrame:
     """Per driver and season: season total and the sorted list of scoring races."""
-    seasons, scoring = _driver_season_points(m)
-    key = F.struct(F.col("round").isNull().alias("k1"), F.col("round").alias("k2"),
-                   F.col("race_name").isNull().alias("k3"), F.col("race_name").alias("k4"))
-    item = F.struct("round", "race_name", "circuit_name", "race_points")
-    lists = (scoring.groupBy("driver_ref", "season")
-             .agg(F.sort_array(F.collect_list(F.struct(key.alias("k"), item.alias("v")))).alias("__l")))
-    return (seasons.join(lists, ["driver_ref", "season"], "left")
-            .select("driver_ref", "season", "season_points",
-                    F.coalesce(F.transform("__l", lambda x: x["v"]),
-                               F.array().cast("array<struct<round:int,race_name:string,circuit_name:string,"
-                                              "race_points:decimal(12,2)>>")).alias("races")))
+    race = lambda r: F.struct(*[r[c].alias(c) for c in ("round", "race_name", "circuit_name", "race_points")])
+    return _driver_seasons(m).select("driver_ref", "season", "season_points", F.transform("scored", race).alias("races"))
 
 
 @query
@@ -292,21 +281,21 @@ def driver_dashboard(m, as_of=None) -> DataFrame:
     people = (m.drivers.unionByName(accepted_drivers(decisions, m.countries))
               .select("driver_ref", F.concat(F.col("given_name"), F.lit(" "), F.col("family_name"))
                       .alias("driver_name")))
-    e = (m.entries.join(m.circuit_names, "circuit_ref", "left")
-         .join(m.constructor_names, "constructor_ref", "left"))
-    # One pass over the fact: each (driver, season, circuit) cell also keeps its
-    # latest entry, so the career span and the latest constructor come from the
-    # cell set (a window per driver) instead of more passes over entries.  The
-    # window runs on aggregated cells: a driver has at most one row per season
-    # and circuit name however many entries it holds.
-    cells = (e.groupBy("driver_ref", "season", "circuit_name")
-             .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), _wins().alias("wins"),
-                  F.count("*").alias("races"), F.min(latest_entry_order()).alias("__o")))
+    # One pass over the fact: entries are summed before names are joined, and each
+    # (driver, season, circuit) cell keeps its latest entry, so the career span and
+    # the latest constructor come from a window over a driver's cells, of which
+    # there is at most one per season and circuit name.
+    summed = (m.entries.groupBy("driver_ref", "season", "circuit_ref", "constructor_ref")
+              .agg(F.sum("points").alias("points"), _wins().alias("wins"), F.count("*").alias("races"),
+                   F.min(entry_recency()).alias("__o")))
+    cells = (summed.join(m.circuit_names, "circuit_ref", "left").join(m.constructor_names, "constructor_ref", "left")
+             .groupBy("driver_ref", "season", "circuit_name")
+             .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), F.sum("wins").alias("wins"),
+                  F.sum("races").alias("races"), latest_team("__o").alias("__t")))
     per_driver = Window.partitionBy("driver_ref")
     cells = (cells.withColumn("first_season", F.min("season").over(per_driver))
              .withColumn("last_season", F.max("season").over(per_driver))
-             .withColumn("entry_constructor", F.min("__o").over(per_driver)["e"])
-             .drop("__o"))
+             .withColumn("entry_constructor", F.min("__t").over(per_driver)["name"]).drop("__t"))
     upload_latest = (constructor_links(decisions).join(m.constructor_names, "constructor_ref", "left")
                      .groupBy("driver_ref")
                      .agg(F.min(F.struct((-F.col("batch_id")).alias("b"), F.col("constructor_name").alias("n")))
@@ -320,15 +309,6 @@ def driver_dashboard(m, as_of=None) -> DataFrame:
                     F.coalesce("races", F.lit(0)).cast("bigint").alias("races")))
 
 
-def dashboard_split(dashboard: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(header, performance rows) of a driver dashboard: one header row per driver, season rows apart."""
-    header = dashboard.select("driver_ref", "driver_name", "latest_constructor", "first_season",
-                              "last_season").dropDuplicates(["driver_ref"])
-    rows = dashboard.filter(F.col("season").isNotNull()).select("driver_ref", "season", "circuit_name", "points",
-                                                                "wins", "races")
-    return header, rows
-
-
 @query
 def driver_standings_progression(m) -> DataFrame:
     """Position, points and wins of every known driver after each standings round of each season."""

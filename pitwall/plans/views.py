@@ -65,30 +65,29 @@ def constructor_driver_history(m) -> DataFrame:
             .select("constructor_ref", "constructor_name", "driver_ref", "driver_name"))
 
 
-def latest_entry_order():
-    """Ordering struct whose minimum is a driver's latest entry (see `latest_constructor_of`).
+def entry_recency():
+    """Ordering struct whose minimum is the latest entry: season, then race date (nulls last), then round."""
+    return F.struct((-F.col("season")).alias("a"), F.col("race_date").isNull().alias("b"),
+                    (-F.datediff(F.col("race_date"), F.lit("1970-01-01").cast("date"))).alias("c"),
+                    (-F.col("round")).alias("d"))
 
-    Fields e, f and s carry the entry's constructor name, ref and season.
-    """
-    return F.struct(
-        (-F.col("season")).alias("a"), F.col("race_date").isNull().alias("b"),
-        (-F.datediff(F.col("race_date"), F.lit("1970-01-01").cast("date"))).alias("c"),
-        (-F.col("round")).alias("d"), F.col("constructor_name").alias("e"),
-        F.col("constructor_ref").alias("f"), F.col("season").alias("s"))
+
+def latest_team(recency: str):
+    """Aggregate for the constructor (name, ref) of the latest entry; ties go to the smaller name, then ref."""
+    return F.min(F.struct(F.col(recency).alias("o"), F.col("constructor_name").alias("name"), F.col("constructor_ref").alias("ref")))
 
 
 def latest_constructor_of(m) -> DataFrame:
     """driver_ref -> the constructor of its latest entry.
 
-    Latest = greatest season, then latest race date (nulls last), then greatest
-    round, then smallest constructor name, then ref.  Computed as a min over an
-    ordering struct: partial aggregation keeps a driver with a huge number of
-    entries from landing in one task.
+    Entries are reduced to one row per driver and constructor before names
+    are joined, so a constructor or driver with a huge number of entries never
+    lands whole in one task.
     """
-    e = m.entries.join(m.constructor_names, "constructor_ref", "left")
-    return (e.groupBy("driver_ref").agg(F.min(latest_entry_order()).alias("__o"))
-            .select("driver_ref", F.col("__o.f").alias("constructor_ref"),
-                    F.col("__o.e").alias("constructor_name"), F.col("__o.s").alias("season")))
+    pairs = m.entries.groupBy("driver_ref", "constructor_ref").agg(F.min(entry_recency()).alias("__o"))
+    return (pairs.join(m.constructor_names, "constructor_ref", "left").groupBy("driver_ref").agg(latest_team("__o").alias("__t"))
+            .select("driver_ref", F.col("__t.ref").alias("constructor_ref"), F.col("__t.name").alias("constructor_name"),
+                    (-F.col("__t.o.a")).alias("season")))
 
 
 @query

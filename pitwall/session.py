@@ -72,14 +72,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def sizing_for(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
-               max_partitions: int = 200_000, min_partitions: int = 8) -> dict[str, str]:
+               min_partitions: int = 8) -> dict[str, str]:
     """Settings that keep shuffle partitions near `target_partition_bytes` for an input of this size.
 
     The fact load's shuffle moves roughly the raw fact once, so the initial
     partition count is input / target (adaptive execution then coalesces
     small ones and splits skewed ones); scans read splits of the same size.
     """
-    parts = max(min_partitions, min(max_partitions, -(-int(input_bytes) // int(target_partition_bytes))))
+    parts = max(min_partitions, -(-int(input_bytes) // int(target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),

@@ -67,8 +67,8 @@ def test_distance_join_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-@pytest.mark.parametrize("direct_pairs", [5_000_000, 5])
-def test_nearest_in_group_equals_brute_force(spark, direct_pairs):
+@pytest.mark.parametrize("per_cell", [1, 4, 1000])
+def test_nearest_in_group_equals_brute_force(spark, per_cell):
     rnd = random.Random(5)
     pts = [(i, rnd.choice("ABC"), rnd.uniform(-170, 170), rnd.uniform(-80, 80), rnd.choice([None, 5, 10]))
            for i in range(400)]
@@ -80,7 +80,7 @@ def test_nearest_in_group_equals_brute_force(spark, direct_pairs):
     p = spark.createDataFrame(probes, "pid long, g string, px double, py double")
     got = {r.pid: r.id for r in nearest_in_group(p, q, keys=[("g", "g")], probe_id="pid", probe_x="px",
                                                  probe_y="py", point_id="id", point_x="x", point_y="y",
-                                                 point_rank=["pn", "pneg"], direct_pairs=direct_pairs).collect()}
+                                                 point_rank=["pn", "pneg"], per_cell=per_cell).collect()}
     want = {}
     for pid, g, px, py in probes:
         cand = [((x - px) ** 2 + (y - py) ** 2, pop is None, -(pop or 0), i) for i, gg, x, y, pop in pts if gg == g]

@@ -5,7 +5,9 @@ The circuit names with replacement characters below are made up for the test.
 
 from __future__ import annotations
 
-from pitwall.plans.quality import repair_names
+from pitwall.plans.model import Model
+from pitwall.plans.quality import mojibake_repair, repair_names
+from pitwall.sources.tables import FrameSource
 
 
 def test_repair_names(spark):
@@ -22,3 +24,10 @@ def test_repair_names(spark):
     assert got["e1"] == ("X�", "unrepaired")
     assert got["h1"] == ("Park C�y", "unrepaired")      # two intact words fit: ambiguous
     assert got["a1"] == ("Ring Alpha", None)
+
+
+def test_names_given_by_the_caller(spark):
+    circuits = spark.createDataFrame([("A1 ", "R\ufffdng"), ("galvez", "G\ufffdlvez")], "circuit_id string, name string")
+    rows = mojibake_repair.build(Model(spark, FrameSource({"circuits": circuits})), fixes={"a1": "Ring"}).collect()
+    assert sorted((r.circuit_ref, r.name_after, r.method) for r in rows) == [
+        ("a1", "Ring", "fix_map"), ("galvez", "G\ufffdlvez", "unrepaired")]

@@ -58,6 +58,18 @@ def test_index_finds_every_similar_pair():
                 assert len(np.intersect1d(x, y)) >= max(least_x, least_y) >= 1
 
 
+def test_index_finds_small_pairs_at_the_threshold():
+    random = np.random.default_rng(11)
+    for size in range(2, 33):
+        for smaller in range(-(-size * 75 // 100), size + 1):
+            common = -(-(size + smaller) * 75 // 175)
+            for _ in range(60):
+                members = random.integers(0, 2 ** 63, size + smaller - common, dtype=np.uint64)
+                (x, least_x), (y, least_y) = (ngram_join.index_keys(np.sort(s)) for s in (members[:size], members[size - common:]))
+                if common < size:  # equal sets are one node
+                    assert len(np.intersect1d(x, y)) >= max(least_x, least_y), (size, smaller)
+
+
 def test_bpe_equals_the_public_tokenizer(docs):
     import tiktoken
 

@@ -35,7 +35,10 @@ SHORTEST_VALUE = 12
 
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: DER sequences start with 0x30 (`M` in base64), OpenSSH keys with `openssh-key-v1`; lines may be broken.
-ENCODED = re.compile(r"(?:MI|MC|MF|MG|MH|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+ENCODED_START = re.compile(r"(?:M[C-I]|b3BlbnNzaC1rZXktdjE)(?=[A-Za-z0-9+/]{28})")
+ENCODED = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A sequence of any length that starts with a small version number.
+DER_START = re.compile(rb"0(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0-\3]", re.DOTALL)
 ENCODED_HEX = re.compile(r"30[0-9A-Fa-f]{62,}")
 
 SSH_MAGIC = b"openssh-key-v1\0"
@@ -91,6 +94,25 @@ def is_signed_token(candidate: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def encoded_keys(text: str) -> list[tuple[int, int, str]]:
+    """Spans of private keys in base64, wherever in a run of its characters they start."""
+    spans, end = [], 0
+    for start in ENCODED_START.finditer(text):
+        at = start.start()
+        if at < end or start[0][0] == "M" and not DER_START.match(base64.b64decode(text[at:at + 12])):
+            continue
+        m = ENCODED.match(text, at)
+        packed = re.sub(r"[\r\n=]", "", m[0])
+        try:
+            data = base64.b64decode(packed + "=" * (-len(packed) % 4))
+        except binascii.Error:
+            continue
+        if kinds := [kind for kind, ok in (("der", is_der_key), ("openssh", is_ssh_key)) if ok(data)]:
+            spans += [(at, m.end(), kind) for kind in kinds]
+            end = m.end()
+    return spans
+
+
 def find(text: str | None) -> list[tuple[int, int, str]]:
     """All spans as (start, end, kind), by start and then by kind as listed in KINDS."""
     text = text or ""
@@ -98,13 +120,7 @@ def find(text: str | None) -> list[tuple[int, int, str]]:
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     spans += [(m.start(), m.end(), "jwt") for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in ENCODED.finditer(text):
-        packed = re.sub(r"[\r\n=]", "", m[0])
-        try:
-            data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        except binascii.Error:
-            continue
-        spans += [(m.start(), m.end(), kind) for kind, ok in (("der", is_der_key), ("openssh", is_ssh_key)) if ok(data)]
+    spans += encoded_keys(text)
     for m in ENCODED_HEX.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             spans.append((m.start(), m.end(), "der"))

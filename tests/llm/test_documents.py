@@ -128,6 +128,21 @@ def test_secrets_are_confirmed_by_their_structure(spark):
     assert rows[3].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_short_private_keys_are_secrets():
+    # Made up for the test: keys of zeros for the curve P-256, without their public part.
+    curve = bytes.fromhex("06082a8648ce3d030107")
+    sec1 = b"\x30\x31\x02\x01\x01\x04\x20" + bytes(32) + b"\xa0\x0a" + curve
+    inner = b"\x30\x25\x02\x01\x01\x04\x20" + bytes(32)
+    pkcs8 = b"\x30\x41\x02\x01\x00\x30\x13" + bytes.fromhex("06072a8648ce3d0201") + curve + b"\x04\x27" + inner
+    for key, start in ((sec1, "MDEC"), (pkcs8, "MEEC")):
+        encoded = base64.b64encode(key).decode()
+        assert encoded.startswith(start)
+        for before in ("key: ", "/HOME/"):  # the second one looks like the start of a key itself
+            text = f"{before}{encoded} end"
+            assert secrets.find(text) == [(len(before), len(before) + len(encoded), "der")]
+            assert secrets.mask(text, secrets.find(text)) == f"{before}[der] end"
+
+
 def test_toxicity_learns_terms_and_their_disguises(spark):
     # Made up: "grumzel" stands for an insult.
     rows = [(i, f"the {a}{i % 7} day {b} is fine word{i} and w{'x' * (i % 9)}ord grumzel{'s' if i % 2 else ''} here" if i % 4 == 0 else

@@ -12,6 +12,7 @@ A page without text, or a null html, gives an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -24,14 +25,26 @@ WINDOW = 3
 #: A stretch of text beside the largest one belongs to the main text if it has this share of its length.
 SHARE = 0.25
 
-#: Elements whose content is never shown as text.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|textarea|select|iframe)\b"
+#: Elements whose content is never shown as text.  All text of a head is in some of these, so a head needs no end tag.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b"
                     r"[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>", re.IGNORECASE | re.DOTALL)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""")
 BLOCKS = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p "
                    "pre section summary table tbody td tfoot th thead tr ul".split())
 SURROUNDINGS = frozenset("nav footer aside form menu dialog button".split())
+#: Start tags end open elements of these names (first), unless one of the others was opened since.
+CELLS = frozenset("td th caption".split())
+TABLE_PARTS = CELLS | frozenset("table thead tbody tfoot tr".split())
+IMPLIED_ENDS = {name: [(frozenset(["p"]), CELLS | {"table", "button"})] for name in (
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hr li main menu nav ol p pre section summary table ul").split()}
+IMPLIED_ENDS["li"].insert(0, (frozenset(["li"]), frozenset(["ul", "ol", "menu"])))
+for _name in ("dt", "dd"):
+    IMPLIED_ENDS[_name].insert(0, (frozenset(["dt", "dd"]), frozenset(["dl"])))
+for _name, _ended in {"td": "td th", "th": "td th", "tr": "tr", "tbody": "thead tbody tfoot caption",
+                      "thead": "thead tbody tfoot caption", "tfoot": "thead tbody tfoot caption"}.items():
+    IMPLIED_ENDS[_name] = [(frozenset(_ended.split()), frozenset(["table"]))]
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Words in a class, id or role that mark what surrounds a text.
@@ -50,11 +63,38 @@ def surrounds(name: str, attributes: str, in_article: bool) -> bool:
     return any(SURROUNDING_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
 
 
+class OpenElements:
+    """Blocks that are open at a place of the page, and the one among them that is left out, if any."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+        self.left_out: int | None = None
+
+    def open(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, ended: frozenset[str], within: frozenset[str]) -> None:
+        """End the last open element of one of the names, and all in it, unless one of `within` lies between."""
+        if not any(self.count[name] for name in ended):
+            return
+        at = len(self.names) - 1
+        while at >= 0 and self.names[at] not in ended:
+            if self.names[at] in within:
+                return
+            at -= 1
+        self.count.subtract(self.names[at:])
+        del self.names[at:]
+        if self.left_out is not None and at <= self.left_out:
+            self.left_out = None
+
+
 def lines_of(html: str) -> list[tuple[str, bool]]:
     """Every block's text and whether an article holds it; surroundings leave empty lines."""
     html = HIDDEN.sub(" ", html)
     lines, words = [], []
-    left_out, depth, article, at = "", 0, 0, 0
+    inside, article, at = OpenElements(), 0, 0
 
     def end_line() -> None:
         lines.append((" ".join(unescape("".join(words)).split()), article > 0))
@@ -62,26 +102,37 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
 
     for tag in TAG.finditer(html):
         closing, name = tag[1], tag[2].lower()
-        if not left_out:
+        was_left_out = inside.left_out is not None
+        if not was_left_out:
             words.append(html[at:tag.start()])
+            if name in BLOCKS:
+                end_line()
         at = tag.end()
-        if left_out:
-            if name == left_out:
-                depth += -1 if closing else 1
-                if not depth:
-                    left_out = ""
-                    lines += [("", False)] * WINDOW
-            continue
+        if closing:
+            inside.end(frozenset([name]), frozenset(["table"]) if name in TABLE_PARTS else CELLS)
+        else:
+            for ended, within in IMPLIED_ENDS.get(name, ()):
+                inside.end(ended, within)
+        if was_left_out:
+            if inside.left_out is not None:
+                if not closing and name not in VOID and (name in BLOCKS or name == inside.names[inside.left_out]):
+                    inside.open(name)
+                continue
+            lines += [("", False)] * WINDOW
+            if closing and name not in ("article", "main"):
+                continue
         if name == "br":
             words.append(" ")
         if not closing and name not in VOID and surrounds(name, tag[3], article > 0):
             end_line()
-            left_out, depth = name, 1
-        elif name in BLOCKS:
-            end_line()
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
-    if not left_out:
+            inside.open(name)
+            inside.left_out = len(inside.names) - 1
+            continue
+        if name in ("article", "main"):
+            article = max(0, article + (-1 if closing else 1))
+        if not closing and name in BLOCKS and name not in VOID and name not in ("html", "body"):
+            inside.open(name)
+    if inside.left_out is None:
         words.append(html[at:])
     end_line()
     return lines

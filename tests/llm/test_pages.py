@@ -48,6 +48,15 @@ def test_main_text_leaves_surroundings_out():
     assert [main_text.main_text(h) for h in (None, "", "<p>", "<!-- a", "plain")] == ["", "", "", "", "plain"]
 
 
+def test_main_text_goes_on_after_elements_without_an_end_tag():
+    assert main_text.main_text("<html><head><title>T</title><meta charset=utf-8><body><p>Text.") == "Text."
+    for page in ("<p>One.<p class='ad'>Buy<p>Two.", "<div><p>One.<p class='ad'>Buy <b>now</div><p>Two.",
+                 "<p>One.<ul><li class='share'>Share<ul><li>Here</ul><li>Two.</ul>", "<p>One.<ul><li class=share>Share</ul>Two.",
+                 "<p>One.<span class='ad'>Buy <span>now</span> here</span><p>Two."):
+        for form in ("{}", "<article>{}</article>"):
+            assert main_text.main_text(form.format(page)) == "One.\nTwo.", page
+
+
 def test_urls_are_judged_by_rule_then_by_model(spark):
     urls = [f"http://good{i}.example.net/en/tea-{i}" for i in range(40)] + [f"http://bad{i}.spam.net/xxx-{i}" for i in range(40)]
     odd = ["HTTP://WWW.Example.NET/en/x?q#f", "http://example.net", "http://xnet/a", None, "no-scheme/en/", "http://good.test/en/tea-1",

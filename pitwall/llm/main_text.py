@@ -4,7 +4,7 @@ Markup is stripped so that every block of the page is one line; menus,
 headers, footers, sidebars, notices, adverts, forms and comments leave empty
 lines.  The text lengths of a few successive lines are summed in a sliding
 window: the main text starts where that sum surges and ends where it dives to
-nothing.  Where a page marks its article, only lines in it count.
+nothing.  Where a page marks its article, the lines in it are the main text.
 
 A page without text, or a null html, gives an empty text.
 """
@@ -32,6 +32,7 @@ TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)
 BLOCKS = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p "
                    "pre section summary table tbody td tfoot th thead tr ul".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
 SURROUNDINGS = frozenset("nav footer aside form menu dialog button".split())
 #: Start tags end open elements of these names (first), unless one of the others was opened since.
 CELLS = frozenset("td th caption".split())
@@ -68,11 +69,15 @@ class OpenElements:
 
     def __init__(self) -> None:
         self.names: list[str] = []
+        self.numbers: list[int] = []
         self.count: Counter[str] = Counter()
+        self.opened = 0
         self.left_out: int | None = None
 
     def open(self, name: str) -> None:
+        self.opened += 1
         self.names.append(name)
+        self.numbers.append(self.opened)
         self.count[name] += 1
 
     def end(self, ended: frozenset[str], within: frozenset[str]) -> None:
@@ -85,19 +90,25 @@ class OpenElements:
                 return
             at -= 1
         self.count.subtract(self.names[at:])
-        del self.names[at:]
+        del self.names[at:], self.numbers[at:]
         if self.left_out is not None and at <= self.left_out:
             self.left_out = None
 
+    def holder(self) -> int:
+        """Number of the innermost element that isn't a mere paragraph or heading; 0 for the page."""
+        return next((n for name, n in zip(reversed(self.names), reversed(self.numbers), strict=True)
+                     if name not in PARAGRAPHS), 0)
 
-def lines_of(html: str) -> list[tuple[str, bool]]:
-    """Every block's text and whether an article holds it; surroundings leave empty lines."""
+
+def lines_of(html: str) -> list[tuple[str, bool, int]]:
+    """Every block's text, whether an article holds it, and its holder; surroundings leave empty lines."""
     html = HIDDEN.sub(" ", html)
     lines, words = [], []
     inside, article, at = OpenElements(), 0, 0
 
     def end_line() -> None:
-        lines.append((" ".join(unescape("".join(words)).split()), article > 0))
+        if text := " ".join(unescape("".join(words)).split()):  # wrappers alone don't part the text
+            lines.append((text, article > 0, inside.holder()))
         words.clear()
 
     for tag in TAG.finditer(html):
@@ -118,7 +129,7 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
                 if not closing and name not in VOID and (name in BLOCKS or name == inside.names[inside.left_out]):
                     inside.open(name)
                 continue
-            lines += [("", False)] * WINDOW
+            lines += [("", False, 0)] * WINDOW
             if closing and name not in ("article", "main"):
                 continue
         if name == "br":
@@ -141,18 +152,24 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
 def main_text(html: str | None) -> str:
     """The blocks between the first surge and the last dive of the main text, one on a line."""
     lines = lines_of(html or "")
-    marked = any(text and inside for text, inside in lines)
-    texts = [text if inside or not marked else "" for text, inside in lines]
-    sizes = np.array([len(text) for text in texts], np.int64)
+    if any(inside for _, inside, _ in lines):
+        return "\n".join(text for text, inside, _ in lines if inside)
+    sizes = np.array([len(text) for text, _, _ in lines], np.int64)
+    if not sizes.any():
+        return ""
     sums = np.convolve(sizes, np.ones(WINDOW, np.int64))  # of each line and those just before it
     edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]]).astype(np.int8))).reshape(-1, 2)
-    if not len(edges):
-        return ""
-    # Surges and dives enclose stretches of text.  All of a marked article is main text; elsewhere it reaches
-    # from the first to the last stretch that comes near the largest.
+    # Surges and dives enclose stretches of text.  The main text reaches from the first to the last stretch that
+    # comes near the largest, and on to short blocks that stand in the same element as most of the largest.
     weights = np.array([sizes[a:b].sum() for a, b in edges])
-    chosen = edges[weights >= (0 if marked else SHARE * weights.max())]
-    return "\n".join(text for text in texts[chosen[0][0]:chosen[-1][1]] if text)
+    chosen = edges[weights >= SHARE * weights.max()]
+    largest: Counter[int] = Counter()
+    for text, _, holder in lines[slice(*edges[weights.argmax()])]:
+        largest[holder] += len(text)
+    home = largest.most_common(1)[0][0]
+    beside = [i for i, (text, _, holder) in enumerate(lines) if text and holder == home]
+    start, end = min(chosen[0][0], beside[0]), max(chosen[-1][1], beside[-1] + 1)
+    return "\n".join(text for text, _, _ in lines[start:end] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -57,6 +57,13 @@ def test_main_text_goes_on_after_elements_without_an_end_tag():
             assert main_text.main_text(form.format(page)) == "One.\nTwo.", page
 
 
+def test_main_text_keeps_short_blocks_beside_it():
+    body = f"<div><div><h1>Head</h1></div><div><div><p>{'Long text. ' * 40}</p></div></div><div><p>End.</p></div></div>"
+    assert main_text.main_text(f"<nav>Menu</nav>{body}<footer>Me</footer>").split("\n")[::2] == ["Head", "End."]
+    parted = f"<p>Start.</p><div class='ad'>Buy</div><p>{'Long text. ' * 40}</p><div class='ad'>Buy</div><p>End.</p>"
+    assert main_text.main_text(f"<div>{parted}</div><aside>More</aside><div>Legal</div>").split("\n")[::2] == ["Start.", "End."]
+
+
 def test_urls_are_judged_by_rule_then_by_model(spark):
     urls = [f"http://good{i}.example.net/en/tea-{i}" for i in range(40)] + [f"http://bad{i}.spam.net/xxx-{i}" for i in range(40)]
     odd = ["HTTP://WWW.Example.NET/en/x?q#f", "http://example.net", "http://xnet/a", None, "no-scheme/en/", "http://good.test/en/tea-1",

@@ -20,8 +20,8 @@ from pitwall.operators.lineage import cut_lineage
 _POSITION_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """`df` with column `name` = 1..n following `order` (which should be unique)."""
+def number_rows(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """`df` with column `name` = 1..n following `order` (which should be unique); `kind` bigint for tables of over 2^31 rows."""
     sorted_ = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id())
     t = cut_lineage(sorted_, "numbering")
     t = (t.withColumn("__part", F.shiftright("__id", _POSITION_BITS))
@@ -32,5 +32,5 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"))
     return (t.join(F.broadcast(offsets), "__part", "inner")
-            .withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast("int"))
+            .withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast(kind))
             .drop("__id", "__part", "__pos", "__offset"))

@@ -3,7 +3,12 @@
 Only the longest windows are counted: every word with the ones that follow it
 in its piece of text, padded at the end.  ROLLUP then sums the windows' ever
 shorter beginnings, which gives the counts of all shorter phrases, of single
-words and of all words from one pass, without a row for each n-gram length.
+words and of all words, without a row for each n-gram length.
+
+Most windows are met once.  A phrase can't be frequent if a pair of successive
+words in it is rare, so windows end before such a pair.  Pairs are counted by
+hash first; a bitmap of fixed size tells tasks which may be frequent.  It never
+misses a frequent pair, and rare ones that it lets pass only cost work.
 
 A phrase is scored at its weakest cut: how often it occurs, squared, against how
 often its two parts do.  Phrases that mostly occur within a longer one are left out.
@@ -14,31 +19,99 @@ have no words; repeated rows count as often as they occur.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import read_table
+from pitwall.llm.frames import map_batches, read_table
+from pitwall.llm.hashing import MIX, inverse_powers, mixed, prefix_sums
 from pitwall.operators.lineage import cut_lineage
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases don't reach across punctuation and line breaks; blanks and tabs part words.
-BREAKS, BLANKS = r"[.,;:!?\n-\r]+", r"[ \t]+"
+BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
+IS_BREAK, IS_BLANK = (np.isin(np.arange(256), list(chars)) for chars in (BREAKS, BLANKS))
+#: Bits of the map of frequent pairs: 32 MB.
+BITS = 2 ** 28
+SLICE = 200  # texts handled at a time
 SCALE = 1_000_000
 
 
-def windows(docs: DataFrame, longest: int) -> DataFrame:
-    """lang and the columns w0, w1, ...: each word and the ones after it, empty beyond the end of the piece."""
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                         F.explode(F.split(F.translate("text", UPPER, LOWER), BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("words"))
-    led = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(longest)]
-    return words.select("lang", F.inline(F.arrays_zip(*led))).fillna("")
+@dataclass(frozen=True)
+class Words:
+    """All words of some texts, the text that each belongs to, and the hash of each pair within a piece (0: none)."""
+
+    words: pa.StringArray
+    text: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], langs: list[str]) -> Words:
+        pieces = [(t or "").encode().lower() + b"\n" for t in texts]  # bytes: lower-cases A-Z alone
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        breaks = IS_BREAK[data]
+        apart = breaks | IS_BLANK[data]
+        edges = np.flatnonzero(np.diff(apart.view(np.int8), prepend=1))
+        start, end = edges[::2], edges[1::2]
+        words = pa.StringArray.from_buffers(len(start), pa.py_buffer(np.append(0, np.cumsum(end - start)).astype(np.int32)),
+                                            pa.py_buffer(data[~apart]))
+        text = np.searchsorted(np.cumsum([0, *map(len, pieces)]), start, "right") - 1
+        sums = prefix_sums(data)
+        hashes = mixed((sums[end] - sums[start]) * inverse_powers(len(sums))[start] + (end - start).astype(np.uint64))
+        of_lang = {lang: prefix_sums(np.frombuffer(lang.encode() + b"\n", np.uint8))[-1] for lang in set(langs)}
+        salt = np.array([of_lang[lang] for lang in langs], np.uint64)[text]
+        pairs = np.zeros(len(start), np.uint64)
+        piece = np.cumsum(breaks)[start]
+        together = piece[1:] == piece[:-1]
+        pairs[:-1][together] = (mixed(hashes[:-1] * MIX[0] + hashes[1:] + salt[:-1]) | np.uint64(1))[together]
+        return cls(words, text, pairs)
+
+
+def with_lang(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A map with a bit for every pair of successive words that occurs `least` times in a language."""
+    def pairs(batch: pa.RecordBatch) -> list:
+        found = Words.of(batch.column(1).to_pylist(), batch.column(0).to_pylist()).pairs
+        return [pa.array((found[found > 0] >> np.uint64(1)).astype(np.int64))]
+
+    frequent = map_batches(with_lang(docs), pairs, "pair bigint", rows=SLICE).groupBy("pair").agg(
+        F.count(F.lit(1)).alias("f")).filter(F.col("f") >= least)
+    at = F.shiftright(F.col("pair").bitwiseAND(BITS - 1), 3).alias("at")
+    bits = frequent.groupBy(at).agg(F.expr("bit_or(shiftleft(1, cast(pair & 7 as int)))").alias("bits")).toArrow()
+    known = np.zeros(BITS // 8, np.uint8)
+    known[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return known
+
+
+def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """lang and the columns w0, w1, ...: each word and those after it, empty from the end of the piece or a rare pair on."""
+    known = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))  # at most BITS / 8 bytes
+
+    def rows(batch: pa.RecordBatch) -> list:
+        found = Words.of(batch.column(1).to_pylist(), batch.column(0).to_pylist())
+        place = (found.pairs >> np.uint64(1)).astype(np.int64) & (BITS - 1)
+        goes_on = (found.pairs > 0) & (known.value[place >> 3] >> (place & 7) & 1 > 0)
+        columns, open_, size = [batch.column(0).take(pa.array(found.text)), found.words], goes_on, len(found.words)
+        for step in range(1, longest):
+            after = found.words.take(pa.array(np.minimum(np.arange(step, size + step), max(0, size - 1))))
+            columns.append(pc.if_else(pa.array(open_), after, ""))
+            open_ = open_ & np.append(goes_on[step:], np.zeros(min(step, size), bool))
+        return columns
+
+    return map_batches(with_lang(docs), rows, "lang string, " + ", ".join(f"w{i} string" for i in range(longest)), rows=SLICE)
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, words and f of every phrase of up to `longest` words that occurs `least` times; no words: the count of all words."""
     lead = [f"w{i}" for i in range(longest)]
-    summed = windows(docs, longest).rollup("lang", *lead).agg(F.count(F.lit(1)).alias("f"))
+    counted = windows(docs, longest, least).groupBy("lang", *lead).agg(F.count(F.lit(1)).alias("f"))
+    summed = counted.rollup("lang", *lead).agg(F.sum("f").alias("f"))
     whole = summed.filter(F.col("lang").isNotNull() & ~F.exists(F.array(*lead), lambda w: w.eqNullSafe(""))
                           & ((F.col("f") >= least) | F.col("w0").isNull()))
     return whole.select("lang", F.array_compact(F.array(*lead)).alias("words"), "f")

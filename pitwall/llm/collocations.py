@@ -5,10 +5,11 @@ in its piece of text, padded at the end.  ROLLUP then sums the windows' ever
 shorter beginnings, which gives the counts of all shorter phrases, of single
 words and of all words, without a row for each n-gram length.
 
-Most windows are met once.  A phrase can't be frequent if a pair of successive
-words in it is rare, so windows end before such a pair.  Pairs are counted by
-hash first; a bitmap of fixed size tells tasks which may be frequent.  It never
-misses a frequent pair, and rare ones that it lets pass only cost work.
+Most windows are met once.  A phrase can't be frequent if a part of it is rare,
+so windows end where they would become rare.  Pairs, and then longer runs whose
+parts are frequent, are counted by hash first; a bitmap of fixed size for each
+length tells tasks which may be frequent.  It never misses a frequent run, and
+rare ones that it lets pass only cost work.
 
 A phrase is scored at its weakest cut: how often it occurs, squared, against how
 often its two parts do.  Phrases that mostly occur within a longer one are left out.
@@ -19,6 +20,7 @@ have no words; repeated rows count as often as they occur.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,22 +36,25 @@ from pitwall.operators.lineage import cut_lineage
 #: Phrases don't reach across punctuation and line breaks; blanks and tabs part words.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 IS_BREAK, IS_BLANK = (np.isin(np.arange(256), list(chars)) for chars in (BREAKS, BLANKS))
-#: Bits of the map of frequent pairs: 32 MB.
-BITS = 2 ** 28
+#: Bits of the map of frequent runs of one length: 16 MB.
+BITS = 2 ** 27
 SLICE = 200  # texts handled at a time
 SCALE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Words:
-    """All words of some texts, the text that each belongs to, and the hash of each pair within a piece (0: none)."""
+    """All words of some texts, the text of each, its hash within the language, and whether its piece goes on after it."""
 
     words: pa.StringArray
     text: np.ndarray
-    pairs: np.ndarray
+    hashes: np.ndarray
+    goes_on: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str | None], langs: list[str]) -> Words:
+    def of(cls, batch: pa.RecordBatch) -> Words:
+        """The words of a batch of languages and texts."""
+        langs, texts = (column.to_pylist() for column in batch.columns)
         pieces = [(t or "").encode().lower() + b"\n" for t in texts]  # bytes: lower-cases A-Z alone
         data = np.frombuffer(b"".join(pieces), np.uint8)
         breaks = IS_BREAK[data]
@@ -60,48 +65,59 @@ class Words:
                                             pa.py_buffer(data[~apart]))
         text = np.searchsorted(np.cumsum([0, *map(len, pieces)]), start, "right") - 1
         sums = prefix_sums(data)
-        hashes = mixed((sums[end] - sums[start]) * inverse_powers(len(sums))[start] + (end - start).astype(np.uint64))
-        of_lang = {lang: prefix_sums(np.frombuffer(lang.encode() + b"\n", np.uint8))[-1] for lang in set(langs)}
-        salt = np.array([of_lang[lang] for lang in langs], np.uint64)[text]
-        pairs = np.zeros(len(start), np.uint64)
+        hashes = (sums[end] - sums[start]) * inverse_powers(len(sums))[start] + (end - start).astype(np.uint64)
+        salts = {lang: prefix_sums(np.frombuffer(lang.encode() + b"\n", np.uint8))[-1] for lang in set(langs)}
         piece = np.cumsum(breaks)[start]
-        together = piece[1:] == piece[:-1]
-        pairs[:-1][together] = (mixed(hashes[:-1] * MIX[0] + hashes[1:] + salt[:-1]) | np.uint64(1))[together]
-        return cls(words, text, pairs)
+        return cls(words, text, mixed(hashes + np.array([salts[lang] for lang in langs], np.uint64)[text]),
+                   np.append(piece[1:] == piece[:-1], np.zeros(min(1, len(piece)), bool)))
+
+    def runs(self, known: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 2, 3, ... words from each word on: whether they may be frequent by the maps known, and their hashes.
+
+        The last runs are one word longer than those of the last map, so only their parts are known.
+        """
+        open_, hashes = self.goes_on, self.hashes
+        for more, bits in enumerate([*known, None], 1):
+            if more > 1:
+                open_ = open_ & np.append(open_[1:], np.zeros(min(1, len(open_)), bool))
+            hashes = mixed(hashes * MIX[0] + np.append(self.hashes[more:], np.zeros(min(more, len(hashes)), np.uint64)))
+            if bits is not None:
+                place = (hashes & np.uint64(BITS - 1)).astype(np.int64)
+                open_ = open_ & ((bits[place >> 6] >> (place & 63)) & 1 > 0)
+            yield open_, hashes
 
 
 def with_lang(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A map with a bit for every pair of successive words that occurs `least` times in a language."""
-    def pairs(batch: pa.RecordBatch) -> list:
-        found = Words.of(batch.column(1).to_pylist(), batch.column(0).to_pylist()).pairs
-        return [pa.array((found[found > 0] >> np.uint64(1)).astype(np.int64))]
+def frequent_runs(docs: DataFrame, least: int, known: list) -> np.ndarray:
+    """A map with a bit for every run, one word longer than the last one known, that occurs `least` times in a language."""
+    def runs(batch: pa.RecordBatch) -> list:
+        *_, (open_, hashes) = Words.of(batch).runs([k.value for k in known])
+        return [pa.array(hashes[open_].view(np.int64))]
 
-    frequent = map_batches(with_lang(docs), pairs, "pair bigint", rows=SLICE).groupBy("pair").agg(
+    frequent = map_batches(with_lang(docs), runs, "run bigint", rows=SLICE).groupBy("run").agg(
         F.count(F.lit(1)).alias("f")).filter(F.col("f") >= least)
-    at = F.shiftright(F.col("pair").bitwiseAND(BITS - 1), 3).alias("at")
-    bits = frequent.groupBy(at).agg(F.expr("bit_or(shiftleft(1, cast(pair & 7 as int)))").alias("bits")).toArrow()
-    known = np.zeros(BITS // 8, np.uint8)
-    known[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return known
+    at = F.shiftright(F.col("run").bitwiseAND(BITS - 1), 6).alias("at")
+    bits = frequent.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow()
+    found = np.zeros(BITS // 64, np.int64)  # what arrives is no larger
+    found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return found
 
 
 def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """lang and the columns w0, w1, ...: each word and those after it, empty from the end of the piece or a rare pair on."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))  # at most BITS / 8 bytes
+    """lang and the columns w0, w1, ...: each word and those after it, empty where the piece ends or the window gets rare."""
+    known = []
+    for _ in range(1, longest):
+        known.append(docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, least, known)))  # BITS / 8 bytes each
 
     def rows(batch: pa.RecordBatch) -> list:
-        found = Words.of(batch.column(1).to_pylist(), batch.column(0).to_pylist())
-        place = (found.pairs >> np.uint64(1)).astype(np.int64) & (BITS - 1)
-        goes_on = (found.pairs > 0) & (known.value[place >> 3] >> (place & 7) & 1 > 0)
-        columns, open_, size = [batch.column(0).take(pa.array(found.text)), found.words], goes_on, len(found.words)
-        for step in range(1, longest):
-            after = found.words.take(pa.array(np.minimum(np.arange(step, size + step), max(0, size - 1))))
+        found = Words.of(batch)
+        columns, size = [batch.column(0).take(pa.array(found.text)), found.words], len(found.words)
+        for more, (open_, _) in zip(range(1, longest), found.runs([k.value for k in known]), strict=False):
+            after = found.words.take(pa.array(np.minimum(np.arange(more, size + more), max(0, size - 1))))
             columns.append(pc.if_else(pa.array(open_), after, ""))
-            open_ = open_ & np.append(goes_on[step:], np.zeros(min(step, size), bool))
         return columns
 
     return map_batches(with_lang(docs), rows, "lang string, " + ", ".join(f"w{i} string" for i in range(longest)), rows=SLICE)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import map_batches, read_table
+from pitwall.llm.frames import map_batches, read_table, text_function
 
 WINDOW = 13
 #: A document is contaminated if phrases cover a twentieth of its words.
@@ -232,8 +232,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(ids.cast("binary"), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    kept = [f"given.{c}" for c in docs.columns]
-    packed = docs.select(F.col("text"), F.struct(*docs.columns).alias("given"))
-    return with_hits(search(packed, benchmark)).filter(~is_contaminated()).select(*kept)
+    known = [docs.sparkSession.sparkContext.broadcast(Phrases.of(block, window)) for block in blocks(benchmark)]
+
+    def clean(texts: list[str | None]) -> list[bool]:
+        texts = [words(t) for t in texts]
+        spans = [[] for _ in texts]
+        for phrases in known:
+            spans = [merged([*a, *b]) for a, b in zip(spans, phrases.value.find(texts)[0], strict=True)]
+        hits = [sum(end - start for start, end in found) for found in spans]
+        return [not hit or hit * ONE_IN < len(text) for hit, text in zip(hits, texts, strict=True)]
+
+    return docs.filter(text_function(clean, "boolean")("text"))

@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,19 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterable[list] | l
                      for c, f in zip(columns, fields, strict=True)], names=[f.name for f in fields])
 
     return df.mapInArrow(run, schema)
+
+
+def text_function(fn: Callable[[list[str | None]], list], kind: str, rows: int = 500) -> Callable[[str], Column]:
+    """A function of a text column that gives `fn` at most `rows` texts at a time.
+
+    Only the texts go to Python; the other columns of a row stay where they are.
+    """
+    def values(texts: pa.Array) -> pa.Array:
+        found = [fn(texts.slice(at, rows).to_pylist()) for at in range(0, len(texts), rows)]
+        return pa.array([value for part in found for value in part], of_kind)
+
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import DataType
+
+    of_kind = to_arrow_type(DataType.fromDDL(kind))
+    return F.arrow_udf(values, kind)

@@ -7,6 +7,9 @@ import numpy as np
 FACTOR = 0x9E3779B97F4A7C15
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+#: Longer tables of powers are made for one call only, so that workers don't keep them.
+KEPT = 2 ** 20
+
 _known = {FACTOR: np.ones(1, np.uint64), pow(FACTOR, -1, 2 ** 64): np.ones(1, np.uint64)}
 
 
@@ -18,11 +21,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def powers(size: int, factor: int = FACTOR) -> np.ndarray:
-    """The first powers of an odd factor; kept for the next call."""
+    """The first powers of an odd factor; those of short texts are kept for the next call."""
     known = _known[factor]
     while len(known) < size:
         known = np.concatenate([known, known * np.uint64(pow(factor, len(known), 2 ** 64))])
-    _known[factor] = known
+    if len(known) <= KEPT:
+        _known[factor] = known
     return known[:size]
 
 

@@ -22,7 +22,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm.frames import map_batches, read_table
+from pitwall.llm.frames import map_batches, read_table, text_function
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "der", "openssh", "jwt")
@@ -157,13 +157,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def masked(docs: DataFrame) -> DataFrame:
     """The documents with every secret masked; texts without one, null ones too, stay as they are."""
-    at = docs.columns.index("text")
-
-    def rows(batch: pa.RecordBatch) -> list:
-        texts = [mask(t, spans) if t and (spans := find(t)) else t for t in batch.column(at).to_pylist()]
-        return [texts if i == at else c for i, c in enumerate(batch.columns)]
-
-    return map_batches(docs, rows, ", ".join(f"`{c}` {kind}" for c, kind in docs.dtypes))
+    mask_all = text_function(lambda texts: [mask(t, spans) if t and (spans := find(t)) else t for t in texts], "string")
+    return docs.withColumn("text", mask_all("text"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

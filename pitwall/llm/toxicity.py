@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import map_batches, read_table
+from pitwall.llm.frames import map_batches, read_table, text_function
 
 #: Letters that look like Latin ones (Cyrillic, Greek and a few others), by the letter they stand for.
 HOMOGLYPHS = {"a": "аαɑ", "b": "ƅь", "c": "сϲ", "d": "ԁ", "e": "еєε", "g": "ɡ", "h": "һ", "i": "іιı", "j": "ј",
@@ -207,10 +207,5 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below the limit, with all their columns."""
     lexicon = learn(docs, labels)
-    at = docs.columns.index("text")
-
-    def keep(batch: pa.RecordBatch) -> list:
-        clean = pa.array([lexicon.score(t) < LIMIT for t in batch.column(at).to_pylist()], pa.bool_())
-        return batch.filter(clean).columns
-
-    return map_batches(docs, keep, ", ".join(f"`{c}` {kind}" for c, kind in docs.dtypes))
+    score_of = text_function(lambda texts: [lexicon.score(t) for t in texts], "double")
+    return docs.filter(score_of("text") < LIMIT)

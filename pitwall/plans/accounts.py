@@ -7,13 +7,15 @@ adding rows.  No passwords are produced or stored here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import full_name
+from pitwall.operators.following import with_next
 from pitwall.operators.lineage import cut_lineage
 from pitwall.plans.query import query
 from pitwall.plans.uploads import upload_decisions
+from pitwall.session import work_dir
 
 ADMIN_LOGIN = "admin"
 TYPE_ADMIN, TYPE_CONSTRUCTOR, TYPE_DRIVER = "Admin", "Escuderia", "Piloto"
@@ -181,24 +183,51 @@ def access_log(m) -> DataFrame:
         rejected.select("login", F.upper(F.trim("action")).alias("action_type"), "action_timestamp", "reason"))
 
 
+def sorted_out_events(m) -> DataFrame:
+    """Each access event once, with its account's type, and the reason where it fits no action (first) or no account."""
+    accounts = derived_accounts.build(m).select(F.col("login").alias("__login"), "account_type")
+    events = (m.raw("access_events").dropDuplicates(["event_id"])
+              .select("event_id", F.lower(F.trim("login")).alias("login"),
+                      F.coalesce(F.upper(F.trim("action")), F.lit("")).alias("action"),
+                      F.col("occurred_at").cast("timestamp_ntz").alias("occurred_at"))
+              .join(accounts, F.col("login") == F.col("__login"), "left"))
+    reason = F.when(~F.col("action").isin(*ACTIONS), "action").when(F.col("__login").isNull(), "login")
+    return events.withColumn("reason", reason).drop("__login")
+
+
+def add_rejected_events(events: DataFrame, table: str) -> DataFrame:
+    """Add the rejected ones of `sorted_out_events` to the Parquet table at `table`; return the whole table.
+
+    Events that the table has already are not added again.
+    """
+    rejected = events.filter("reason is not null").select("event_id", "login", "action", "occurred_at", "reason")
+    rejected.limit(0).write.mode("append").parquet(table)  # so that there is a table to read
+    known = events.sparkSession.read.schema(rejected.schema).parquet(table)
+    rejected.join(known.select("event_id"), "event_id", "left_anti").write.mode("append").parquet(table)
+    return events.sparkSession.read.schema(rejected.schema).parquet(table)
+
+
 @query
-def account_sessions(m) -> DataFrame:
+def rejected_access_events(m, table: str | None = None) -> DataFrame:
+    """All access events that fit no action or account, kept in the Parquet table that `table` names.
+
+    Without a name, a new table in the work folder is used.
+    """
+    return add_rejected_events(sorted_out_events(m), table or work_dir(m.spark, "rejected-access-events"))
+
+
+@query
+def account_sessions(m, rejected: str | None = None) -> DataFrame:
     """Sessions of every account: one row per login event, ended by a logout that follows it directly.
 
     Repeated events count once.  Events that fit no account or action are set
-    aside, with the reason, as a table `access-rejected` in the work folder.
+    aside, with the reason, in the table that `rejected` names (see `rejected_access_events`).
     """
-    accounts = derived_accounts.build(m).select(F.col("login").alias("__login"), "account_type")
-    events = (m.raw("access_events").dropDuplicates(["event_id"])
-              .select("event_id", F.lower(F.trim("login")).alias("login"), F.upper(F.trim("action")).alias("action"),
-                      F.col("occurred_at").cast("timestamp_ntz").alias("started_at"))
-              .join(accounts, F.col("login") == F.col("__login"), "left"))
-    reason = (F.when(~F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)), "invalid_action")
-              .when(F.col("__login").isNull(), "unknown_login"))
-    events = events.withColumn("reason", reason).drop("__login")
-    cut_lineage(events.filter("reason is not null"), "access-rejected")
-    in_order = Window.partitionBy("login").orderBy("started_at", "event_id")
-    ended = F.when(F.lead("action").over(in_order) == "LOGOUT", F.lead("started_at").over(in_order))
-    return (events.filter("reason is null").withColumn("ended_at", ended).filter("action = 'LOGIN'")
-            .select("event_id", "login", "account_type", "started_at", "ended_at",
-                    F.expr("timestampdiff(SECOND, started_at, ended_at)").cast("bigint").alias("seconds")))
+    events = cut_lineage(sorted_out_events(m), "access-events")
+    add_rejected_events(events, rejected or work_dir(m.spark, "rejected-access-events"))
+    fitting = events.filter("reason is null").select("event_id", "login", "account_type", "action", "occurred_at")
+    ends = (F.col("next.login") == F.col("login")) & (F.col("next.action") == "LOGOUT")
+    return (with_next(fitting, [F.col("login"), F.col("occurred_at"), F.col("event_id")]).filter("action = 'LOGIN'")
+            .select("event_id", "login", "account_type", F.col("occurred_at").alias("started_at"),
+                    F.when(ends, F.col("next.occurred_at")).alias("ended_at"))
+            .withColumn("seconds", F.expr("timestampdiff(SECOND, started_at, ended_at)").cast("bigint")))

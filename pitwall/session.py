@@ -2,7 +2,7 @@
 
 The library never hard-wires cluster settings; `build_session` only fills
 in defaults that matter for these jobs (adaptive execution with skew-join
-splitting, UTC session time, no web UI) when the caller has not set them.
+splitting, UTC session time, no web UI, streaming state on disk) when the caller has not set them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

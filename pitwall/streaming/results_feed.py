@@ -1,13 +1,14 @@
 """Structured Streaming jobs over the results feed.
 
 The feed delivers raw results rows; a row can arrive years after its race and
-in any order, and a redelivered row is identical to the first copy (same
-`received_at` included).  Both jobs therefore:
-
-* drop a row that an earlier batch has landed.  Landed rows keep a digest of
-  the raw row and lie in folders by month of arrival.  Copies share that
-  month, so a batch is compared with the months it names, not with all
-  rows, and no row is ever too late;
+in any order, and a redelivered row is identical to the first copy.  Both jobs
+therefore:
+
+* drop a row that was delivered before.  The digests of all rows so far are
+  keyed state of the stream, kept in Spark's state store: a batch looks up its
+  own rows there and reads nothing of the fact, and no row is ever too late.
+  The state has 16 bytes and a key for each row; sessions made by
+  `pitwall.session` keep it in RocksDB, on disk;
 * conform each row exactly as the batch load does, against dimension tables
   read whole (stream-static), so the final state equals a full load;
 * write one part per micro-batch (`epoch=<batch id>`, overwrite), so a batch
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +29,10 @@ from pitwall.plans.model import Model
 POINTS = "decimal(12,2)"
 
 
-def _landed(spark: SparkSession, path: str, months: list[int], epoch: int) -> DataFrame | None:
-    """Digests of rows that batches before `epoch` landed in the given months; None before the first batch."""
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing there, or only empty parts
-            return None
-        raise
-    return rows.filter(F.col("arrived").isin(months) & (F.col("epoch") < epoch)).select("row_digest")
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """The rows of a stream that no earlier row, in this batch or before, equals in every column."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*stream.columns))))
+    return stream.withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine_path: str, checkpoint: str,
@@ -50,30 +45,21 @@ def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine
     races = m.races.select("race_id", "season")
 
     def land(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        month = F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
-        digest = F.md5(F.to_json(F.struct(*batch.columns)))
-        rows = conform.typed_results(batch, digest.alias("row_digest"), month.alias("arrived")).dropDuplicates(["row_digest"])
-        months = [r.arrived for r in batch.select(month.alias("arrived")).distinct().collect()]
-        for path in (fact_path, quarantine_path):
-            if (earlier := _landed(spark, path, months, epoch)) is not None:
-                rows = rows.join(earlier, "row_digest", "left_anti")
-        marked = conform.with_failed_reference(rows, races, m.driver_refs, m.constructor_refs).persist()
+        marked = conform.with_failed_reference(conform.typed_results(batch), races, m.driver_refs, m.constructor_refs).persist()
         good = marked.filter("failed_reference is null")
-        keep = [*conform.RESULT_COLUMNS, "row_digest", "arrived"]
 
-        def write(df: DataFrame, path: str, *by: str) -> None:
-            df.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(path, f"epoch={epoch}"))
+        def write(df: DataFrame, path: str) -> None:
+            df.write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch}"))
 
-        write(good.select(*keep), fact_path, "arrived")
-        write(marked.filter("failed_reference is not null").select(*keep, "failed_reference"), quarantine_path, "arrived")
+        write(good.select(*conform.RESULT_COLUMNS), fact_path)
+        write(marked.filter("failed_reference is not null").select(*conform.RESULT_COLUMNS, "failed_reference"), quarantine_path)
         if points_path:
             write(good.groupBy("season", "constructor_ref").agg(
                 F.sum("points").alias("points"), F.count_if(F.col("position_order") == 1).alias("wins"),
                 F.count("*").alias("entries")), points_path)
         marked.unpersist()
 
-    w = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    w = first_deliveries(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

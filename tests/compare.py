@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("countries", "nationality_map", "time_zones", "cities", "airports", "circuits", "constructors",
-              "drivers", "races", "results", "standings", "driver_uploads")
+              "drivers", "races", "results", "standings", "driver_uploads", "qualifying", "access_events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -45,6 +45,14 @@ def test_sessions(model):
     assert [(r.event_id, r.login, r.seconds) for r in rows] == [(1, "ann_d", 300), (4, "ann_d", None), (5, "ann_d", None)]
 
 
+def test_rejected_events_are_added_once(model, tmp_path):
+    table = str(tmp_path / "rejected")
+    for _ in range(2):
+        rows = accounts.rejected_access_events.build(model, table).orderBy("event_id").collect()
+        assert [(r.event_id, r.login, r.action, r.reason) for r in rows] == [(6, "ann_d", "LOGON", "action"), (7, "eve_d", "LOGIN", "login")]
+    assert accounts.account_sessions.build(model, table).count() == 3 and model.spark.read.parquet(table).count() == 2
+
+
 def test_access_log_gives_reasons(model):
     rows = accounts.access_log.build(model).collect()
     assert sorted(r.reason for r in rows if r.reason) == ["invalid_action", "unknown_login"]

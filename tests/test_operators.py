@@ -134,3 +134,15 @@ def test_number_rows_is_dense_and_ordered(spark):
     got = number_rows(df, [F.col("name").asc_nulls_last(), F.col("k")], "n").collect()
     want = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[0]))
     assert sorted((r.n, r.k) for r in got) == [(i + 1, k) for i, (k, _) in enumerate(want)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_next_rows_cross_partitions(spark, partitions):
+    from pitwall.operators.following import with_next
+
+    rows = [("hot" if n % 3 else f"k{n % 11}", n // 2, n) for n in range(200)] + [(None, None, -1)]
+    df = spark.createDataFrame(rows, "key string, at int, id int").repartition(partitions)
+    found = with_next(df, [F.col("key"), F.col("at"), F.col("id")]).collect()
+    order = sorted(rows, key=lambda r: (r[0] is not None, r))
+    assert {r.id: r.next and tuple(r.next) for r in found} == {a[2]: b for a, b in zip(order, [*order[1:], None], strict=True)}
+    assert with_next(df.limit(0), [F.col("id")]).count() == 0

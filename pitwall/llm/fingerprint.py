@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pitwall.llm.frames import map_batches
 from pitwall.llm.hashing import MIX, inverse_powers, mixed, prefix_sums
 
-#: Length of k-mers and of their inner substrings, and the lengths of texts that get such anchors (from, below).
-#: The ranges overlap, so that texts of up to twice another's length share a kind.
-SCALES = ((5, 2, 0, 100), (12, 4, 0, 2000), (48, 8, 1000, 2 ** 62))
+#: Length of k-mers and of their inner substrings, the same for all texts, so that any two can be compared.
+KMER, INNER = 12, 4
 ANCHOR = np.dtype([("hash", "<u4"), ("gap", "<u2")])
 
+
 def least_of(x: np.ndarray, size: int) -> np.ndarray:
     """The minimum of every window of `size` values, by doubling."""
     width = 1
@@ -38,7 +38,7 @@ def least_of(x: np.ndarray, size: int) -> np.ndarray:
     return x
 
 
-def anchors(sums: np.ndarray, k: int, s: int) -> np.ndarray:
+def anchors(sums: np.ndarray, k: int = KMER, s: int = INNER) -> np.ndarray:
     """Positions and hashes of the closed syncmers among the k-mers."""
     if len(sums) <= k:
         return np.zeros(0, ANCHOR)
@@ -61,13 +61,10 @@ def packed(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=4)
 def fingerprint(text: str | None) -> str:
-    """The anchors of each scale in base64, joined by a dot; those of the whole text where there is none."""
-    codes = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
-    sums = prefix_sums(codes)
-    found = [anchors(sums, k, s) if low <= len(codes) < high else np.zeros(0, ANCHOR) for k, s, low, high in SCALES]
-    if not any(map(len, found)):
-        found.append(packed(np.zeros(1, np.int64), sums[-1:]))
-    return ".".join(base64.b64encode(f.tobytes()).decode() for f in found)
+    """The text's anchors in base64; one for the whole text where it is too short for any."""
+    sums = prefix_sums(np.frombuffer((text or "").encode("utf-32-le"), np.uint32))
+    found = anchors(sums)
+    return base64.b64encode((found if len(found) else packed(np.zeros(1, np.int64), sums[-1:])).tobytes()).decode()
 
 
 def numbered(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +77,13 @@ def numbered(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of anchors that match at the commonest displacement, on the finest scale that both texts have."""
+    """The share of anchors that match at the commonest displacement."""
     if a == b:
         return 1.0
-    for x, y in zip(a.split(".")[:len(SCALES)], b.split("."), strict=False):
-        if x and y:
-            (keys, at), (others, there) = (numbered(np.frombuffer(base64.b64decode(f), ANCHOR)) for f in (x, y))
-            _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
-            shifts = np.unique(at[i] - there[j], return_counts=True)[1]
-            return float(shifts.max(initial=0) / max(len(keys), len(others)))
-    return 0.0
+    (keys, at), (others, there) = (numbered(np.frombuffer(base64.b64decode(f), ANCHOR)) for f in (a, b))
+    _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
+    shifts = np.unique(at[i] - there[j], return_counts=True)[1]
+    return float(shifts.max(initial=0) / max(len(keys), len(others)))
 
 
 def compare(texts: DataFrame) -> DataFrame:

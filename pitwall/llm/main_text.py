@@ -4,9 +4,10 @@ Markup is stripped so that every block of the page is one line; menus,
 headers, footers, sidebars, notices, adverts, forms and comments leave empty
 lines.  The text lengths of a few successive lines are summed in a sliding
 window: the main text starts where that sum surges and ends where it dives to
-nothing.  Where a page marks its article, the lines in it are the main text.
+nothing.
 
-A page without text, or a null html, gives an empty text.
+A page without text, or a null html, gives an empty text.  Pages are handled one
+by one and whole, however long; repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -49,10 +50,13 @@ for _name, _ended in {"td": "td th", "th": "td th", "tr": "tr", "tbody": "thead
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Words in a class, id or role that mark what surrounds a text.
-SURROUNDING_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|gdpr|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+SURROUNDING = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|"
+               r"footer|gdpr|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
+               r"social|sponsor\w*|subscribe|toolbar|widget)")
+WHOLE_NAME = re.compile(rf"(?:^|\s){SURROUNDING}(?:$|\s)", re.IGNORECASE)
+#: Containers are often named by several words; `with-sidebar` and the like name the layout beside a text, though.
+PART_OF_NAME = re.compile(r"(?:^|[\s_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?<!\bhas[_-])(?<!\bno[_-])"
+                          rf"{SURROUNDING}(?:$|[\s_-])", re.IGNORECASE)
 
 
 def surrounds(name: str, attributes: str, in_article: bool) -> bool:
@@ -61,7 +65,8 @@ def surrounds(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("body", "html", "article", "main"):
         return False
-    return any(SURROUNDING_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
+    marks = PART_OF_NAME if name in BLOCKS - PARAGRAPHS else WHOLE_NAME
+    return any(marks.search("".join(m)) for m in NAMES.findall(attributes))
 
 
 class OpenElements:
@@ -100,15 +105,15 @@ class OpenElements:
                      if name not in PARAGRAPHS), 0)
 
 
-def lines_of(html: str) -> list[tuple[str, bool, int]]:
-    """Every block's text, whether an article holds it, and its holder; surroundings leave empty lines."""
+def lines_of(html: str) -> list[tuple[str, int]]:
+    """Every block's text and its holder; surroundings leave empty lines."""
     html = HIDDEN.sub(" ", html)
     lines, words = [], []
     inside, article, at = OpenElements(), 0, 0
 
     def end_line() -> None:
         if text := " ".join(unescape("".join(words)).split()):  # wrappers alone don't part the text
-            lines.append((text, article > 0, inside.holder()))
+            lines.append((text, inside.holder()))
         words.clear()
 
     for tag in TAG.finditer(html):
@@ -129,7 +134,7 @@ def lines_of(html: str) -> list[tuple[str, bool, int]]:
                 if not closing and name not in VOID and (name in BLOCKS or name == inside.names[inside.left_out]):
                     inside.open(name)
                 continue
-            lines += [("", False, 0)] * WINDOW
+            lines += [("", 0)] * WINDOW
             if closing and name not in ("article", "main"):
                 continue
         if name == "br":
@@ -152,9 +157,7 @@ def lines_of(html: str) -> list[tuple[str, bool, int]]:
 def main_text(html: str | None) -> str:
     """The blocks between the first surge and the last dive of the main text, one on a line."""
     lines = lines_of(html or "")
-    if any(inside for _, inside, _ in lines):
-        return "\n".join(text for text, inside, _ in lines if inside)
-    sizes = np.array([len(text) for text, _, _ in lines], np.int64)
+    sizes = np.array([len(text) for text, _ in lines], np.int64)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(WINDOW, np.int64))  # of each line and those just before it
@@ -164,12 +167,12 @@ def main_text(html: str | None) -> str:
     weights = np.array([sizes[a:b].sum() for a, b in edges])
     chosen = edges[weights >= SHARE * weights.max()]
     largest: Counter[int] = Counter()
-    for text, _, holder in lines[slice(*edges[weights.argmax()])]:
+    for text, holder in lines[slice(*edges[weights.argmax()])]:
         largest[holder] += len(text)
     home = largest.most_common(1)[0][0]
-    beside = [i for i, (text, _, holder) in enumerate(lines) if text and holder == home]
+    beside = [i for i, (text, holder) in enumerate(lines) if text and holder == home]
     start, end = min(chosen[0][0], beside[0]), max(chosen[-1][1], beside[-1] + 1)
-    return "\n".join(text for text, _, _ in lines[start:end] if text)
+    return "\n".join(text for text, _ in lines[start:end] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

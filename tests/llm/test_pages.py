@@ -64,6 +64,25 @@ def test_main_text_keeps_short_blocks_beside_it():
     assert main_text.main_text(f"<div>{parted}</div><aside>More</aside><div>Legal</div>").split("\n")[::2] == ["Start.", "End."]
 
 
+def test_main_text_isnt_misled_by_names_and_teasers():
+    story = "<p>" + "Long story. " * 30 + "</p><p>It ends.</p>"
+    want = f"{('Long story. ' * 30).strip()}\nIt ends."
+    teaser = main_text.main_text(f"<div>{story}</div><aside><article>Teaser</article></aside>")
+    assert teaser == want and want in main_text.main_text(f"<div>{story}</div><nav>x</nav><article>Teaser</article>")
+    for name in ("page with-sidebar", "no-sidebar", "has_sidebar"):
+        assert main_text.main_text(f"<div class='{name}'>{story}</div>") == want
+    assert main_text.main_text("<h2 class='banner-headline'>News</h2><p>At <span class='share-price'>12</span> now.") == "News\nAt 12 now."
+    assert main_text.main_text(f"<div>{story}</div><section class='commentlist'><p>{'Nice! ' * 99}</section>") == want
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", "<p>One.", "x"), (1, "u", "<p>One.", "x"), (None, None, None, None), (2, "", "<p>\U0001f600 two", "y")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    assert sorted(map(tuple, main_text.extract(pages).collect()), key=repr) == sorted(
+        [(1, "u", "One.", 4), (1, "u", "One.", 4), (None, None, "", 0), (2, "", "\U0001f600 two", 5)], key=repr)
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
 def test_urls_are_judged_by_rule_then_by_model(spark):
     urls = [f"http://good{i}.example.net/en/tea-{i}" for i in range(40)] + [f"http://bad{i}.spam.net/xxx-{i}" for i in range(40)]
     odd = ["HTTP://WWW.Example.NET/en/x?q#f", "http://example.net", "http://xnet/a", None, "no-scheme/en/", "http://good.test/en/tea-1",

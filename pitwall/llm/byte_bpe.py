@@ -36,7 +36,9 @@ LATIN_CLASSES = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼
 KEPT_PIECES = 600_000
 
 #: From this many bytes on, equal pairs of a piece are merged together where order can't matter.
-LONG_PIECE = 64
+LONG_PIECE = 4096
+#: The recursive query keeps every state of a piece, which grows with its squared length; pieces share a query up to this sum.
+MOST_SQUARES = 2 ** 26
 
 MERGE_SHORT = """
 with recursive state as (
@@ -126,8 +128,10 @@ class Codec:
     def contract(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of each piece."""
         out: list[np.ndarray] = [np.array([self.ranks[p]] if p in self.ranks else [], np.int32) for p in pieces]
-        short = [i for i, p in enumerate(pieces) if p not in self.ranks and len(p) < LONG_PIECE]
-        if short:
+        waiting = [i for i, p in enumerate(pieces) if p not in self.ranks and len(p) < LONG_PIECE]
+        part = np.cumsum([len(pieces[i]) ** 2 for i in waiting]) // MOST_SQUARES
+        for number in np.unique(part):
+            short = [waiting[k] for k in np.flatnonzero(part == number)]
             sizes = np.array([0, *(len(pieces[i]) for i in short)], np.int32).cumsum(dtype=np.int32)
             tokens = self.single[np.frombuffer(b"".join(pieces[i] for i in short), np.uint8)]
             self.db.register("pieces", pa.table({"word": pa.array(short, pa.int32()),

@@ -165,8 +165,52 @@ def test_fingerprints_follow_shared_passages():
     assert fingerprint.likeness(fingerprint.fingerprint(a), fingerprint.fingerprint("other " * 800)) < 0.05
     assert fingerprint.fingerprint("") == fingerprint.fingerprint("") != fingerprint.fingerprint("x")
     codes = np.frombuffer(a.encode("utf-32-le"), np.uint32)
-    shifted = fingerprint.anchors(fingerprint.prefix_sums(codes[100:]), 48, 8)["hash"]
-    assert np.isin(shifted, fingerprint.anchors(fingerprint.prefix_sums(codes), 48, 8)["hash"]).all()
+    shifted = fingerprint.anchors(fingerprint.prefix_sums(codes[100:]))["hash"]
+    assert np.isin(shifted, fingerprint.anchors(fingerprint.prefix_sums(codes))["hash"]).all()
+
+
+def test_likeness_doesnt_depend_on_length():
+    random = np.random.default_rng(4)
+    text = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz  "), 4000))
+    of = fingerprint.fingerprint
+    assert 0.4 < fingerprint.likeness(of(text[:999]), of(text[:2000])) < 0.6
+    for size in (200, 1900, 2100, 4000):
+        edited = "".join("#" if i % 45 == 0 else c for i, c in enumerate(text[:size]))
+        assert fingerprint.likeness(of(text[:size]), of(edited)) > 0.6
+
+
+def test_anchors_equal_brute_force():
+    text = "the same words come again and again, the same words with other ends"
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    sums, k, s = fingerprint.prefix_sums(codes), fingerprint.KMER, fingerprint.INNER
+    one = lambda at: fingerprint.anchors(fingerprint.prefix_sums(codes[at:at + k]))  # a k-mer's choice depends on it alone
+    chosen = [at for at in range(len(text) - k + 1) if len(one(at))]
+    found = fingerprint.anchors(sums)
+    assert np.cumsum(found["gap"]).tolist() == chosen and 0 < len(chosen) < len(text) // 2 and s < k
+    assert found["hash"].tolist() == [int(one(at)["hash"][0]) for at in chosen]
+
+
+def test_comparison_of_odd_texts(spark):
+    rows = [(1, None, "", None, 0), (1, None, "", None, 0), (None, "é" * 50, None, "é" * 50, 1), (2, "a b", "a b", "c", 2)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, edited string, next_text string, fingerprint int")
+    found = {r.doc_id: r for r in fingerprint.compare(texts).collect()}
+    assert (found[1].near_edited, found[1].near_next, found[1].n_chars) == (1, 1, 0)
+    assert (found[None].near_edited, found[None].near_next) == (0, 1) and (found[2].near_edited, found[2].near_next) == (1, 0)
+    assert fingerprint.compare(texts).count() == 4 and fingerprint.compare(texts.limit(0)).count() == 0
+
+
+def test_long_pieces_without_a_break_are_encoded_whole():
+    import tiktoken
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    tokenizer = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    random = np.random.default_rng(6)
+    runs = lambda size, count: " ".join("".join(map(chr, random.integers(0x4E00, 0x9FA5, size))) for _ in range(count))
+    letters = " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 3000)) for _ in range(12))
+    texts = [runs(30, 500), runs(1300, 2), letters]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in byte_bpe.codec(path).encode(texts)] == [
+        tokenizer.encode_ordinary(t) for t in texts]
 
 
 def test_empty_tables(spark, docs):

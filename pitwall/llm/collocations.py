@@ -6,9 +6,9 @@ shorter beginnings, which gives the counts of all shorter phrases, of single
 words and of all words, without a row for each n-gram length.
 
 Most windows are met once.  A phrase can't be frequent if a part of it is rare,
-so windows end where they would become rare.  Pairs, and then longer runs whose
-parts are frequent, are counted by hash first; a bitmap of fixed size for each
-length tells tasks which may be frequent.  It never misses a frequent run, and
+so rare words stay empty and windows end where they would become rare.  Words and
+pairs, and then longer runs whose parts are frequent, are counted by hash first;
+a bitmap of fixed size for each such count tells tasks which may be frequent.  It never misses a frequent run, and
 rare ones that it lets pass only cost work.
 
 A phrase is scored at its weakest cut: how often it occurs, squared, against how
@@ -36,12 +36,18 @@ from pitwall.operators.lineage import cut_lineage
 #: Phrases don't reach across punctuation and line breaks; blanks and tabs part words.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 IS_BREAK, IS_BLANK = (np.isin(np.arange(256), list(chars)) for chars in (BREAKS, BLANKS))
-#: Bits of the map of frequent runs of one length: 16 MB.
+#: Bits of a map of frequent runs: 16 MB.
 BITS = 2 ** 27
 SLICE = 200  # texts handled at a time
 SCALE = 1_000_000
 
 
+def may_be_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a map of frequent runs has the hashes' bits."""
+    place = (hashes & np.uint64(BITS - 1)).astype(np.int64)
+    return (bits[place >> 6] >> (place & 63)) & 1 > 0
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, the text of each, its hash within the language, and whether its piece goes on after it."""
@@ -82,8 +88,7 @@ class Words:
                 open_ = open_ & np.append(open_[1:], np.zeros(min(1, len(open_)), bool))
             hashes = mixed(hashes * MIX[0] + np.append(self.hashes[more:], np.zeros(min(more, len(hashes)), np.uint64)))
             if bits is not None:
-                place = (hashes & np.uint64(BITS - 1)).astype(np.int64)
-                open_ = open_ & ((bits[place >> 6] >> (place & 63)) & 1 > 0)
+                open_ = open_ & may_be_in(bits, hashes)
             yield open_, hashes
 
 
@@ -92,10 +97,14 @@ def with_lang(docs: DataFrame) -> DataFrame:
 
 
 def frequent_runs(docs: DataFrame, least: int, known: list) -> np.ndarray:
-    """A map with a bit for every run, one word longer than the last one known, that occurs `least` times in a language."""
+    """A map with a bit for every run, one word longer than the last one known, that occurs `least` times in a language.
+
+    The first map is of pairs, and has the single words too.
+    """
     def runs(batch: pa.RecordBatch) -> list:
-        *_, (open_, hashes) = Words.of(batch).runs([k.value for k in known])
-        return [pa.array(hashes[open_].view(np.int64))]
+        found = Words.of(batch)
+        *_, (open_, hashes) = found.runs([k.value for k in known])
+        return [pa.array(np.concatenate([hashes[open_], found.hashes[:0] if known else found.hashes]).view(np.int64))]
 
     frequent = map_batches(with_lang(docs), runs, "run bigint", rows=SLICE).groupBy("run").agg(
         F.count(F.lit(1)).alias("f")).filter(F.col("f") >= least)
@@ -107,14 +116,18 @@ def frequent_runs(docs: DataFrame, least: int, known: list) -> np.ndarray:
 
 
 def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """lang and the columns w0, w1, ...: each word and those after it, empty where the piece ends or the window gets rare."""
+    """lang and the columns w0, w1, ...: each word and those after it, empty where the piece ends or the window gets rare.
+
+    A rare word leaves a row of empty columns, so that all words are counted.  Windows have two words at least.
+    """
     known = []
     for _ in range(1, longest):
         known.append(docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, least, known)))  # BITS / 8 bytes each
 
     def rows(batch: pa.RecordBatch) -> list:
         found = Words.of(batch)
-        columns, size = [batch.column(0).take(pa.array(found.text)), found.words], len(found.words)
+        first, size = pc.if_else(pa.array(may_be_in(known[0].value, found.hashes)), found.words, ""), len(found.words)
+        columns = [batch.column(0).take(pa.array(found.text)), first]
         for more, (open_, _) in zip(range(1, longest), found.runs([k.value for k in known]), strict=False):
             after = found.words.take(pa.array(np.minimum(np.arange(more, size + more), max(0, size - 1))))
             columns.append(pc.if_else(pa.array(open_), after, ""))

@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         params["out"] = a.out
     df = job(spark, a.folder, **params)
     if a.out and not writes:
-        (reports.write_document if a.json else views.write_snapshot)(df, a.out)
+        (reports.write_document if a.json else loads.write_table)(df, a.out)
     else:
         df.show(a.show, truncate=False)
     return 0

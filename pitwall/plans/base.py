@@ -56,8 +56,8 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
 
     # One pass over the feed serves the rows kept and the counts of rows dropped.
     marked = cut_lineage(conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()),
-                                                       m.races.select("race_id", "season"), m.driver_refs,
-                                                       m.constructor_refs), "results-marked")
+                                                       m.races.select("race_id", "season"), m.written("known_drivers"),
+                                                       m.written("known_constructors")), "results-marked")
     kept = marked.filter("failed_reference is null").select(*conform.RESULT_COLUMNS, "season")
     language_names, language_codes = conform.load_languages(m.raw("languages"))
     standings = m.standings.withColumn("standing_id", conform.standing_id())
@@ -73,6 +73,7 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
          ("races_dropped", races_dropped_unknown_circuit.build(m)),
          ("results", kept, ("season",)),
          ("results_dropped", count_failures(marked)),
+         ("driver_sketches", conform.driver_sketches(kept)),
          ("languages", language_names),
          ("language_codes", language_codes),
          ("feature_codes", conform.load_feature_codes(m.raw("feature_codes"))),

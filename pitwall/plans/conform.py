@@ -168,11 +168,15 @@ def typed_results(raw: DataFrame, *more: Column) -> DataFrame:
         blank_to_null("status").alias("status"), "received_at", *more)
 
 
-def with_failed_reference(typed: DataFrame, races: DataFrame, driver_refs: DataFrame, constructor_refs: DataFrame) -> DataFrame:
-    """Typed results with their race's columns and the first reference that fails: race, driver, constructor or status."""
+def with_failed_reference(typed: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Typed results with their race's columns and the first reference that fails: race, driver, constructor or status.
+
+    `drivers` and `constructors` hold each known ref once.  They should be written tables (`Model.written`), as
+    Spark splits a hot ref only where the other side of the join comes straight from its scan.
+    """
     t = (typed.join(races.withColumn("__race", F.lit(True)), "race_id", "left")
-         .join(driver_refs.distinct().withColumn("__driver", F.lit(True)), "driver_ref", "left")
-         .join(constructor_refs.distinct().withColumn("__constructor", F.lit(True)), "constructor_ref", "left"))
+         .join(drivers.withColumn("__driver", F.lit(True)), "driver_ref", "left")
+         .join(constructors.withColumn("__constructor", F.lit(True)), "constructor_ref", "left"))
     reason = (F.when(F.col("__race").isNull(), "race").when(F.col("__driver").isNull(), "driver")
               .when(F.col("__constructor").isNull(), "constructor").when(F.col("status").isNull(), "status"))
     return t.withColumn("failed_reference", reason).drop("__race", "__driver", "__constructor")
@@ -207,6 +211,15 @@ def conform_entries(raw: DataFrame, races: DataFrame, driver_refs: DataFrame,
             .join(constructor_refs, "constructor_ref", "left_semi"))
 
 
+# Base-2 logarithm of a sketch's size: counts up to about 16 000 are exact, larger ones within 1%.
+SKETCH_SIZE = 14
+
+
+def driver_sketches(entries: DataFrame) -> DataFrame:
+    """Theta sketch of the drivers of every season and constructor, of bounded size however many entries there are."""
+    return entries.groupBy("season", "constructor_ref").agg(F.theta_sketch_agg("driver_ref", SKETCH_SIZE).alias("drivers"))
+
+
 def load_results(raw: DataFrame, races: DataFrame, driver_refs: DataFrame, constructor_refs: DataFrame) -> DataFrame:
     """Results fact: identical raw rows once, only entries whose references all resolve."""
     return conform_entries(raw, races, driver_refs, constructor_refs).select(*RESULT_COLUMNS)

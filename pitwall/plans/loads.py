@@ -149,7 +149,7 @@ def orphan_standings_by_kind(m) -> DataFrame:
 def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
     marked = conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()), m.races.select("race_id"),
-                                           m.driver_refs, m.constructor_refs)
+                                           m.written("known_drivers"), m.written("known_constructors"))
     return count_failures(marked)
 
 

@@ -32,6 +32,7 @@ class Model:
         self.source = source
         self._raw: dict[str, DataFrame] = {}
         self._scoped: dict[str, Model] = {}
+        self._written: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
@@ -54,6 +55,7 @@ class Model:
             "race_id", "season", "round", "race_name", "race_date", "race_time", "circuit_ref")
         self.__dict__["races"] = races
         self.__dict__["standings"] = read(os.path.join(base, "standings")).drop("standing_id")
+        self.__dict__["driver_sketches"] = read(os.path.join(base, "driver_sketches"))
         fact = read(os.path.join(base, "results"))
         self.__dict__["results"] = fact.select(*conform.RESULT_COLUMNS)
         self.__dict__["entries"] = fact.join(
@@ -75,6 +77,19 @@ class Model:
             self.__dict__["results"] = self.entries.select(*conform.RESULT_COLUMNS)
         return self
 
+    def written(self, attr: str) -> DataFrame:
+        """A small table of names or keys, written once for all reports of this model.
+
+        The results are joined to it by refs of which one may hold a large
+        share of them.  Spark splits such a ref only if the other side of the
+        join comes straight from a scan, not from a grouping.
+        """
+        from pitwall.operators.lineage import cut_lineage
+
+        if attr not in self._written:
+            self._written[attr] = cut_lineage(getattr(self, attr), f"model-{attr}")
+        return self._written[attr]
+
     def for_country(self, country_code: str) -> "Model":
         """A model of the same input restricted to one country's cities and airports (one per country)."""
         if country_code not in self._scoped:
@@ -164,6 +179,16 @@ class Model:
     def constructor_refs(self) -> DataFrame:
         return conform.ref_keys(self.raw("constructors"), "constructor_id", "constructor_ref")
 
+    @cached_property
+    def known_drivers(self) -> DataFrame:
+        """Each driver ref once."""
+        return self.driver_refs.distinct()
+
+    @cached_property
+    def known_constructors(self) -> DataFrame:
+        """Each constructor ref once."""
+        return self.constructor_refs.distinct()
+
     @cached_property
     def entries(self) -> DataFrame:
         """Results with their race's season, round, name, strict date and circuit ref."""
@@ -173,6 +198,10 @@ class Model:
     def results(self) -> DataFrame:
         return self.entries.select(*conform.RESULT_COLUMNS)
 
+    @cached_property
+    def driver_sketches(self) -> DataFrame:
+        return conform.driver_sketches(self.entries)
+
     @cached_property
     def standings(self) -> DataFrame:
         return conform.load_standings(self.raw("standings"), self.driver_refs, self.constructor_refs)

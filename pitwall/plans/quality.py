@@ -202,27 +202,28 @@ def mojibake_rows(m) -> DataFrame:
 def repair_names(circuits: DataFrame, fixes: DataFrame) -> DataFrame:
     """Circuit names with broken characters repaired.
 
-    A hand-written fix (ref -> name) wins.  Otherwise each broken word holding
-    exactly one replacement character is matched against the words of all
-    intact circuit names: when exactly one intact word has the same letters
-    around the broken position, it replaces the broken word.  Matching is an
-    equi-join on (length, position, word with that position removed).
+    A hand-written fix (ref -> name) wins.  Otherwise each broken word is
+    matched against the words of all intact circuit names: when exactly one
+    intact word has the same letters around the broken ones, it replaces the
+    broken word.  Candidates are found by an equi-join on the word's length and
+    its longest run of intact letters at their position.
     """
     c = circuits.select(norm_key("circuit_id").alias("circuit_ref"), F.col("name").alias("name_before"))
     words = (c.filter(~F.col("name_before").contains(REPLACEMENT_CHAR))
              .select(F.explode(F.split("name_before", " ")).alias("w")).filter(F.col("w") != "").distinct())
-    vocab = (words.select("w", F.explode(F.sequence(F.lit(1), F.char_length("w"))).alias("pos"))
-             .select(F.char_length("w").alias("len"), "pos",
-                     F.concat(F.expr("substring(w, 1, pos - 1)"), F.expr("substring(w, pos + 1)")).alias("rest"), "w"))
     broken = (c.filter(F.col("name_before").contains(REPLACEMENT_CHAR))
               .select("circuit_ref", "name_before",
                       F.posexplode(F.split("name_before", " ")).alias("i", "bw")))
-    one = F.char_length("bw") - F.char_length(F.regexp_replace("bw", REPLACEMENT_CHAR, "")) == 1
-    cand = (broken.filter(one)
-            .select("circuit_ref", "i", "bw", F.char_length("bw").alias("len"),
-                    (F.instr("bw", REPLACEMENT_CHAR)).alias("pos"),
-                    F.regexp_replace("bw", REPLACEMENT_CHAR, "").alias("rest"))
-            .join(vocab, ["len", "pos", "rest"], "inner")
+    runs = F.transform(F.split("bw", REPLACEMENT_CHAR), lambda r: F.struct(F.char_length(r).alias("size"), r.alias("run")))
+    any_letter = F.replace(F.regexp_replace("bw", r"([\\%_])", r"\\$1"), F.lit(REPLACEMENT_CHAR), F.lit("_"))
+    keys = (broken.filter(F.col("bw").contains(REPLACEMENT_CHAR))
+            .select("circuit_ref", "i", "bw", any_letter.alias("pattern"), F.char_length("bw").alias("len"), F.array_max(runs).alias("r"))
+            .select("circuit_ref", "i", "pattern", "len", F.expr("instr(bw, r.run)").alias("start"), "r.size", "r.run")
+            .filter("size > 0"))
+    places = keys.select("len", "start", "size").distinct()  # intact words are cut only where a broken one needs it
+    vocab = (words.withColumn("len", F.char_length("w")).join(places, "len")
+             .select("w", "len", "start", F.expr("substring(w, start, size)").alias("run")))
+    cand = (keys.join(vocab, ["len", "start", "run"], "inner").filter(F.expr("w like pattern"))
             .groupBy("circuit_ref", "i").agg(F.countDistinct("w").alias("n"), F.min("w").alias("w"))
             .filter(F.col("n") == 1).select("circuit_ref", "i", "w"))
     rebuilt = (broken.join(cand, ["circuit_ref", "i"], "left")

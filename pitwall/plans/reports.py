@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.plans.conform import SKETCH_SIZE
 from pitwall.plans.query import query
 from pitwall.plans.views import entry_recency, latest_team
 
@@ -118,19 +119,15 @@ def constructor_driver_count(m) -> DataFrame:
                     F.coalesce("drivers", F.lit(0)).cast("bigint").alias("drivers")))
 
 
-# Base-2 logarithm of the sketch's size: counts up to about 16 000 are exact, larger ones within 1%.
-SKETCH_SIZE = 14
-
-
 @query
 def approx_constructor_driver_count(m) -> DataFrame:
-    """Distinct drivers per constructor by theta sketches, in one pass over the results.
+    """Distinct drivers per constructor, merged from the theta sketches of its seasons.
 
-    A sketch is a partial aggregate of bounded size, so the hot constructor's
-    millions of entries never meet in one task.
+    A written base keeps these sketches, so that no result is read there.  Without one, they are
+    made in one pass over the results.
     """
-    count = F.expr(f"theta_sketch_estimate(theta_sketch_agg(driver_ref, {SKETCH_SIZE}))")
-    return m.results.groupBy("constructor_ref").agg(F.round(count).cast("bigint").alias("approx_drivers"))
+    count = F.theta_sketch_estimate(F.theta_union_agg("drivers", SKETCH_SIZE))
+    return m.driver_sketches.groupBy("constructor_ref").agg(F.round(count).cast("bigint").alias("approx_drivers"))
 
 
 @query
@@ -226,7 +223,7 @@ def _driver_seasons(m) -> DataFrame:
     """
     races = (m.entries.groupBy("driver_ref", "season", "race_id", "round", "race_name", "circuit_ref")
              .agg(F.sum("points").alias("points"), F.sum(F.when(F.col("points") > 0, F.col("points"))).cast(POINTS).alias("race_points"))
-             .join(m.circuit_names, "circuit_ref", "left"))
+             .join(m.written("circuit_names"), "circuit_ref", "left"))
     item = F.struct(*_nulls_last("round", "race_name"), "race_id", "round", "race_name", "circuit_name", "race_points")
     return (races.groupBy("driver_ref", "season")
             .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("season_points"),
@@ -266,37 +263,57 @@ def poles_per_driver(m) -> DataFrame:
             .select("driver_ref", "driver_name", "poles"))
 
 
+def _driver_cells(m) -> DataFrame:
+    """Per driver, season and circuit name: points, wins, races and `__t`, the team of the latest entry.
+
+    One pass over the fact: entries are summed before names are joined.
+    """
+    summed = (m.entries.groupBy("driver_ref", "season", "circuit_ref", "constructor_ref")
+              .agg(F.sum("points").alias("points"), _wins().alias("wins"), F.count("*").alias("races"),
+                   F.min(entry_recency()).alias("__o")))
+    return (summed.join(m.circuit_names, "circuit_ref", "left").join(m.constructor_names, "constructor_ref", "left")
+            .groupBy("driver_ref", "season", "circuit_name")
+            .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), F.sum("wins").alias("wins"),
+                 F.sum("races").alias("races"), latest_team("__o").alias("__t")))
+
+
 @query
-def driver_dashboard(m, as_of=None) -> DataFrame:
+def driver_performance(m) -> DataFrame:
+    """Points, wins and races of every driver per season and circuit: the dashboard's table, without its header.
+
+    Drivers without entries have no rows.
+    """
+    return _driver_cells(m).drop("__t")
+
+
+@query
+def driver_dashboard(m, as_of=None, tables: str | None = None) -> DataFrame:
     """Per driver and (season, circuit name): points, wins and races, with career span and latest constructor.
 
     Drivers are the loaded drivers plus those accepted from uploads; a driver
     without entries gets one row with null season and circuit.  The latest
     constructor comes from the driver's entries, else from its latest accepted
-    upload.
+    upload.  With `tables`, the folder of `driver_registration`, accepted
+    drivers are read there; without it, all uploads are decided first.
     """
+    from pitwall.plans.registration import DRIVER_COLUMNS, registered
     from pitwall.plans.uploads import accepted_drivers, constructor_links, upload_decisions
 
-    decisions = upload_decisions(m, as_of)
-    people = (m.drivers.unionByName(accepted_drivers(decisions, m.countries))
+    if tables and registered(m.spark, tables, "files") is not None:
+        added, links = (registered(m.spark, tables, table) for table in ("drivers", "links"))
+    else:
+        decisions = upload_decisions(m, as_of)
+        added, links = accepted_drivers(decisions, m.countries), constructor_links(decisions)
+    people = (m.drivers.select(*DRIVER_COLUMNS).unionByName(added.select(*DRIVER_COLUMNS))
               .select("driver_ref", F.concat(F.col("given_name"), F.lit(" "), F.col("family_name"))
                       .alias("driver_name")))
-    # One pass over the fact: entries are summed before names are joined, and each
-    # (driver, season, circuit) cell keeps its latest entry, so the career span and
-    # the latest constructor come from a window over a driver's cells, of which
-    # there is at most one per season and circuit name.
-    summed = (m.entries.groupBy("driver_ref", "season", "circuit_ref", "constructor_ref")
-              .agg(F.sum("points").alias("points"), _wins().alias("wins"), F.count("*").alias("races"),
-                   F.min(entry_recency()).alias("__o")))
-    cells = (summed.join(m.circuit_names, "circuit_ref", "left").join(m.constructor_names, "constructor_ref", "left")
-             .groupBy("driver_ref", "season", "circuit_name")
-             .agg(F.coalesce(F.sum("points"), F.lit(0)).cast(POINTS).alias("points"), F.sum("wins").alias("wins"),
-                  F.sum("races").alias("races"), latest_team("__o").alias("__t")))
+    # Cells keep their latest entry, so the career span and the latest constructor come from a
+    # window over a driver's cells, of which there is at most one per season and circuit name.
     per_driver = Window.partitionBy("driver_ref")
-    cells = (cells.withColumn("first_season", F.min("season").over(per_driver))
+    cells = (_driver_cells(m).withColumn("first_season", F.min("season").over(per_driver))
              .withColumn("last_season", F.max("season").over(per_driver))
              .withColumn("entry_constructor", F.min("__t").over(per_driver)["name"]).drop("__t"))
-    upload_latest = (constructor_links(decisions).join(m.constructor_names, "constructor_ref", "left")
+    upload_latest = (links.join(m.constructor_names, "constructor_ref", "left")
                      .groupBy("driver_ref")
                      .agg(F.min(F.struct((-F.col("batch_id")).alias("b"), F.col("constructor_name").alias("n")))
                           .alias("__u"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import full_name
@@ -44,7 +47,7 @@ def results_full(m) -> DataFrame:
          .filter(F.col("constructor_ref") != ""))
     dn = nat.select(F.col("nat_key").alias("__dnat"), F.col("country_code").alias("__dcc"))
     cnn = nat.select(F.col("nat_key").alias("__cnat"), F.col("country_code").alias("__ccc"))
-    return (m.entries.join(m.circuit_names, "circuit_ref", "left")
+    return (m.entries.join(m.written("circuit_names"), "circuit_ref", "left")
             .join(d, "driver_ref", "inner").join(c, "constructor_ref", "inner")
             .join(dn, "__dnat", "left").join(cnn, "__cnat", "left")
             .join(cn.select(F.col("code").alias("__dcc"), F.col("country_name").alias("driver_country")),
@@ -60,8 +63,8 @@ def results_full(m) -> DataFrame:
 def constructor_driver_history(m) -> DataFrame:
     """Distinct (constructor, driver) pairs that raced together."""
     pairs = m.results.select("constructor_ref", "driver_ref").distinct()
-    return (pairs.join(m.constructor_names, "constructor_ref", "left")
-            .join(m.driver_names, "driver_ref", "left")
+    return (pairs.join(m.written("constructor_names"), "constructor_ref", "left")
+            .join(m.written("driver_names"), "driver_ref", "left")
             .select("constructor_ref", "constructor_name", "driver_ref", "driver_name"))
 
 
@@ -162,9 +165,22 @@ def country_airports_snapshot(m, country_code: str = DEFAULT_COUNTRY) -> DataFra
                     "continent_name"))
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Materialise a report as a table replaced whole on every refresh."""
-    df.write.mode("overwrite").parquet(path)
+def refresh_snapshot(df: DataFrame, path: str) -> None:
+    """Materialise a report as a new version under `path`, which counts once it is complete.
+
+    Readers find the version before until then.  Earlier versions stay, for
+    jobs that still read them; their owner clears them.
+    """
+    version = uuid.uuid4().hex
+    df.write.parquet(os.path.join(path, "data", version))
+    (df.sparkSession.range(1).select(F.current_timestamp().alias("written_at"), F.lit(version).alias("version"))
+     .write.mode("append").parquet(os.path.join(path, "versions")))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a report written by `refresh_snapshot`."""
+    latest = spark.read.parquet(os.path.join(path, "versions")).agg(F.max_by("version", "written_at")).first()[0]
+    return spark.read.parquet(os.path.join(path, "data", latest))
 
 
 @query

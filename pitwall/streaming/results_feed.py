@@ -43,9 +43,10 @@ def start_results_ingest(m: Model, stream: DataFrame, fact_path: str, quarantine
     every season and constructor.
     """
     races = m.races.select("race_id", "season")
+    drivers, constructors = m.written("known_drivers"), m.written("known_constructors")
 
     def land(batch: DataFrame, epoch: int) -> None:
-        marked = conform.with_failed_reference(conform.typed_results(batch), races, m.driver_refs, m.constructor_refs).persist()
+        marked = conform.with_failed_reference(conform.typed_results(batch), races, drivers, constructors).persist()
         good = marked.filter("failed_reference is null")
 
         def write(df: DataFrame, path: str) -> None:

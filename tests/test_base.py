@@ -44,3 +44,12 @@ def test_materialized_fact_gives_the_same_reports(spark, base):
     m = Model.from_folder(spark, folder).materialize("entries")
     assert rows_of_spark(reports.constructor_dashboard.build(m)) == plain
     assert rows_of_spark(views.results_full.build(m)) == rows_of_spark(views.results_full(spark, folder))
+
+
+def test_approximate_counts_over_a_base_read_no_results(spark, base):
+    folder, out, _ = base
+    job = reports.approx_constructor_driver_count
+    counts = job.build(Model.from_folder(spark, folder).use_base(out))
+    files = counts.inputFiles()
+    assert files and all("/driver_sketches/" in f for f in files)
+    assert rows_of_spark(counts) == rows_of_spark(job(spark, folder))

@@ -26,6 +26,19 @@ def test_repair_names(spark):
     assert got["a1"] == ("Ring Alpha", None)
 
 
+def test_words_with_several_broken_characters(spark):
+    names = {"a": "Autodrom Nord", "b": "A\ufffdtodr\ufffdm S\ufffd\ufffd", "c": "\ufffd\ufffdrd", "d": "\ufffd\ufffd",
+             "e": "100%_x a\\b", "f": "1\ufffd0%\ufffdx a\ufffdb", "g": "%\ufffdrd"}
+    circuits = spark.createDataFrame(list(names.items()), "circuit_id string, name string")
+    none = spark.createDataFrame([], "circuit_ref string, name string")
+    got = {r.circuit_ref: (r.name_after, r.method) for r in repair_names(circuits, none).collect()}
+    assert got["b"] == (names["b"], "unrepaired")       # its second word fits none
+    assert got["c"] == ("Nord", "vocabulary")
+    assert got["d"] == (names["d"], "unrepaired")       # nothing left to go by
+    assert got["f"] == (names["e"], "vocabulary")
+    assert got["g"] == (names["g"], "unrepaired")       # a percent sign stands for itself
+
+
 def test_names_given_by_the_caller(spark):
     circuits = spark.createDataFrame([("A1 ", "R\ufffdng"), ("galvez", "G\ufffdlvez")], "circuit_id string, name string")
     rows = mojibake_repair.build(Model(spark, FrameSource({"circuits": circuits})), fixes={"a1": "Ring"}).collect()

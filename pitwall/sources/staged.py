@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.numbers import safe_bigint, safe_decimal, safe_int
+from pitwall.sources.records import read_records
 from pitwall.sources.tables import TableSource
 
 
@@ -53,8 +54,10 @@ STAGED_SCHEMAS = {
 }
 
 # File name and layout of each staged file: (file, delimiter, has header).  Files in ONE_LINE have no free
-# text, so a row is a line and Spark can split them; in the others a quoted field may hold line breaks.
+# text, so a row is a line and Spark can split them; in the others a quoted field may hold line breaks.  Those in
+# FIXED don't grow and are read in one task; the records of the rest are found in parallel.
 ONE_LINE = frozenset({"results", "qualifying", "driver_standings", "constructor_standings"})
+FIXED = frozenset({"countries", "time_zones", "feature_codes", "languages"})
 STAGED_FILES = {
     "countries": ("countries.csv", ",", True),
     "time_zones": ("timeZones.tsv", "\t", True),
@@ -95,6 +98,12 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType, sep: str =
             .csv(path))
 
 
+def read_free_text(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
+    """What `read_staged` returns for files with quoted line breaks, in many tasks."""
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST"}
+    return read_records(spark, path, sep, header).select(F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")
+
+
 class StagedFiles(TableSource):
     """Raw tables read from the staged files of one folder.
 
@@ -113,7 +122,10 @@ class StagedFiles(TableSource):
     def staged(self, key: str) -> DataFrame:
         fname, sep, header = STAGED_FILES[key]
         schema = text_schema(*STAGED_SCHEMAS[key].names, *self.more.get(key, []))
-        return read_staged(self.spark, os.path.join(self.folder, fname), schema, sep, header, key not in ONE_LINE)
+        path = os.path.join(self.folder, fname)
+        if key in ONE_LINE or key in FIXED:
+            return read_staged(self.spark, path, schema, sep, header, key in FIXED)
+        return read_free_text(self.spark, path, schema, sep, header)
 
     def table(self, name: str) -> DataFrame:
         if name == "nationality_map":

@@ -41,9 +41,10 @@ def test_rows_equal_those_of_the_plain_reader(spark, tmp_path, sep, end):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     want = read_staged(spark, str(folder), schema, sep).collect()
-    text = lambda r: repr(r).replace("\\r\\n", "\\n")  # the plain reader changes some of these line breaks within fields
-    assert len(want) == 6002 and sorted(map(text, got)) == sorted(map(text, want))
-    assert end == "\n" or max(r.b or "" for r in got if r.a == "long") == "line\r\n" * 2000
+    # The plain reader changes some \r\n within fields, so long fields are compared with what was written.
+    texts = lambda rows: sorted(repr(r).replace("\\r\\n", "\\n") for r in rows if r.a != "long")
+    assert len(got) == len(want) == 6002 and texts(got) == texts(want)
+    assert [r.b for r in got if r.a == "long"] == [f"line{end}" * 2000] * 2
 
 
 def test_a_row_with_too_many_fields_is_an_error(spark, tmp_path):

@@ -26,12 +26,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.frames import map_batches, read_table
 from pitwall.llm.hashing import MIX, inverse_powers, mixed, prefix_sums
 from pitwall.operators.lineage import cut_lineage
+from pitwall.operators.numbering import number_rows
 
 #: Phrases don't reach across punctuation and line breaks; blanks and tabs part words.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -182,8 +183,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, within: int
 
 
 def top_collocations(spark: SparkSession, folder: str, top: int = 2000) -> DataFrame:
-    """The `top` best phrases of every language among all documents."""
+    """The `top` best phrases of every language among all documents.
+
+    All phrases are sorted together, so that many tasks share a language with most of them.
+    """
     found = collocations(read_table(spark, folder, "documents")).withColumn("phrase", F.array_join("words", " "))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    placed = number_rows(found, [F.col("lang"), F.desc("score"), F.desc("a"), F.col("phrase")], "place", "bigint")
+    first = placed.groupBy("lang").agg(F.min("place").alias("first"))
+    return placed.join(first, "lang").withColumn("rank", F.col("place") - F.col("first") + 1).filter(F.col("rank") <= top).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -128,3 +128,13 @@ def test_eigenvalues_that_are_equal_close_or_far_apart(values):
     np.testing.assert_allclose(found, want, atol=1e-14 * max(values) * 10)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(found)), atol=1e-12)
     np.testing.assert_allclose(matrix @ vectors, vectors * found, atol=1e-13 * max(values) * 10)
+
+
+def test_best_phrases_of_each_language(spark, tmp_path):
+    texts = [("en", "a b. c d. c d. x c", 10), ("de", "u v. v w. v", 10), (None, "k l", 10), ("fr", "m n", 9)]  # made up for the test
+    rows = [(lang, text) for lang, text, times in texts for _ in range(times)]
+    spark.createDataFrame(rows, "lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = collocations.top_collocations(spark, str(tmp_path), top=2)
+    assert sorted((r.lang, r.rank, r.phrase) for r in found.collect()) == [
+        ("de", 1, "u v"), ("de", 2, "v w"), ("en", 1, "a b"), ("en", 2, "c d"), ("und", 1, "k l")]
+    assert dict(found.dtypes)["rank"] == "bigint"

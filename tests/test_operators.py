@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,19 @@ def test_next_rows_cross_partitions(spark, partitions):
     order = sorted(rows, key=lambda r: (r[0] is not None, r))
     assert {r.id: r.next and tuple(r.next) for r in found} == {a[2]: b for a, b in zip(order, [*order[1:], None], strict=True)}
     assert with_next(df.limit(0), [F.col("id")]).count() == 0
+
+
+def test_written_rounds_leave_no_shuffle_files(spark):
+    from pitwall.operators.lineage import DROP_SHUFFLES, cut_lineage
+
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before, setting = shuffle_files(), spark.conf.get(DROP_SHUFFLES)
+    cut_lineage(spark.range(100_000).groupBy((F.col("id") % 5000).alias("k")).count())
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(DROP_SHUFFLES) == setting

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
+from pitwall.plans import comparisons
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -32,6 +34,12 @@ def model(spark):
     return of
 
 
+def shuffled_by(df) -> list[list[str]]:
+    """The columns that rows are dealt out by, for every shuffle by keys."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#\d+", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+
+
 def test_only_identical_rows_count_once(model):
     rows = [ROW, ROW, changed(driver_id=" A"), changed(grid=None, position="3"), changed(grid="3", position=None),
             changed(grid=None, position=None), changed(points="25.0"), changed(received_at=datetime(2021, 1, 1)), changed(status=" ")]
@@ -45,3 +53,10 @@ def test_unused_columns_leave_before_copies_are_dropped(model):
     plan = model(ROW).results.select("driver_ref", "constructor_ref")._jdf.queryExecution().optimizedPlan().toString()
     steps = [line for line in plan.split("\n") if "Aggregate [" in line]
     assert steps and not any(column in line for line in steps for column in ("laps", "received_at", "status", "grid"))
+
+
+def test_teammates_are_dealt_out_once(model):
+    m = model(ROW, changed(driver_id="b", position_order="2", points="18"))
+    pairs = comparisons.teammate_comparison.build(m)
+    assert [keys for keys in shuffled_by(pairs) if keys[0] == "season"] == [["season", "constructor_ref"]]
+    assert [tuple(map(str, r)) for r in pairs.collect()] == [("2020", "x", "a", "b", "1", "1", "0", "25.00", "18.00")]

@@ -60,3 +60,9 @@ def test_teammates_are_dealt_out_once(model):
     pairs = comparisons.teammate_comparison.build(m)
     assert [keys for keys in shuffled_by(pairs) if keys[0] == "season"] == [["season", "constructor_ref"]]
     assert [tuple(map(str, r)) for r in pairs.collect()] == [("2020", "x", "a", "b", "1", "1", "0", "25.00", "18.00")]
+
+
+def test_rounds_are_summed_in_one_shuffle(model):
+    found = comparisons.standings_reconciliation.build(model(ROW, ROW))
+    assert not any({"driver_ref", "constructor_ref", "round"} <= set(keys) for keys in shuffled_by(found))
+    assert [(r.entity_ref, r.points_diff, r.wins_diff) for r in found.collect()] == [("a", 0, 0)]

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.plans import comparisons
+from pitwall.plans import comparisons, reports
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -66,3 +66,10 @@ def test_rounds_are_summed_in_one_shuffle(model):
     found = comparisons.standings_reconciliation.build(model(ROW, ROW))
     assert not any({"driver_ref", "constructor_ref", "round"} <= set(keys) for keys in shuffled_by(found))
     assert [(r.entity_ref, r.points_diff, r.wins_diff) for r in found.collect()] == [("a", 0, 0)]
+
+
+def test_driver_cells_are_dealt_out_by_season(model):
+    cells = reports.driver_performance.build(model(ROW, ROW))
+    keys = shuffled_by(cells)
+    assert ["driver_ref", "season"] in keys and ["driver_ref", "season", "circuit_ref", "constructor_ref"] not in keys
+    assert [(r.driver_ref, r.circuit_name, r.points, r.wins, r.races) for r in cells.collect()] == [("a", "Ring", 25, 1, 1)]

@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The classes of SPLIT_PATTERN among the code points below 256.
 LATIN_CLASSES = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": "\t-\r \x85\xa0"}
 
-#: Pieces a worker keeps encoded between batches; they are encoded again after that.
-KEPT_PIECES = 600_000
+#: Pieces a worker keeps encoded between batches, and their most characters; others are encoded again when they recur.
+KEPT_PIECES, KEPT_LENGTH = 300_000, 32
 
 #: From this many bytes on, equal pairs of a piece are merged together where order can't matter.
 LONG_PIECE = 4096
@@ -167,7 +167,11 @@ class Codec:
         fresh = list(new - self.known.keys())
         for piece, ids in zip(fresh, self.contract([p.encode() for p in fresh]), strict=True):
             self.known[piece] = ids.tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for piece in fresh:
+            if len(piece) > KEPT_LENGTH:
+                del self.known[piece]
+        return out
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of each list of token ids."""

@@ -220,3 +220,11 @@ def test_empty_tables(spark, docs):
                    fingerprint.document_fingerprints(none), secrets.masked(none)):
         assert result.count() == 0
     assert byte_bpe.as_lists([]).equals(pa.array([], pa.list_(pa.int32())))
+
+
+def test_encoding_keeps_no_long_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    tool, texts = byte_bpe.Codec(path), [f"short {'long' * 50}{'x' * i}" for i in range(20)]  # made up
+    ids = byte_bpe.as_lists(tool.encode(texts))
+    assert max(map(len, tool.known)) <= byte_bpe.KEPT_LENGTH and "short" in tool.known
+    assert [b.decode() for b in tool.decode(ids)] == texts

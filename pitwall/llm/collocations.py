@@ -110,7 +110,8 @@ def frequent_runs(docs: DataFrame, least: int, known: list) -> np.ndarray:
     frequent = map_batches(with_lang(docs), runs, "run bigint", rows=SLICE).groupBy("run").agg(
         F.count(F.lit(1)).alias("f")).filter(F.col("f") >= least)
     at = F.shiftright(F.col("run").bitwiseAND(BITS - 1), 6).alias("at")
-    bits = frequent.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow()
+    bits = cut_lineage(frequent.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")),
+                       "frequent-runs").toArrow()  # written, so that no count keeps its shuffle files during the next one
     found = np.zeros(BITS // 64, np.int64)  # what arrives is no larger
     found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return found

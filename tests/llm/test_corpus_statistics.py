@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import collocations, mixture, whitening
+from pitwall.operators.lineage import cut_lineage
 
 #: Made up: repeated, nested and punctuated phrases, odd blanks, nulls, empty and long texts.
 TEXTS = [("New York is big. new york, New\tYork!", "en"), ("the new york times " * 9, "en"), ("a a a a a a", "en"), (None, "en"),
@@ -44,6 +45,14 @@ def test_collocations_equal_brute_force(spark, longest, least, within):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_counts_of_runs_leave_no_shuffle_files(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(collocations, "cut_lineage", lambda df, name: written.append(name) or cut_lineage(df, name))
+    docs = spark.createDataFrame(TEXTS, "text string, lang string")
+    assert collocations.frequent_runs(docs, 2, []).any()
+    assert written == ["frequent-runs"]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_000_001, 3_000_000_000_017, 3_000_000_000_019
     numbers = spark.range(1).select(F.lit(a).alias("a"), F.lit(left).alias("l"), F.lit(right).alias("r"))

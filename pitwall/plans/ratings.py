@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.lineage import cut_lineage
-from pitwall.plans.comparisons import teammate_comparison
+from pitwall.plans.comparisons import TEAM, paired
 from pitwall.plans.query import query
 
 #: Steps that a round combines, and the rounds after which a solution must be there.
@@ -115,7 +115,13 @@ def moved(state: DataFrame, back: list[float]) -> DataFrame:
 
 @query
 def driver_strength(m, precision: float = 0.002) -> DataFrame:
-    """Strength of every driver who had a teammate, with the number of comparisons and how many were won."""
-    pairs = teammate_comparison.build(m).select("driver_a", "driver_b", "a_ahead", "b_ahead")
+    """Strength of every driver who had a teammate, with the number of comparisons and how many were won.
+
+    Only finishes count, and copies don't change a driver's best one, so no copies are looked for.
+    """
+    finishes = m.delivered_entries.groupBy(*TEAM, "driver_ref").agg(F.min("position_order").alias("finish"))
+    ahead = lambda x, y: F.when(F.col(f"{x}.finish") < F.col(f"{y}.finish"), 1).otherwise(0).cast("bigint")
+    pairs = paired(finishes, "finish").select(F.col("a.driver_ref").alias("driver_a"), F.col("b.driver_ref").alias("driver_b"),
+                                              ahead("a", "b").alias("a_ahead"), ahead("b", "a").alias("b_ahead"))
     return strengths(pairs, precision).join(m.driver_names, "driver_ref", "left").select(
         "driver_ref", "driver_name", "comparisons", "won", "strength")

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.plans import comparisons, reports
+from pitwall.plans import comparisons, ratings, reports, views
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -18,6 +18,8 @@ TABLES = {
     "drivers": [("a", "Ann", "Abel", "", "1990-01-01"), ("b", "Ben", "Bold", "", "1991-01-01")],
     "constructors": [("x", "X", "", "")],
     "standings": [("driver", 2020, 1, "a", "1", "25", "1")],
+    "countries": [(1, "LA", "Land", "EU", "", "")],
+    "nationality_map": [("Landish", "LA")],
 }
 
 
@@ -73,3 +75,11 @@ def test_driver_cells_are_dealt_out_by_season(model):
     keys = shuffled_by(cells)
     assert ["driver_ref", "season"] in keys and ["driver_ref", "season", "circuit_ref", "constructor_ref"] not in keys
     assert [(r.driver_ref, r.circuit_name, r.points, r.wins, r.races) for r in cells.collect()] == [("a", "Ring", 25, 1, 1)]
+
+
+@pytest.mark.parametrize("report", [
+    ratings.driver_strength])
+def test_copies_are_looked_for_only_where_they_count(model, report):
+    m = model(ROW, ROW, changed(driver_id="b", position_order="2"))
+    assert report.build(m).count() > 0
+    assert not {"entries", "results"} & m.__dict__.keys()  # those without copies

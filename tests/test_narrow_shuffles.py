@@ -83,3 +83,11 @@ def test_copies_are_looked_for_only_where_they_count(model, report):
     m = model(ROW, ROW, changed(driver_id="b", position_order="2"))
     assert report.build(m).count() > 0
     assert not {"entries", "results"} & m.__dict__.keys()  # those without copies
+
+
+@pytest.mark.parametrize(("report", "wins"), [(reports.constructor_dashboard, 1)])
+def test_copies_are_looked_for_among_winners(model, report, wins):
+    found = report.build(model(ROW, ROW, changed(driver_id="b", position_order="2")))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 1 and re.search(r"Filter .*position_order", plan[plan.index("xxhash64"):])
+    assert max(r.wins for r in found.collect()) == wins

@@ -85,7 +85,7 @@ def test_copies_are_looked_for_only_where_they_count(model, report):
     assert not {"entries", "results"} & m.__dict__.keys()  # those without copies
 
 
-@pytest.mark.parametrize(("report", "wins"), [(reports.constructor_dashboard, 1)])
+@pytest.mark.parametrize(("report", "wins"), [(reports.constructor_dashboard, 1), (reports.constructor_driver_wins, 1)])
 def test_copies_are_looked_for_among_winners(model, report, wins):
     found = report.build(model(ROW, ROW, changed(driver_id="b", position_order="2")))
     plan = found._jdf.queryExecution().optimizedPlan().toString()

@@ -91,3 +91,11 @@ def test_copies_are_looked_for_among_winners(model, report, wins):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("xxhash64") == 1 and re.search(r"Filter .*position_order", plan[plan.index("xxhash64"):])
     assert max(r.wins for r in found.collect()) == wins
+
+
+@pytest.mark.parametrize("report", [reports.latest_constructor_points])
+def test_copies_are_looked_for_in_the_latest_season(model, report):
+    found = report.build(model(ROW, ROW, changed(race_id=2)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (race_id" in plan[plan.index("xxhash64"):]
+    assert found.count() == 1

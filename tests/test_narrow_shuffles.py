@@ -93,7 +93,7 @@ def test_copies_are_looked_for_among_winners(model, report, wins):
     assert max(r.wins for r in found.collect()) == wins
 
 
-@pytest.mark.parametrize("report", [reports.latest_constructor_points, reports.latest_driver_points])
+@pytest.mark.parametrize("report", [reports.latest_constructor_points, reports.latest_driver_points, reports.latest_season_races])
 def test_copies_are_looked_for_in_the_latest_season(model, report):
     found = report.build(model(ROW, ROW, changed(race_id=2)))
     plan = found._jdf.queryExecution().optimizedPlan().toString()

@@ -78,7 +78,7 @@ def test_driver_cells_are_dealt_out_by_season(model):
 
 
 @pytest.mark.parametrize("report", [
-    ratings.driver_strength, reports.constructor_driver_count, views.constructor_driver_history, views.driver_latest_constructor])
+    ratings.driver_strength, reports.constructor_driver_count, views.constructor_driver_history, views.driver_latest_constructor, reports.race_details])
 def test_copies_are_looked_for_only_where_they_count(model, report):
     m = model(ROW, ROW, changed(driver_id="b", position_order="2"))
     assert report.build(m).count() > 0

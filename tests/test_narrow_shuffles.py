@@ -78,7 +78,8 @@ def test_driver_cells_are_dealt_out_by_season(model):
 
 
 @pytest.mark.parametrize("report", [
-    ratings.driver_strength, reports.constructor_driver_count, views.constructor_driver_history, views.driver_latest_constructor, reports.race_details])
+    reports.constructor_driver_count, views.constructor_driver_history, views.driver_latest_constructor, reports.race_details,
+    ratings.driver_strength])
 def test_copies_are_looked_for_only_where_they_count(model, report):
     m = model(ROW, ROW, changed(driver_id="b", position_order="2"))
     assert report.build(m).count() > 0
@@ -93,7 +94,7 @@ def test_copies_are_looked_for_among_winners(model, report, wins):
     assert max(r.wins for r in found.collect()) == wins
 
 
-@pytest.mark.parametrize("report", [reports.latest_constructor_points, reports.latest_driver_points, reports.latest_season_races])
+@pytest.mark.parametrize("report", [reports.latest_season_races, reports.latest_constructor_points, reports.latest_driver_points])
 def test_copies_are_looked_for_in_the_latest_season(model, report):
     found = report.build(model(ROW, ROW, changed(race_id=2)))
     plan = found._jdf.queryExecution().optimizedPlan().toString()

@@ -100,3 +100,11 @@ def test_copies_are_looked_for_in_the_latest_season(model, report):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi, (race_id" in plan[plan.index("xxhash64"):]
     assert found.count() == 1
+
+
+@pytest.mark.parametrize("report", [reports.constructor_points_by_season])
+def test_rows_are_dealt_out_before_copies_are_grouped(model, report):
+    found = report.build(model(ROW, ROW, changed(driver_id="b", position_order="2")))
+    by_copy = [keys for keys in shuffled_by(found) if "__copy" in keys]
+    assert by_copy == [["__copy"]]  # grouping first would shuffle by all keys of the groups
+    assert sum(getattr(r, "entries", 1) for r in found.collect()) == 2

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.plans import comparisons, ratings, reports, views
+from pitwall.plans import comparisons, loads, ratings, reports, views
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -102,7 +102,7 @@ def test_copies_are_looked_for_in_the_latest_season(model, report):
     assert found.count() == 1
 
 
-@pytest.mark.parametrize("report", [reports.constructor_points_by_season, reports.constructor_status_count,
+@pytest.mark.parametrize("report", [loads.load_results, reports.constructor_points_by_season, reports.constructor_status_count,
                                     reports.driver_status_count])
 def test_rows_are_dealt_out_before_copies_are_grouped(model, report):
     found = report.build(model(ROW, ROW, changed(driver_id="b", position_order="2")))

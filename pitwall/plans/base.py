@@ -39,9 +39,9 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
     spark = m.spark
     counts: dict[str, int] = {}
 
-    def write(name: str, df: DataFrame, part: tuple[str, ...] = (), attr: str | None = None) -> DataFrame:
+    def write(name: str, df: DataFrame, part: tuple[str, ...] = (), attr: str | None = None, gathered: bool = False) -> DataFrame:
         path = os.path.join(out, name)
-        write_table(df, path, part)
+        write_table(df, path, part, gathered)
         back = spark.read.parquet(path)
         counts[name] = back.count()
         if attr:
@@ -54,8 +54,9 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
             for f in [pool.submit(write, *job) for job in jobs]:
                 f.result()
 
-    # One pass over the feed serves the rows kept and the counts of rows dropped.
-    marked = cut_lineage(conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()),
+    # One pass over the feed serves the rows kept and the counts of rows dropped.  Its files follow the seasons,
+    # so the results are written by season without another shuffle.
+    marked = cut_lineage(conform.with_failed_reference(conform.typed_results(conform.distinct_by_season(m.raw("results"), m.races)),
                                                        m.races.select("race_id", "season"), m.written("known_drivers"),
                                                        m.written("known_constructors")), "results-marked")
     kept = marked.filter("failed_reference is null").select(*conform.RESULT_COLUMNS, "season")
@@ -71,7 +72,7 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
          ("drivers", m.drivers, (), "drivers"),
          ("races", m.races, ("season",)),
          ("races_dropped", races_dropped_unknown_circuit.build(m)),
-         ("results", kept, ("season",)),
+         ("results", kept, ("season",), None, True),
          ("results_dropped", count_failures(marked)),
          ("driver_sketches", conform.driver_sketches(kept)),
          ("languages", language_names),

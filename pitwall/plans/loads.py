@@ -148,7 +148,7 @@ def orphan_standings_by_kind(m) -> DataFrame:
 
 def dropped_reference_counts(m) -> DataFrame:
     """Distinct raw results rows dropped by the fact load, counted per first failing reference."""
-    marked = conform.with_failed_reference(conform.typed_results(m.raw("results").distinct()), m.races.select("race_id"),
+    marked = conform.with_failed_reference(conform.typed_results(conform.distinct_by_season(m.raw("results"), m.races)), m.races.select("race_id"),
                                            m.written("known_drivers"), m.written("known_constructors"))
     return count_failures(marked)
 
@@ -159,13 +159,14 @@ def count_failures(marked: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("dropped_rows")))
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), gathered: bool = False) -> None:
     """Write one conformed table as Parquet, replacing it whole.
 
     Rows of a partitioned table are brought together by partition first, so the
-    number of files follows the data; Spark splits large partitions again.
+    number of files follows the data; Spark splits large partitions again.  Rows
+    that are `gathered` already, with few partitions in a task, are written as they come.
     """
-    if partition_by:
+    if partition_by and not gathered:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite")
     if partition_by:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.plans import comparisons, loads, ratings, reports, views
+from pitwall.plans import comparisons, conform, loads, ratings, reports, views
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -109,3 +109,11 @@ def test_rows_are_dealt_out_before_copies_are_grouped(model, report):
     by_copy = [keys for keys in shuffled_by(found) if "__copy" in keys]
     assert by_copy == [["__copy"]]  # grouping first would shuffle by all keys of the groups
     assert sum(getattr(r, "entries", 1) for r in found.collect()) == 2
+
+
+def test_one_shuffle_drops_copies_and_gathers_seasons(model):
+    m = model(ROW, ROW, changed(race_id=None), changed(race_id=None), changed(race_id=2), changed(points="18"))
+    found = conform.distinct_by_season(m.raw("results"), m.races)
+    assert not any("driver_id" in keys for keys in shuffled_by(found))
+    assert found.columns == m.raw("results").columns
+    assert sorted((str(r.race_id), r.points) for r in found.collect()) == [("1", "18"), ("1", "25"), ("2", "25"), ("None", "25")]

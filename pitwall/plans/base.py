@@ -12,12 +12,11 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pitwall.operators.lineage import cut_lineage
 from pitwall.plans import conform
-from pitwall.plans.loads import count_failures, orphan_standings_by_kind, races_dropped_unknown_circuit, write_table
+from pitwall.plans.loads import orphan_standings_by_kind, races_dropped_unknown_circuit, write_table
 from pitwall.plans.model import Model
 from pitwall.plans.qualifying import load_qualifying
 from pitwall.plans.quality import mojibake_repair, null_reference_metrics, row_count_metrics
@@ -54,12 +53,15 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
             for f in [pool.submit(write, *job) for job in jobs]:
                 f.result()
 
-    # One pass over the feed serves the rows kept and the counts of rows dropped.  Its files follow the seasons,
-    # so the results are written by season without another shuffle.
-    marked = cut_lineage(conform.with_failed_reference(conform.typed_results(conform.distinct_by_season(m.raw("results"), m.races)),
-                                                       m.races.select("race_id", "season"), m.written("known_drivers"),
-                                                       m.written("known_constructors")), "results-marked")
-    kept = marked.filter("failed_reference is null").select(*conform.RESULT_COLUMNS, "season")
+    # The results are joined to the races, which Spark sends to all tasks only if they come straight from a small table.
+    m.__dict__["races"] = write("races", m.races, ("season",)).select(*m.races.columns)
+    # One pass over the feed writes the rows kept and counts those dropped.  Its tasks follow the seasons, so the
+    # results are written by season without another shuffle.
+    marked = conform.with_failed_reference(conform.typed_results(conform.distinct_by_season(m.raw("results"), m.races)),
+                                           m.races.select("race_id", "season"), m.written("known_drivers"), m.written("known_constructors"))
+    dropped = Observation("results-dropped")
+    kept = (marked.observe(dropped, *(F.count_if(F.col("failed_reference") == r).alias(r) for r in conform.REFERENCES))
+            .filter("failed_reference is null").select(*conform.RESULT_COLUMNS, "season"))
     language_names, language_codes = conform.load_languages(m.raw("languages"))
     standings = m.standings.withColumn("standing_id", conform.standing_id())
     wave(("metrics_before", row_count_metrics.build(m)),
@@ -70,21 +72,20 @@ def build_all(m: Model, out: str, parallel: int = 4) -> DataFrame:
          ("seasons", m.seasons, (), "seasons"),
          ("constructors", m.constructors, (), "constructors"),
          ("drivers", m.drivers, (), "drivers"),
-         ("races", m.races, ("season",)),
          ("races_dropped", races_dropped_unknown_circuit.build(m)),
          ("results", kept, ("season",), None, True),
-         ("results_dropped", count_failures(marked)),
-         ("driver_sketches", conform.driver_sketches(kept)),
          ("languages", language_names),
          ("language_codes", language_codes),
          ("feature_codes", conform.load_feature_codes(m.raw("feature_codes"))),
          ("qualifying", load_qualifying.build(m)),
-         ("standings", standings),
-         ("orphan_standings", orphan_standings_by_kind.build(m)),
+         ("standings", standings, (), "standings"),
          ("cities_conformed", m.cities, (), "cities"))
-    written_standings = spark.read.parquet(os.path.join(out, "standings"))
+    failures = [(reference, rows) for reference, rows in dropped.get.items() if rows]
     circuits_matched = m.circuits_matched          # runs its search rounds (eager)
-    wave(("standing_links", written_standings.filter("linked").select("standing_id", "kind", "entity_ref")),
+    wave(("standing_links", m.standings.filter("linked").select("standing_id", "kind", "entity_ref")),
+         ("orphan_standings", orphan_standings_by_kind.build(m)),
+         ("results_dropped", spark.createDataFrame(failures, "reference string, dropped_rows long")),
+         ("driver_sketches", conform.driver_sketches(spark.read.parquet(os.path.join(out, "results")))),
          ("airports_matched", m.airports_matched, (), "airports_matched"),
          ("circuits_matched", circuits_matched, (), "circuits_matched"),
          ("city_dedup_map", m.dedup_map, (), "dedup_map"))

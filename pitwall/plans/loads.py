@@ -168,7 +168,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), ga
     """
     if partition_by and not gathered:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numbers import safe_int
 from pitwall.functions.text import norm_key
+from pitwall.operators.packing import distinct_rows
 from pitwall.plans import conform
 from pitwall.plans.query import query
 
@@ -23,12 +24,12 @@ def lap_ms(text: str) -> Column:
 @query
 def load_qualifying(m) -> DataFrame:
     """Qualifying rows whose race, driver and constructor are known; lap times kept as text."""
-    return conform.load_qualifying(m.raw("qualifying").distinct(), m.races, m.driver_refs, m.constructor_refs)
+    return conform.load_qualifying(distinct_rows(m.raw("qualifying")), m.races, m.driver_refs, m.constructor_refs)
 
 
 def known_laps(m) -> DataFrame:
     """Distinct qualifying rows of known races, drivers and constructors, with the best lap in milliseconds."""
-    return (m.raw("qualifying").distinct()
+    return (distinct_rows(m.raw("qualifying"))
             .select("race_id", norm_key("driver_id").alias("driver_ref"), norm_key("constructor_id").alias("constructor_ref"),
                     safe_int("position").alias("qualifying_position"),
                     F.least(lap_ms("q1"), lap_ms("q2"), lap_ms("q3")).alias("best_ms"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 import pytest
 
-from pitwall.plans import reports, views
+from pitwall.plans import loads, reports, views
 from pitwall.plans.base import build_all
 from pitwall.plans.model import Model
+from pitwall.session import checkpoint_root
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
 
@@ -28,6 +30,13 @@ def test_base_tables_written(base):
     assert written["results"] > 0 and written["metrics_after"] == 1
 
 
+def test_dropped_results_are_counted_while_the_kept_are_written(spark, base):
+    folder, out, _ = base
+    dropped = rows_of_spark(spark.read.parquet(os.path.join(out, "results_dropped")))
+    assert dropped and dropped == rows_of_spark(loads.results_dropped_references(spark, folder))
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/results-marked-*")  # no table between
+
+
 @pytest.mark.parametrize("job", [reports.latest_driver_points, reports.constructor_points_by_season,
                                  reports.races_by_circuit, reports.driver_points_last_round,
                                  views.results_full, views.circuit_full, views.country_airports_snapshot])

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.plans import comparisons, conform, loads, ratings, reports, views
+from pitwall.plans import comparisons, conform, loads, places, ratings, reports, views
 from pitwall.plans.model import Model
 from pitwall.sources.tables import RAW_SCHEMAS, FrameSource
 
@@ -117,3 +117,11 @@ def test_one_shuffle_drops_copies_and_gathers_seasons(model):
     assert not any("driver_id" in keys for keys in shuffled_by(found))
     assert found.columns == m.raw("results").columns
     assert sorted((str(r.race_id), r.points) for r in found.collect()) == [("1", "18"), ("1", "25"), ("2", "25"), ("None", "25")]
+
+
+def test_names_of_cities_need_no_shuffle(spark):
+    cities = spark.createDataFrame([(1, "LA", "Tówn", "Town"), (2, "LA", "Town", "Town"), (3, "LA", None, "Lake"), (4, None, "Hill", "Hill")],
+                                   "geoname_id long, country_code string, name string, ascii_name string")
+    found = places.city_name_keys(cities)
+    assert shuffled_by(found) == []
+    assert sorted((r.geoname_id, r.name_key) for r in found.collect()) == [(1, "Town"), (1, "Tówn"), (2, "Town"), (3, "Lake")]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.geo import EARTH_RADIUS_M
 from pitwall.operators.distance_join import within_distance
 from pitwall.operators.nearest import best_in_group, nearest_in_group
+from pitwall.operators.packing import distinct_rows
 from pitwall.operators.sequential import first_accepted
 
 
@@ -163,3 +164,10 @@ def test_written_rounds_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not left
     assert spark.conf.get(DROP_SHUFFLES) == setting
+
+
+def test_distinct_rows_keep_every_text_apart(spark):
+    rows = [(1, None, "a"), (1, "", "a"), (1, 'say "x", \\', "é\r\n\t"), (1, "null", "a"), (1, " ", None), (2, None, "a"), (None, None, None)]
+    df = spark.createDataFrame(rows * 2, "id int, first string, second string")
+    assert sorted(map(tuple, distinct_rows(df).collect()), key=repr) == sorted(rows, key=repr)
+    assert distinct_rows(df, ("second",), lambda packed: packed.repartition(3, "second")).count() == len(rows)
